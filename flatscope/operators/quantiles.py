@@ -90,11 +90,15 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str
 
 
 def _long_form(df: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
-    """One row per (keys, measure, value) for every non-null value of ``columns``."""
+    """One row per (keys, measure, value) for every non-null value of ``columns``.
+
+    A single column keeps its type, so decimals stay exact; several columns
+    share one double value column.
+    """
     if len(columns) == 1:
         c = columns[0]
         return (df.where(F.col(c).isNotNull())
-                .select(*keys, F.lit(c).alias(_M), F.col(c).cast("double").alias(_V)))
+                .select(*keys, F.lit(c).alias(_M), F.col(c).alias(_V)))
     entries = F.array(*[F.struct(F.lit(c).alias(_M), F.col(c).cast("double").alias(_V))
                         for c in columns])
     return (df.select(*keys, F.inline(entries))
@@ -132,7 +136,7 @@ def _bracket_one(df: DataFrame, keys: list[str], spec: Percentile, dtypes: dict,
     margin = Decimal(3) / Decimal(accuracy)
     p_lo = float(max(Decimal(0), p - margin))
     p_hi = float(min(Decimal(1), p + margin))
-    values = df.where(F.col(c).isNotNull()).select(*keys, F.col(c).cast("double").alias(_V))
+    values = df.where(F.col(c).isNotNull()).select(*keys, F.col(c).alias(_V))
     stats = values.groupBy(*keys).agg(
         F.count(F.lit(1)).alias(_N),
         F.percentile_approx(_V, [p_lo, p_hi], accuracy).alias("_pct_br"))

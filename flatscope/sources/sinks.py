@@ -9,6 +9,7 @@ write has committed, so a lost executor never leaves half a table behind.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
@@ -34,3 +35,21 @@ def write_ordered_report(df: DataFrame, path: str, order_cols: list[str]) -> Non
 
 def read_back(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
+
+
+def publish_reports(spark: SparkSession, output_dir: str, named: dict) -> DataFrame:
+    """Write each named report to ``output_dir/<name>`` and return written row counts.
+
+    ``named`` maps a report name to ``(DataFrame, order columns)``. Each
+    folder is replaced, never appended to, so a rerun or a restart after a
+    stop leaves the same tables. Row counts are read back from the written
+    folders, one small count per report.
+    """
+    counts = None
+    for name, (df, order) in named.items():
+        path = f"{output_dir.rstrip('/')}/{name}"
+        write_ordered_report(df, path, order)
+        one = read_back(spark, path).agg(F.lit(name).alias("report"),
+                                         F.count(F.lit(1)).alias("row_count"))
+        counts = one if counts is None else counts.unionByName(one)
+    return counts
