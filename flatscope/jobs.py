@@ -57,19 +57,29 @@ def trim_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kept
 
 
-SEGMENT_ORDER = [F.when(F.col("region") == "metro", 0).otherwise(1),
-                 F.when(F.col("activity_category") == "up_to_month", 1)
-                 .when(F.col("activity_category") == "up_to_quarter", 2)
-                 .when(F.col("activity_category") == "up_to_half_year", 3)
-                 .when(F.col("activity_category") == "over_half_year", 4)]
-SEASON_ORDER = [F.col("month").asc_nulls_last(), F.col("end_rank")]
-LOCALITY_ORDER = [F.col("total_flats").desc(), F.col("city").asc()]
+def segment_order() -> list:
+    """Report order of the segment report: main city first, buckets by length."""
+    return [F.when(F.col("region") == "metro", 0).otherwise(1),
+            F.when(F.col("activity_category") == "up_to_month", 1)
+            .when(F.col("activity_category") == "up_to_quarter", 2)
+            .when(F.col("activity_category") == "up_to_half_year", 3)
+            .when(F.col("activity_category") == "over_half_year", 4)]
+
+
+def season_order() -> list:
+    """Report order of the seasonality report: by month, a removal-only month last."""
+    return [F.col("month").asc_nulls_last(), F.col("end_rank")]
+
+
+def locality_order() -> list:
+    """Report order of the locality report: busiest place first, then by name."""
+    return [F.col("total_flats").desc(), F.col("city").asc()]
 
 
 def segment_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Closed urban listings by region and time-on-market bucket, written in report order."""
     df = reports.segment_report(load_listing_tables(spark, tables_dir))
-    return _written(spark, df, "segment_report", SEGMENT_ORDER)
+    return _written(spark, df, "segment_report", segment_order())
 
 
 def publication_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,13 +93,13 @@ def removal_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def seasonality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly publications beside removals, ranked, written in report order."""
     df = reports.seasonality_report(load_listing_tables(spark, tables_dir))
-    return _written(spark, df, "seasonality_report", SEASON_ORDER)
+    return _written(spark, df, "seasonality_report", season_order())
 
 
 def locality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fifteen busiest places outside the main city, written in report order."""
     df = reports.locality_report(load_listing_tables(spark, tables_dir))
-    return _written(spark, df, "locality_report", LOCALITY_ORDER)
+    return _written(spark, df, "locality_report", locality_order())
 
 
 def locality_report_full(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -110,9 +120,9 @@ def publish_reports(spark: SparkSession, tables_dir: str, output_dir: str | None
     kept = _trimmed(spark, tables)
     target = output_dir or f"{shared_dir(spark)}/reports"
     return publish_report_tables(spark, target, {
-        "segment_report": (reports.segment_report(tables, kept), SEGMENT_ORDER),
-        "seasonality_report": (reports.seasonality_report(tables, kept), SEASON_ORDER),
-        "locality_report": (reports.locality_report(tables, kept), LOCALITY_ORDER),
+        "segment_report": (reports.segment_report(tables, kept), segment_order()),
+        "seasonality_report": (reports.seasonality_report(tables, kept), season_order()),
+        "locality_report": (reports.locality_report(tables, kept), locality_order()),
     })
 
 
@@ -133,9 +143,9 @@ def refresh_reports_after_feed(spark: SparkSession, tables_dir: str,
     kept = _trimmed(spark, updated)
     target = output_dir or f"{shared_dir(spark)}/reports_after_feed"
     counts = publish_report_tables(spark, target, {
-        "segment_report": (reports.segment_report(updated, kept), SEGMENT_ORDER),
-        "seasonality_report": (reports.seasonality_report(updated, kept), SEASON_ORDER),
-        "locality_report": (reports.locality_report(updated, kept), LOCALITY_ORDER),
+        "segment_report": (reports.segment_report(updated, kept), segment_order()),
+        "seasonality_report": (reports.seasonality_report(updated, kept), season_order()),
+        "locality_report": (reports.locality_report(updated, kept), locality_order()),
     })
     merged_rows = spark.read.parquet(merged_path).agg(
         F.lit("merged_advertisement").alias("report"), F.count(F.lit(1)).alias("row_count"))

@@ -125,13 +125,15 @@ def _message_stream(spark: SparkSession, work_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------- merge
 
-_STATE = F.struct(*ORDER_COLUMNS, *VALUE_COLUMNS)
+def _state():
+    """One comparable struct per message: its order columns, then its values."""
+    return F.struct(*ORDER_COLUMNS, *VALUE_COLUMNS)
 
 
 def run_merge(spark: SparkSession, work_dir: str, trigger: dict | None = None) -> None:
     """Keep the winning state per listing in the state store and log updates."""
     stream = _message_stream(spark, work_dir)
-    latest = stream.groupBy("id").agg(F.max(_STATE).alias("state"))
+    latest = stream.groupBy("id").agg(F.max(_state()).alias("state"))
     updates = latest.select("id", *[F.col(f"state.{c}").alias(c) for c in ORDER_COLUMNS + VALUE_COLUMNS])
     _run(updates.writeStream.outputMode("update").foreachBatch(_batch_writer(f"{work_dir}/updates")),
          f"{work_dir}/_checkpoints/merge", trigger)
@@ -144,7 +146,7 @@ def current_advertisement(spark: SparkSession, tables_dir: str, work_dir: str) -
         f"{f.name} {f.dataType.simpleString()}" for f in schemas.AD_SNAPSHOTS.fields
         if f.name in ORDER_COLUMNS + VALUE_COLUMNS)
     log = _read_log(spark, f"{work_dir}/updates", schema)
-    newest = (log.groupBy("id").agg(F.max(_STATE).alias("s"))
+    newest = (log.groupBy("id").agg(F.max(_state()).alias("s"))
               .select("id", *[F.col(f"s.{c}").alias(c) for c in ORDER_COLUMNS + VALUE_COLUMNS]))
     return apply_latest(tables.advertisement, newest)
 
