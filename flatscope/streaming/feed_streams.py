@@ -49,12 +49,28 @@ LATENESS = "30 days"
 DEDUP_HORIZON = "30 days"
 
 
+_GLOB_CHARS = set("{}[]*?\\")
+
+
+def stream_source_path(source: str) -> str:
+    """A path the file stream source accepts for a folder or a single file.
+
+    The file stream source rejects a plain path that names one file, so a
+    path without glob characters is turned into a glob with one alternative,
+    ``parent/{name}``, which matches exactly that file or folder.
+    """
+    if _GLOB_CHARS & set(source):
+        return source
+    parent, _, name = source.rstrip("/").rpartition("/")
+    return f"{parent}/{{{name}}}" if parent else f"{{{name}}}"
+
+
 def read_feed_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The raw feed under its declared schema, as a stream of files in arrival order."""
     reader = spark.readStream.schema(schemas.AD_SNAPSHOTS).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.load(source)
+    return reader.load(stream_source_path(source))
 
 
 def _run(query_builder, checkpoint: str, trigger: dict | None) -> None:
