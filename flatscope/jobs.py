@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatscope.operators import trimming
-from flatscope.plans import feed, market, models, quality, reports
+from flatscope.plans import feed, market, matching, models, quality, reports
 from flatscope.session import fresh_dir, shared_dir
 from flatscope.sources.sinks import publish_reports as publish_report_tables
 from flatscope.sources.sinks import write_ordered_report, write_table
@@ -180,6 +180,14 @@ def repost_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.repost_candidates(load_listing_tables(spark, tables_dir))
 
 
+def near_duplicate_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return matching.near_duplicate_listings(load_listing_tables(spark, tables_dir))
+
+
+def similar_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return matching.similar_listings(load_listing_tables(spark, tables_dir))
+
+
 # ------------------------------------------------------------------- feed
 
 def _valid_messages(spark: SparkSession, tables_dir: str) -> tuple[ListingTables, DataFrame, DataFrame]:
