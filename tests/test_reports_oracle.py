@@ -8,11 +8,13 @@ from tests.oracle import assert_same, sql_text
 
 ORDERED = {"segment_report", "seasonality_report", "locality_report", "locality_report_full"}
 
-CASES = ["outlier_bounds", "trim_outliers", "segment_report"]
+CASES = ["outlier_bounds", "trim_outliers", "segment_report", "publication_profile",
+         "removal_profile", "seasonality_report", "locality_report"]
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", CASES)
-def test_matches_sql(spark, name):
-    d = tables_dir("sf0.01")
+def test_matches_sql(spark, name, scale):
+    d = tables_dir(scale)
     df = getattr(jobs, name)(spark, d)
     assert_same(df, sql_text(f"plans/{name}.sql"), d, ordered=name in ORDERED)
