@@ -5,9 +5,10 @@ before any join or filter. A row stays when every rule holds; comparisons are
 strict, so a row equal to a bound goes. Each rule says whether a null value
 stays. A null bound (a column with no values) keeps only null values.
 
-The bounds form a one-row DataFrame. Filters read it through scalar
-subqueries, which Spark merges into one computation and hands to every task
-as a constant, so the large side is never joined or shuffled for them.
+The bounds form a one-row DataFrame, computed once per trim by one small job
+and read back as five constants. The row filter compares with constants, so
+Spark pushes it into the Parquet scan, and the large side is never joined or
+shuffled for the bounds.
 """
 
 from __future__ import annotations
@@ -69,8 +70,18 @@ def outlier_bounds(flats: DataFrame, rules=LISTING_RULES) -> DataFrame:
 
 
 def bound_values(bounds: DataFrame, rules=LISTING_RULES) -> dict[str, Column]:
-    """Each bound of the one-row ``bounds`` as a scalar-subquery column."""
-    return {s.name: bounds.select(s.name).scalar() for s in bound_specs(rules)}
+    """Each bound of the one-row ``bounds`` as a typed literal.
+
+    The bounds are computed once, by one small job that returns a single
+    row; as literals they are pushed into the Parquet scan of the table they
+    trim, and no plan repeats their computation.
+    """
+    names = [s.name for s in bound_specs(rules)]
+    row = bounds.select(*names).first()
+    if row is None:
+        raise ValueError("the bounds table has no row")
+    types = {f.name: f.dataType for f in bounds.schema.fields}
+    return {name: F.lit(row[name]).cast(types[name]) for name in names}
 
 
 def rule_inside(rule: TrimRule, bounds: dict[str, Column]) -> Column:
@@ -101,7 +112,9 @@ def trim(flats: DataFrame, bounds: DataFrame | None = None, rules=LISTING_RULES)
     """
     if bounds is None:
         bounds = outlier_bounds(flats, rules)
-    return flats.where(F.coalesce(keep_condition(bound_values(bounds, rules), rules), F.lit(False)))
+    # A null condition drops the row, as false would; left bare, each rule
+    # reaches the Parquet scan as a pushed filter.
+    return flats.where(keep_condition(bound_values(bounds, rules), rules))
 
 
 def keep_ids(df: DataFrame, kept: DataFrame, key: str = "id") -> DataFrame:

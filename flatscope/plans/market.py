@@ -24,7 +24,7 @@ from flatscope.functions import columns as C
 from flatscope.operators.lookups import lookup_join
 from flatscope.operators.quantiles import BRACKET, Percentile, exact_percentiles, null_safe_join
 from flatscope.operators.ranking import rank_desc_within, top_n_within
-from flatscope.operators.trimming import LISTING_RULES, outlier_bounds
+from flatscope.operators.trimming import LISTING_RULES, bound_values, outlier_bounds
 from flatscope.plans.reports import (
     MEDIANS, METRO_NAME, URBAN_TYPE, kept_flats, resolve_metro, segment_profile, segment_rows)
 from flatscope.sources.tables import ListingTables
@@ -580,9 +580,7 @@ RULE_ORDER = ("total_area", "rooms", "balcony", "ceiling_high", "ceiling_low")
 def trim_impact(tables: ListingTables) -> DataFrame:
     """Flats failing each outlier rule, and those failing that rule alone."""
     bounds = outlier_bounds(tables.flats)
-    b = {name: bounds.select(name).scalar() for name in
-         ("total_area_limit", "rooms_limit", "balcony_limit",
-          "ceiling_height_limit_h", "ceiling_height_limit_l")}
+    b = bound_values(bounds)
     fails = {
         "total_area": F.col("total_area").isNull() | F.coalesce(F.col("total_area") >= b["total_area_limit"], F.lit(False)),
         "rooms": F.coalesce(F.col("rooms") >= b["rooms_limit"], F.lit(False)),
