@@ -9,7 +9,8 @@ from tests.oracle import assert_same, sql_text
 ORDERED = {"segment_report", "seasonality_report", "locality_report", "locality_report_full"}
 
 CASES = ["outlier_bounds", "trim_outliers", "segment_report", "publication_profile",
-         "removal_profile", "seasonality_report", "locality_report"]
+         "removal_profile", "seasonality_report", "locality_report", "ingest_ad_snapshots",
+         "quarantine_ad_snapshots", "merge_ad_snapshots"]
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
