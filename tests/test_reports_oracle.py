@@ -10,7 +10,8 @@ ORDERED = {"segment_report", "seasonality_report", "locality_report", "locality_
 
 CASES = ["outlier_bounds", "trim_outliers", "segment_report", "publication_profile",
          "removal_profile", "seasonality_report", "locality_report", "ingest_ad_snapshots",
-         "quarantine_ad_snapshots", "merge_ad_snapshots"]
+         "quarantine_ad_snapshots", "merge_ad_snapshots", "listings_per_place", "top_places",
+         "types_per_place", "orphan_keys", "medians_by_place", "place_name_conflicts"]
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
