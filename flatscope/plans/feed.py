@@ -9,6 +9,7 @@ keeps one row per ``snapshot_id``.
 
 from __future__ import annotations
 
+import math
 from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, Window
@@ -76,8 +77,23 @@ def merged_advertisement(feed: DataFrame, tables: ListingTables,
     return merge_feed(tables.advertisement, valid)
 
 
-def ad_history(feed: DataFrame, tables: ListingTables, messages: DataFrame | None = None) -> DataFrame:
-    """Every version of every ad: the extracted row first, then valid messages in order."""
+# A listing's history is numbered in one task while it has at most this many
+# versions; longer histories are cut into time bands first.
+HISTORY_ROWS_PER_BAND = 2_000_000
+
+
+def ad_history(feed: DataFrame, tables: ListingTables, messages: DataFrame | None = None,
+               rows_per_band: int = HISTORY_ROWS_PER_BAND) -> DataFrame:
+    """Every version of every ad: the extracted row first, then valid messages in order.
+
+    Versions are ordered by (source, start, arrival, message id), the
+    extracted row being source 0. ``valid_to`` is the next version's start.
+    One small aggregate finds the longest history; when it exceeds
+    ``rows_per_band`` versions, histories are cut into time bands at
+    approximate quantiles of their start, each band is numbered on its own,
+    and a per-band summary supplies the offsets and the start of the next
+    band, so a listing with a flood of messages is spread over many tasks.
+    """
     valid = messages if messages is not None else ingest(feed, tables)
     base = tables.advertisement.select(
         "id", F.lit(0).alias("_src"), extracted_at().alias("valid_from"),
@@ -86,14 +102,46 @@ def ad_history(feed: DataFrame, tables: ListingTables, messages: DataFrame | Non
     msgs = valid.select("id", F.lit(1).alias("_src"), F.col("snapshot_at").alias("valid_from"),
                         "received_at", "snapshot_id", *VALUE_COLUMNS)
     versions = base.unionByName(msgs)
-    order = Window.partitionBy("id").orderBy("_src", "valid_from", "received_at", "snapshot_id")
-    numbered = (versions
-                .withColumn("version", (F.row_number().over(order) - 1).cast("int"))
-                .withColumn("valid_to", F.lead("valid_from").over(order)))
+    order = ["_src", "valid_from", "received_at", "snapshot_id"]
+    largest = versions.groupBy("id").count().agg(F.max("count")).first()[0] or 0
+    if largest <= rows_per_band:
+        by_id = Window.partitionBy("id").orderBy(*order)
+        numbered = (versions
+                    .withColumn("version", (F.row_number().over(by_id) - 1).cast("int"))
+                    .withColumn("valid_to", F.lead("valid_from").over(by_id)))
+    else:
+        numbered = _banded_history(versions, order, math.ceil(largest / rows_per_band))
     return numbered.select("id", "version", "valid_from", "valid_to", *VALUE_COLUMNS,
                            F.col("valid_to").isNull().alias("is_current"))
 
 
+def _banded_history(versions: DataFrame, order: list[str], bands: int) -> DataFrame:
+    """Version numbers and ends computed per (listing, time band), then stitched."""
+    start = F.unix_micros("valid_from")
+    probs = [i / bands for i in range(1, bands)]
+    splits = (versions.where(F.col("_src") == 1).groupBy("id")
+              .agg(F.percentile_approx(start, probs, 10000).alias("_splits")))
+    # The extracted row is band -1; a message falls in the band counting the
+    # splits below its start, so equal starts always share a band.
+    band = F.when(F.col("_src") == 0, F.lit(-1)).otherwise(
+        F.coalesce(F.size(F.filter("_splits", lambda x: x < F.unix_micros("valid_from"))), F.lit(0)))
+    tagged = versions.join(splits, "id", "left").withColumn("_band", band).drop("_splits")
+    in_band = Window.partitionBy("id", "_band").orderBy(*order)
+    local = (tagged.withColumn("_local", F.row_number().over(in_band))
+             .withColumn("_next", F.lead("valid_from").over(in_band)))
+    summary = tagged.groupBy("id", "_band").agg(
+        F.count(F.lit(1)).alias("_size"), F.min("valid_from").alias("_first"))
+    by_band = Window.partitionBy("id").orderBy("_band")
+    summary = summary.select(
+        "id", "_band",
+        F.coalesce(F.sum("_size").over(by_band.rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias("_offset"),
+        F.lead("_first").over(by_band).alias("_next_band_first"))
+    return (local.join(summary, ["id", "_band"])
+            .withColumn("version", (F.col("_offset") + F.col("_local") - 1).cast("int"))
+            .withColumn("valid_to", F.coalesce("_next", "_next_band_first")))
+
+
 def price_as_of(feed: DataFrame, tables: ListingTables, as_of: datetime | str = "2019-07-01T00:00:00",
                 messages: DataFrame | None = None) -> DataFrame:
     """Each listing's ad state at the UTC instant ``as_of``.
