@@ -349,5 +349,9 @@ def days_on_market_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{base}/predictions")
 
 
+def price_index_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return market.price_index_by_month(load_listing_tables(spark, tables_dir))
+
+
 def place_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.place_clusters(load_listing_tables(spark, tables_dir))

@@ -681,3 +681,48 @@ def promising_segments(tables: ListingTables, kept: DataFrame | None = None,
     w = Window.partitionBy(F.lit(0)).orderBy(F.col("score").desc(), *[F.col(k) for k in keys])
     return ranked.select(F.row_number().over(w).alias("position"), *keys, "listings", "sold",
                          "sell_within_90", "median_days", "avg_unit_price", "score")
+
+
+def price_index_by_month(tables: ListingTables, kept: DataFrame | None = None,
+                         metro_id: str | Column | None = None) -> DataFrame:
+    """A chained, mix-adjusted index of asking price per square metre, per region.
+
+    Clean priced listings are split into strata by room group and area band
+    and dated by publication month. For each region, the relative of a month
+    against the previous month that has listings compares the strata present
+    in both: the weighted mean unit price of month m over that of the
+    previous month, each stratum weighted by its number of listings over the
+    whole period. The index is 100 in a region's first month and multiplies
+    by each relative after it, so a shift of supply towards larger or smaller
+    flats does not move it. A month sharing no stratum with its predecessor
+    carries the index forward (relative 1). Every step after the first
+    aggregate runs over (region, stratum, month) cells, not listings.
+    """
+    rows = (advertised(tables, kept, metro_id=metro_id)
+            .where(F.col("last_price").isNotNull() & F.col("first_day_exposition").isNotNull()
+                   & F.col("total_area").isNotNull()))
+    strata = ["region", "_rooms", "_band"]
+    cells = (rows.select("region", rooms_group("rooms").alias("_rooms"),
+                         area_band("total_area").alias("_band"),
+                         C.month_start("first_day_exposition").alias("month_start"),
+                         C.unit_price_double().alias("_unit"))
+             .groupBy(*strata, "month_start")
+             .agg(F.count(F.lit(1)).alias("_n"), F.avg("_unit").alias("_p")))
+    weights = cells.groupBy(*strata).agg(F.sum("_n").alias("_w"))
+    months = cells.groupBy("region", "month_start").agg(F.sum("_n").alias("listings"))
+    previous = Window.partitionBy("region").orderBy("month_start")
+    months = months.withColumn("_prev", F.lag("month_start").over(previous))
+    now = cells.join(weights, strata)
+    before = cells.select(*strata, F.col("month_start").alias("_prev"), F.col("_p").alias("_p_prev"))
+    matched = (now.join(months.select("region", "month_start", "_prev"), ["region", "month_start"])
+               .join(before, [*strata, "_prev"]))
+    relatives = matched.groupBy("region", "month_start").agg(
+        (F.sum(F.col("_w") * F.col("_p")) / F.sum(F.col("_w") * F.col("_p_prev"))).alias("_r"),
+        F.count(F.lit(1)).alias("strata_matched"))
+    chained = months.join(relatives, ["region", "month_start"], "left")
+    running = previous.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    log_r = F.log(F.coalesce(F.col("_r"), F.lit(1.0)))
+    return chained.select(
+        "region", "month_start", "listings",
+        F.coalesce(F.col("strata_matched"), F.lit(0)).cast("long").alias("strata_matched"),
+        F.round(F.lit(100.0) * F.exp(F.sum(log_r).over(running)), 4).alias("price_index"))
