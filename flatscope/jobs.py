@@ -35,12 +35,13 @@ def _written(spark: SparkSession, df: DataFrame, name: str, order: list | None =
     return spark.read.parquet(path)
 
 
-def _trimmed(spark: SparkSession, tables: ListingTables) -> DataFrame:
-    """Trim once, write the clean flats and their ads, and return the clean flats."""
+def _trimmed(spark: SparkSession, tables: ListingTables, with_ads: bool = False) -> DataFrame:
+    """Trim once, write the clean flats (and their ads if asked), and return the clean flats."""
     kept = trimming.trim(tables.flats)
     path = fresh_dir(spark, "clean")
     write_table(kept, f"{path}/flats")
-    write_table(trimming.keep_ids(tables.advertisement, kept), f"{path}/advertisement")
+    if with_ads:
+        write_table(trimming.keep_ids(tables.advertisement, kept), f"{path}/advertisement")
     return spark.read.parquet(f"{path}/flats")
 
 
@@ -53,7 +54,7 @@ def outlier_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def trim_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flats inside every percentile bound, written with their ads as clean tables."""
-    kept = _trimmed(spark, load_listing_tables(spark, tables_dir))
+    kept = _trimmed(spark, load_listing_tables(spark, tables_dir), with_ads=True)
     return kept
 
 

@@ -9,7 +9,7 @@ WITH known AS (
 valid AS (
     SELECT DISTINCT
         s.snapshot_id, s.id, s.first_day_exposition, s.days_exposition, s.last_price,
-        s.snapshot_at, s.received_at
+        timezone('UTC', s.snapshot_at) AS snapshot_at, timezone('UTC', s.received_at) AS received_at
     FROM ad_snapshots s
     WHERE s.id IS NOT NULL
       AND s.id IN (SELECT id FROM known)
@@ -17,7 +17,7 @@ valid AS (
       AND s.last_price IS NOT NULL AND s.last_price > 0
       AND (s.days_exposition IS NULL OR s.days_exposition >= 0)
       AND s.first_day_exposition IS NOT NULL
-      AND s.first_day_exposition <= CAST(s.snapshot_at AS DATE)
+      AND s.first_day_exposition <= CAST(timezone('UTC', s.snapshot_at) AS DATE)
 ),
 ranked AS (
     SELECT *, row_number() OVER (

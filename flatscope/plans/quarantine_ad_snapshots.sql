@@ -13,7 +13,7 @@ checked AS (
              WHEN s.last_price IS NULL OR s.last_price <= 0 THEN 'bad_price'
              WHEN s.days_exposition < 0 THEN 'negative_duration'
              WHEN s.first_day_exposition IS NULL
-                  OR s.first_day_exposition > CAST(s.snapshot_at AS DATE) THEN 'bad_publication'
+                  OR s.first_day_exposition > CAST(timezone('UTC', s.snapshot_at) AS DATE) THEN 'bad_publication'
         END AS reason
     FROM ad_snapshots s
 )
