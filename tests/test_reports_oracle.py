@@ -11,7 +11,9 @@ ORDERED = {"segment_report", "seasonality_report", "locality_report", "locality_
 CASES = ["outlier_bounds", "trim_outliers", "segment_report", "publication_profile",
          "removal_profile", "seasonality_report", "locality_report", "ingest_ad_snapshots",
          "quarantine_ad_snapshots", "merge_ad_snapshots", "listings_per_place", "top_places",
-         "types_per_place", "orphan_keys", "medians_by_place", "place_name_conflicts"]
+         "types_per_place", "orphan_keys", "medians_by_place", "place_name_conflicts",
+         "sales_share_by_type", "rooms_mix_by_region", "trim_impact", "stale_open_listings",
+         "seasonality_by_year_month", "repost_candidates", "validate_listing_tables"]
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
