@@ -13,7 +13,9 @@ CASES = ["outlier_bounds", "trim_outliers", "segment_report", "publication_profi
          "quarantine_ad_snapshots", "merge_ad_snapshots", "listings_per_place", "top_places",
          "types_per_place", "orphan_keys", "medians_by_place", "place_name_conflicts",
          "sales_share_by_type", "rooms_mix_by_region", "trim_impact", "stale_open_listings",
-         "seasonality_by_year_month", "repost_candidates", "validate_listing_tables"]
+         "seasonality_by_year_month", "repost_candidates", "validate_listing_tables",
+         "listing_labels", "price_histogram", "area_percentiles_by_place", "median_unit_price_by_place",
+         "days_on_market_percentiles", "unit_price_by_place_month", "locality_report_full"]
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
