@@ -15,7 +15,9 @@ CASES = ["outlier_bounds", "trim_outliers", "segment_report", "publication_profi
          "sales_share_by_type", "rooms_mix_by_region", "trim_impact", "stale_open_listings",
          "seasonality_by_year_month", "repost_candidates", "validate_listing_tables",
          "listing_labels", "price_histogram", "area_percentiles_by_place", "median_unit_price_by_place",
-         "days_on_market_percentiles", "unit_price_by_place_month", "locality_report_full"]
+         "days_on_market_percentiles", "unit_price_by_place_month", "locality_report_full",
+         "quarantine_listings", "price_rank_in_place", "top_listings_per_place", "fair_price_ratio",
+         "feed_lateness", "ad_history", "price_as_of"]
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
