@@ -463,8 +463,10 @@ def active_listings_by_month(tables: ListingTables, metro_id: str | Column | Non
     events = F.array(
         F.struct(C.month_start(first).alias("m"), F.lit(1).alias("delta"),
                  F.lit(1).alias("new"), F.lit(0).alias("removed")),
-        F.struct(C.month_start(F.greatest(first, removal)).alias("m"), F.lit(-1).alias("delta"),
-                 F.lit(0).alias("new"), F.lit(0).alias("removed")),
+        # greatest() skips nulls, so an open listing (no removal date) must
+        # get no closing event at all rather than one at its publication.
+        F.struct(F.when(removal.isNotNull(), C.month_start(F.greatest(first, removal))).alias("m"),
+                 F.lit(-1).alias("delta"), F.lit(0).alias("new"), F.lit(0).alias("removed")),
         F.struct(C.month_start(removal).alias("m"), F.lit(0).alias("delta"),
                  F.lit(0).alias("new"), F.lit(1).alias("removed")))
     flat = rows.select("region", F.inline(events)).where(F.col("m").isNotNull())

@@ -17,7 +17,9 @@ CASES = ["outlier_bounds", "trim_outliers", "segment_report", "publication_profi
          "listing_labels", "price_histogram", "area_percentiles_by_place", "median_unit_price_by_place",
          "days_on_market_percentiles", "unit_price_by_place_month", "locality_report_full",
          "quarantine_listings", "price_rank_in_place", "top_listings_per_place", "fair_price_ratio",
-         "feed_lateness", "ad_history", "price_as_of"]
+         "feed_lateness", "ad_history", "price_as_of", "underpriced_listings", "monthly_flow_by_place",
+         "active_listings_by_month", "sell_through_by_cohort", "floor_position_premium",
+         "area_band_unit_price", "yoy_unit_price"]
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
