@@ -5,7 +5,9 @@ place and room count). A window partitioned by the group alone would sort a
 group holding a third of all rows in one task, so each group is cut into
 value bands: rows are sorted within (group, band), and a small per-band
 summary, one row per non-empty band, carries what one band must know about
-the bands below it.
+the bands below it. ``gap_runs`` uses bands of fixed width over distinct
+values; ``sold_positions`` cuts bands at approximate quantiles, sized by the
+largest group.
 
 ``gap_runs``
     Single-linkage runs along one value: sorted by value, a new run starts
@@ -21,6 +23,8 @@ the bands below it.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -71,26 +75,48 @@ def gap_runs(df: DataFrame, keys: list[str], value: str, tolerance: float,
     return rows.join(runs, [*keys, value])
 
 
+# Rows sorted in one task when positions are counted; larger groups are cut
+# into bands of about this many rows at approximate quantiles of the value.
+DEFAULT_ROWS_PER_BAND = 2_000_000
+
+
 def sold_positions(df: DataFrame, keys: list[str], value: str, id_col: str, is_target: Column,
-                   band_width: float, out: str) -> DataFrame:
+                   out: str, rows_per_band: int = DEFAULT_ROWS_PER_BAND,
+                   accuracy: int = 10000) -> DataFrame:
     """``df`` with ``out``: the count of target rows at or before each row.
 
     Rows are ordered by (``value``, ``id_col``) within ``keys``; a target row
     (``is_target`` true) gets its own 1-based position among the target rows,
     any other row the number of target rows before it. Rows with a null key,
-    value or id are dropped. ``band_width`` only spreads the work.
+    value or id are dropped.
+
+    One small aggregate finds the largest group. When it exceeds
+    ``rows_per_band`` rows, every group is cut into bands at approximate
+    quantiles of the value, so a place holding a third of all listings is
+    sorted by many tasks. A value always falls in the band that counts the
+    split points below it, so equal values never straddle a band edge and the
+    positions stay exact.
     """
     rows = df.where(F.col(value).isNotNull() & F.col(id_col).isNotNull())
     for k in keys:
         rows = rows.where(F.col(k).isNotNull())
-    rows = (rows.withColumn(_B, _band(F.col(value), band_width))
-            .withColumn(_S, F.when(is_target, 1).otherwise(0)))
+    rows = rows.withColumn(_S, F.when(is_target, 1).otherwise(0))
+    largest = rows.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+    bands = max(1, math.ceil(largest / rows_per_band))
+    if bands == 1:
+        rows = rows.withColumn(_B, F.lit(0))
+    else:
+        probs = [i / bands for i in range(1, bands)]
+        splits = rows.groupBy(*keys).agg(F.percentile_approx(value, probs, accuracy).alias("_nb_splits"))
+        rows = (rows.join(splits, keys)
+                .withColumn(_B, F.size(F.filter("_nb_splits", lambda x: x < F.col(value))))
+                .drop("_nb_splits"))
     in_band = (Window.partitionBy(*keys, _B).orderBy(value, id_col)
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     local = rows.withColumn(_L, F.sum(_S).over(in_band))
-    bands = rows.groupBy(*keys, _B).agg(F.sum(_S).alias("_targets"))
+    totals = rows.groupBy(*keys, _B).agg(F.sum(_S).alias("_targets"))
     before = Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
-    bands = bands.withColumn("_offset", F.coalesce(F.sum("_targets").over(before), F.lit(0)))
-    return (local.join(bands.select(*keys, _B, "_offset"), [*keys, _B])
+    totals = totals.withColumn("_offset", F.coalesce(F.sum("_targets").over(before), F.lit(0)))
+    return (local.join(totals.select(*keys, _B, "_offset"), [*keys, _B])
             .withColumn(out, (F.col("_offset") + F.col(_L)).cast("long"))
             .drop(_B, _S, _L, "_offset"))

@@ -6,6 +6,7 @@ from datetime import date
 
 import pytest
 
+from flatscope.operators.neighbours import DEFAULT_ROWS_PER_BAND as DEFAULT
 from flatscope.operators.neighbours import gap_runs, sold_positions
 from flatscope.plans import matching
 from flatscope.sources import schemas
@@ -45,14 +46,17 @@ def test_sold_positions_counts_targets_before_each_row(spark):
     data = [(1, "x", 10.0, True), (2, "x", 10.0, False), (3, "x", 10.0, True), (4, "x", 12.5, False),
             (5, "x", 31.0, True), (6, "x", 8.0, False), (7, "y", 10.0, True), (8, "x", None, True)]
     df = spark.createDataFrame(data, "id long, g string, v double, t boolean")
-    got = {r.id: r.pos for r in sold_positions(df, ["g"], "v", "id", F.col("t"), 2.0, "pos").collect()}
     expected = {}
     for i, g, v, t in data:
         if v is None:
             continue
         before = [o for o in data if o[1] == g and o[2] is not None and (o[2], o[0]) <= (v, i) and o[3]]
         expected[i] = len(before)
-    assert got == expected
+    # Bands of one or two rows force splits inside group "x", ties at 10.0 included.
+    for per_band in (1, 2, 1000):
+        got = {r.id: r.pos for r in sold_positions(df, ["g"], "v", "id", F.col("t"), "pos",
+                                                   rows_per_band=per_band).collect()}
+        assert got == expected, per_band
 
 
 def _tables(spark, flats, ads, cities=(("c1", "one"), ("c2", "two"))):
@@ -108,9 +112,12 @@ def test_similar_listings_on_the_tables(spark, scale):
     joined = kept.join(tables.advertisement, "id").where("city_id is not null and total_area is not null")
     rows = [(r.id, r.city_id, r.rooms, r.total_area, r.days_exposition is not None)
             for r in joined.where("days_exposition is null or last_price is not null").collect()]
-    got = {(r.id, r.neighbour): r.sold_id
-           for r in matching.similar_listings(tables, kept=kept, k=3).collect()}
-    assert got == brute_comparables(rows, 3)
+    expected = brute_comparables(rows, 3)
+    # Small bands split every busy place and room count over many sorts.
+    for per_band in (DEFAULT, 200):
+        got = {(r.id, r.neighbour): r.sold_id
+               for r in matching.similar_listings(tables, kept=kept, k=3, rows_per_band=per_band).collect()}
+        assert got == expected, per_band
 
 
 def brute_near_duplicates(rows, area_tol, price_tol, floor_tol):
