@@ -5,9 +5,9 @@ place and room count). A window partitioned by the group alone would sort a
 group holding a third of all rows in one task, so each group is cut into
 value bands: rows are sorted within (group, band), and a small per-band
 summary, one row per non-empty band, carries what one band must know about
-the bands below it. ``gap_runs`` uses bands of fixed width over distinct
-values; ``sold_positions`` cuts bands at approximate quantiles, sized by the
-largest group.
+the bands below it. Bands are cut at approximate quantiles of the value,
+their number sized by the largest group, so equal values never straddle a
+band edge and a group that fits one task is not split at all.
 
 ``gap_runs``
     Single-linkage runs along one value: sorted by value, a new run starts
@@ -34,25 +34,40 @@ _S = "_nb_start"
 _L = "_nb_local"
 
 
-def _band(value: Column, width: float) -> Column:
-    return F.floor(value / F.lit(float(width)))
+def _quantile_bands(df: DataFrame, keys: list[str], value: str, rows_per_band: int,
+                    accuracy: int) -> DataFrame:
+    """``df`` with ``_nb_band``: bands of about ``rows_per_band`` rows per group.
 
+    The band of a value counts the group's split points below it, so equal
+    values share a band and bands follow the value order. With a largest
+    group of at most ``rows_per_band`` rows every row is in band 0.
+    """
+    largest = df.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+    bands = max(1, math.ceil(largest / rows_per_band))
+    if bands == 1:
+        return df.withColumn(_B, F.lit(0))
+    probs = [i / bands for i in range(1, bands)]
+    splits = df.groupBy(*keys).agg(F.percentile_approx(value, probs, accuracy).alias("_nb_splits"))
+    return (df.join(splits, keys)
+            .withColumn(_B, F.size(F.filter("_nb_splits", lambda x: x < F.col(value))))
+            .drop("_nb_splits"))
 
-def gap_runs(df: DataFrame, keys: list[str], value: str, tolerance: float,
-             band_width: float, out: str) -> DataFrame:
+
+def gap_runs(df: DataFrame, keys: list[str], value: str, tolerance: float, out: str,
+             rows_per_band: int = 2_000_000, accuracy: int = 10000) -> DataFrame:
     """``df`` with ``out``: the run of ``value`` within ``keys``, numbered from 1.
 
     Sorting the distinct values of a group ascending, a run starts at the
     first value and at every value more than ``tolerance`` above the previous
     one. Rows with equal keys and values share their run. Rows with a null
-    key or value are dropped. ``band_width`` only spreads the work; it does
-    not change the answer.
+    key or value are dropped. ``rows_per_band`` bounds the distinct values
+    one task sorts; it does not change the answer.
     """
     rows = df.where(F.col(value).isNotNull())
     for k in keys:
         rows = rows.where(F.col(k).isNotNull())
-    distinct = (rows.select(*keys, F.col(value).alias(_V)).distinct()
-                .withColumn(_B, _band(F.col(_V), band_width)))
+    distinct = _quantile_bands(rows.select(*keys, F.col(value).alias(_V)).distinct(), keys, _V,
+                               rows_per_band, accuracy)
     in_band = Window.partitionBy(*keys, _B).orderBy(_V)
     prev = F.lag(_V).over(in_band)
     starts = distinct.withColumn(
@@ -100,17 +115,8 @@ def sold_positions(df: DataFrame, keys: list[str], value: str, id_col: str, is_t
     rows = df.where(F.col(value).isNotNull() & F.col(id_col).isNotNull())
     for k in keys:
         rows = rows.where(F.col(k).isNotNull())
-    rows = rows.withColumn(_S, F.when(is_target, 1).otherwise(0))
-    largest = rows.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
-    bands = max(1, math.ceil(largest / rows_per_band))
-    if bands == 1:
-        rows = rows.withColumn(_B, F.lit(0))
-    else:
-        probs = [i / bands for i in range(1, bands)]
-        splits = rows.groupBy(*keys).agg(F.percentile_approx(value, probs, accuracy).alias("_nb_splits"))
-        rows = (rows.join(splits, keys)
-                .withColumn(_B, F.size(F.filter("_nb_splits", lambda x: x < F.col(value))))
-                .drop("_nb_splits"))
+    rows = _quantile_bands(rows.withColumn(_S, F.when(is_target, 1).otherwise(0)), keys, value,
+                           rows_per_band, accuracy)
     in_band = (Window.partitionBy(*keys, _B).orderBy(value, id_col)
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     local = rows.withColumn(_L, F.sum(_S).over(in_band))

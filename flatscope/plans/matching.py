@@ -47,22 +47,19 @@ AREA_TOLERANCE = 1.0
 PRICE_TOLERANCE = 0.05
 FLOOR_TOLERANCE = 1
 
-# Widths of the value bands that spread one block over several tasks.
-AREA_BAND = 10.0
-LOG_PRICE_BAND = 0.5
-FLOOR_BAND = 8.0
-
 COMPARABLES = 5
 
 
 def near_duplicate_listings(tables: ListingTables, area_tolerance: float = AREA_TOLERANCE,
                             price_tolerance: float = PRICE_TOLERANCE,
-                            floor_tolerance: int = FLOOR_TOLERANCE) -> DataFrame:
+                            floor_tolerance: int = FLOOR_TOLERANCE,
+                            rows_per_band: int = DEFAULT_ROWS_PER_BAND) -> DataFrame:
     """One row per listing in a group of probable copies of the same flat.
 
     Reads every advertised flat, untrimmed, whose matching columns are all
     known. ``group_id`` is the smallest id of the group; the spreads show how
-    far the group's areas, prices and floors differ.
+    far the group's areas, prices and floors differ. ``rows_per_band``
+    bounds how many distinct values one task sorts.
     """
     rows = tables.flats.join(tables.advertisement, "id")
     for c in MATCH_COLUMNS:
@@ -71,13 +68,13 @@ def near_duplicate_listings(tables: ListingTables, area_tolerance: float = AREA_
         "id", *MATCH_COLUMNS, "first_day_exposition", F.log(F.col("last_price")).alias("_log_price"))
     # Each step joins its runs back to the rows it started from; writing every
     # step to the checkpoint folder keeps the plan from repeating earlier steps.
-    by_area = gap_runs(rows, BLOCK_KEYS, "total_area", area_tolerance, AREA_BAND, "_area_run").checkpoint()
+    by_area = gap_runs(rows, BLOCK_KEYS, "total_area", area_tolerance, "_area_run", rows_per_band).checkpoint()
     area_keys = BLOCK_KEYS + ["_area_run"]
     by_price = gap_runs(by_area, area_keys, "_log_price", math.log1p(price_tolerance),
-                        LOG_PRICE_BAND, "_price_run").checkpoint()
+                        "_price_run", rows_per_band).checkpoint()
     price_keys = area_keys + ["_price_run"]
     by_floor = gap_runs(by_price.withColumn("_floor", F.col("floor").cast("double")), price_keys,
-                        "_floor", float(floor_tolerance), FLOOR_BAND, "_floor_run").checkpoint()
+                        "_floor", float(floor_tolerance), "_floor_run", rows_per_band).checkpoint()
     group_keys = price_keys + ["_floor_run"]
     groups = (by_floor.groupBy(*group_keys).agg(
         F.count(F.lit(1)).alias("group_size"),

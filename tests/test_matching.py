@@ -31,14 +31,15 @@ def test_gap_runs_matches_brute_force_across_band_edges(spark):
     data = [("a", v) for v in (0.0, 0.5, 0.5, 1.4, 3.0, 3.9, 4.0, 9.0, 9.95, 10.9, 10.9, 30.0)]
     data += [("b", v) for v in (5.0, 5.0, 7.5)] + [(None, 1.0), ("a", None)]
     df = spark.createDataFrame(data, "g string, v double")
-    for band in (0.3, 1.0, 2.5, 100.0):
-        got = {(r.g, r.v): r.run for r in gap_runs(df, ["g"], "v", 1.0, band, "run").collect()}
+    # One, two or three distinct values per band force runs across band edges.
+    for band in (1, 2, 3, 1000):
+        got = {(r.g, r.v): r.run for r in gap_runs(df, ["g"], "v", 1.0, "run", band).collect()}
         expected = {}
         for g in ("a", "b"):
             for v, run in brute_runs([v for k, v in data if k == g and v is not None], 1.0).items():
                 expected[(g, v)] = run
         assert got == expected, band
-    rows = gap_runs(df, ["g"], "v", 1.0, 0.3, "run").count()
+    rows = gap_runs(df, ["g"], "v", 1.0, "run", 1).count()
     assert rows == len(data) - 2
 
 
@@ -168,5 +169,8 @@ def test_near_duplicates_on_the_tables(spark):
     joined = tables.flats.join(tables.advertisement, "id")
     cols = ["id", "city_id", "type_id", "rooms", "floors_total", "total_area", "floor", "last_price"]
     rows = [tuple(r) for r in joined.select(*cols).dropna().where("last_price > 0").collect()]
-    got = {r.id: r.group_id for r in matching.near_duplicate_listings(tables).collect()}
-    assert got == brute_near_duplicates(rows, 1.0, 0.05, 1)
+    expected = brute_near_duplicates(rows, 1.0, 0.05, 1)
+    for per_band in (DEFAULT, 50):
+        got = {r.id: r.group_id
+               for r in matching.near_duplicate_listings(tables, rows_per_band=per_band).collect()}
+        assert got == expected, per_band
