@@ -69,8 +69,7 @@ def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel
     """Learn from confirmed toxic documents and unlabelled text, leaving out what is held out for testing."""
     known = labels.where(~held_out() & F.col("toxic").isNotNull())
     prior = known.agg(F.avg(F.col("toxic").cast("double"))).first()[0] or 0.0
-    usable = docs.where(~held_out())
-    return toxicity.train(usable.join(known.where("toxic = 1").select("doc_id"), "doc_id", "left_semi"), usable, prior)
+    return toxicity.train(docs.where(~held_out()), known.where("toxic = 1"), prior)
 
 
 def score_toxicity(spark: SparkSession, tables_dir: str, threshold: float = 0.7) -> DataFrame:

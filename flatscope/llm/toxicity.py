@@ -52,9 +52,13 @@ def _features(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for text in batch.to_pylist()], type=pa.binary())
 
 
-def _sample(docs: DataFrame, most: int) -> list[np.ndarray]:
-    """Features of the ``most`` texts whose ids have the lowest hashes; copies of a text count once."""
-    rows = (docs.select("doc_id", "text").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+def _sample(docs: DataFrame, ids: DataFrame, most: int) -> list[np.ndarray]:
+    """Features of the texts whose ids are in ``ids``; of more than ``most``, those with the lowest id hashes.
+
+    Copies of a text count once.
+    """
+    chosen = ids.distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)  # small enough to broadcast
+    rows = (docs.join(F.broadcast(chosen), "doc_id", "left_semi")
             .select(F.arrow_udf(_features, BinaryType())("text").alias("found")).distinct().collect())
     return [np.frombuffer(r.found, dtype=np.int32) for r in sorted(rows)]
 
@@ -77,7 +81,7 @@ def _select(toxic: list[np.ndarray], unlabelled: list[np.ndarray], most: int) ->
     return np.sort(good[np.argsort(-z[good], kind="stable")[:most]])
 
 
-def fit_risk(toxic: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 600,
+def fit_risk(toxic: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 300,
              rate: float = 0.05, decay: float = 1e-4) -> tuple[np.ndarray, float]:
     """Weights and bias that minimise the non-negative positive-unlabelled logistic risk (Adam steps)."""
     w = np.zeros(toxic.shape[1] + 1)
@@ -100,17 +104,18 @@ def fit_risk(toxic: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int
     return w[:-1], float(w[-1])
 
 
-def train(toxic: DataFrame, unlabelled: DataFrame, prior: float, most_toxic: int = 3_000,
+def train(docs: DataFrame, toxic: DataFrame, prior: float, most_toxic: int = 3_000,
           most_unlabelled: int = 10_000, most_features: int = 400) -> ToxicityModel:
-    """Fit a model on ``toxic`` and ``unlabelled`` (``doc_id``, ``text``).
+    """Fit a model on ``docs`` (``doc_id``, ``text``), of which ``toxic`` lists ids of confirmed toxic texts.
 
-    ``prior`` is the share of toxic texts in unlabelled text. The sample sizes
+    The labels of all other documents are unknown. ``prior`` is the share of toxic texts in ``docs``. The sample sizes
     bound what the fit holds in memory, whatever the size of the corpus.
     Without any toxic example, or without features that set them apart, every
     text gets the prior as its score.
     """
     prior = min(max(prior, 1e-4), 0.5)
-    pos, unl = _sample(toxic, most_toxic), _sample(unlabelled, most_unlabelled)
+    pos = _sample(docs, toxic.select("doc_id"), most_toxic)
+    unl = _sample(docs, docs.select("doc_id"), most_unlabelled)
     chosen = _select(pos, unl, most_features) if pos and unl else np.zeros(0, dtype=int)
     if not len(chosen):
         return ToxicityModel({}, float(np.log(prior / (1 - prior))))
