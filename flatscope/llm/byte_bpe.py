@@ -39,8 +39,8 @@ SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
 # The characters that Unicode counts as white space.
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-BATCH_CHARS = 4_000_000
-KEPT_WORDS = 400_000
+BATCH_CHARS = 2_000_000
+KEPT_WORDS = 300_000
 WORDS_PER_QUERY = 20_000
 LONG_WORD_BYTES = 100
 
@@ -123,7 +123,7 @@ class WordCodec:
         pairs = np.array([(ranks[t[:k]], ranks[t[k:]], i) for t, i in ranks.items()
                           for k in range(1, len(t)) if t[:k] in ranks and t[k:] in ranks],
                          dtype=np.int32).reshape(-1, 3)
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "300MB", "temp_directory": ""})
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "200MB", "temp_directory": ""})
         self._store("merges", left_id=pairs[:, 0], right_id=pairs[:, 1], merged=pairs[:, 2])
         self._store("vocabulary", id=np.array(list(ranks.values()), dtype=np.int32),
                     shown=[_shown(t) for t in ranks])
