@@ -135,6 +135,17 @@ def mean2(c: str | Column) -> Column:
     return round2(exact_mean(c))
 
 
+def ratio2(part: str | Column, whole: str | Column) -> Column:
+    """part / whole for non-negative decimals of up to 6 places, rounded half up to 2 places.
+
+    Whole-number arithmetic on millionths, so the quotient is rounded only once.
+    """
+    millionths = lambda c: (col(c) * F.lit(1_000_000)).cast("decimal(34,0)")
+    numerator = millionths(part) * F.lit(200) + millionths(whole)
+    denominator = millionths(whole) * F.lit(2)
+    return ((numerator - numerator % denominator) / denominator).cast("double") / 100
+
+
 def percent2(part: str | Column, whole: str | Column) -> Column:
     """100 * part / whole for non-negative counts, rounded half up to 2 places.
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from flatscope.operators import trimming
 from flatscope.plans import feed, market, matching, models, quality, reports
-from flatscope.session import fresh_dir, shared_dir
+from flatscope.session import fresh_dir, lasting_dir
 from flatscope.sources.sinks import publish_reports as publish_report_tables
 from flatscope.sources.sinks import write_ordered_report, write_table
 from flatscope.sources.tables import ListingTables, load_feed, load_listing_tables
@@ -114,12 +114,12 @@ def listing_view(spark: SparkSession, tables_dir: str) -> DataFrame:
 def publish_reports(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Trim once, publish the three market reports, and return their written row counts.
 
-    Reports go to ``output_dir`` (default: ``reports`` below the shared
-    folder), one folder per report, replaced on every run.
+    Reports go to ``output_dir`` (default: the lasting ``reports`` folder of
+    these tables), one folder per report, replaced on every run.
     """
     tables = load_listing_tables(spark, tables_dir)
-    kept = _trimmed(spark, tables)
-    target = output_dir or f"{shared_dir(spark)}/reports"
+    kept = trimming.trim(tables.flats)  # the bounds are computed here, once for all reports
+    target = output_dir or lasting_dir(spark, tables_dir, "reports")
     return publish_report_tables(spark, target, {
         "segment_report": (reports.segment_report(tables, kept), segment_order()),
         "seasonality_report": (reports.seasonality_report(tables, kept), season_order()),
@@ -138,11 +138,11 @@ def refresh_reports_after_feed(spark: SparkSession, tables_dir: str,
     tables = load_listing_tables(spark, tables_dir)
     raw = load_feed(spark, tables_dir)
     merged = feed.merged_advertisement(raw, tables)
-    merged_path = fresh_dir(spark, "merged_advertisement")
+    merged_path = lasting_dir(spark, tables_dir, "advertisement_after_feed")
     write_table(merged, merged_path)
     updated = tables.replace(advertisement=spark.read.parquet(merged_path).drop("updated_at"))
-    kept = _trimmed(spark, updated)
-    target = output_dir or f"{shared_dir(spark)}/reports_after_feed"
+    kept = trimming.trim(updated.flats)
+    target = output_dir or lasting_dir(spark, tables_dir, "reports_after_feed")
     counts = publish_report_tables(spark, target, {
         "segment_report": (reports.segment_report(updated, kept), segment_order()),
         "seasonality_report": (reports.seasonality_report(updated, kept), season_order()),
@@ -185,6 +185,10 @@ def near_duplicate_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return matching.near_duplicate_listings(load_listing_tables(spark, tables_dir))
 
 
+def relisting_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return matching.relisting_gaps(load_listing_tables(spark, tables_dir))
+
+
 def similar_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return matching.similar_listings(load_listing_tables(spark, tables_dir))
 
@@ -204,23 +208,23 @@ def _valid_messages(spark: SparkSession, tables_dir: str) -> tuple[ListingTables
 
 
 def ingest_ad_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Valid, deduplicated feed messages; invalid ones are kept aside with a reason."""
-    _, valid, rejected = _valid_messages(spark, tables_dir)
-    path = fresh_dir(spark, "ingested")
-    write_table(rejected, f"{path}/quarantine")
-    write_table(valid, f"{path}/messages")
-    return spark.read.parquet(f"{path}/messages")
+    """Valid, deduplicated feed messages; invalid ones lie in the same table, with a reason."""
+    return _valid_messages(spark, tables_dir)[1]
 
 
 def quarantine_ad_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, _, rejected = _valid_messages(spark, tables_dir)
-    return _written(spark, rejected, "quarantine_ad_snapshots")
+    """Invalid feed messages and the first rule that each one breaks."""
+    tables = load_listing_tables(spark, tables_dir)
+    checked = feed.checked_feed(load_feed(spark, tables_dir), feed.known_listing_ids(tables))
+    return _written(spark, checked.where("reason IS NOT NULL").select("snapshot_id", "reason"), "quarantine_ad_snapshots")
 
 
 def merge_ad_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The advertisement table after upserting the latest valid state of every listing."""
     tables, valid, _ = _valid_messages(spark, tables_dir)
-    return _written(spark, feed.merged_advertisement(None, tables, valid), "merged_advertisement")
+    path = lasting_dir(spark, tables_dir, "advertisement")
+    write_table(feed.merged_advertisement(None, tables, valid), path)
+    return spark.read.parquet(path)
 
 
 def ad_history(spark: SparkSession, tables_dir: str) -> DataFrame:

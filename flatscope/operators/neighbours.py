@@ -1,6 +1,6 @@
-"""Sorted-order operators that stay spread out when one group is huge.
+"""A sorted-order operator that stays spread out when one group is huge.
 
-Both operators need an order within a group (for example all listings of one
+The operator needs an order within a group (for example all listings of one
 place and room count). A window partitioned by the group alone would sort a
 group holding a third of all rows in one task, so each group is cut into
 value bands: rows are sorted within (group, band), and a small per-band
@@ -9,13 +9,6 @@ the bands below it. Bands are cut at approximate quantiles of the value,
 their number sized by the largest group, so equal values never straddle a
 band edge and a group that fits one task is not split at all.
 
-``gap_runs``
-    Single-linkage runs along one value: sorted by value, a new run starts
-    wherever the gap to the previous distinct value exceeds a tolerance. Runs
-    depend only on the distinct values, so rows are first reduced to distinct
-    (group, value) pairs with map-side partial aggregation, and a value shared
-    by many rows costs one row.
-
 ``sold_positions``
     Positions in (value, id) order of the rows of one kind within a group,
     and for every other row the number of rows of that kind before it.
@@ -53,43 +46,6 @@ def _quantile_bands(df: DataFrame, keys: list[str], value: str, rows_per_band: i
             .drop("_nb_splits"))
 
 
-def gap_runs(df: DataFrame, keys: list[str], value: str, tolerance: float, out: str,
-             rows_per_band: int = 2_000_000, accuracy: int = 10000) -> DataFrame:
-    """``df`` with ``out``: the run of ``value`` within ``keys``, numbered from 1.
-
-    Sorting the distinct values of a group ascending, a run starts at the
-    first value and at every value more than ``tolerance`` above the previous
-    one. Rows with equal keys and values share their run. Rows with a null
-    key or value are dropped. ``rows_per_band`` bounds the distinct values
-    one task sorts; it does not change the answer.
-    """
-    rows = df.where(F.col(value).isNotNull())
-    for k in keys:
-        rows = rows.where(F.col(k).isNotNull())
-    distinct = _quantile_bands(rows.select(*keys, F.col(value).alias(_V)).distinct(), keys, _V,
-                               rows_per_band, accuracy)
-    in_band = Window.partitionBy(*keys, _B).orderBy(_V)
-    prev = F.lag(_V).over(in_band)
-    starts = distinct.withColumn(
-        _S, F.when(prev.isNull() | (F.col(_V) - prev > F.lit(tolerance)), 1).otherwise(0))
-    local = starts.withColumn(
-        _L, F.sum(_S).over(in_band.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    bands = local.groupBy(*keys, _B).agg(
-        F.min(_V).alias("_first"), F.max(_V).alias("_last"), F.max(_L).alias("_runs"))
-    by_band = Window.partitionBy(*keys).orderBy(_B)
-    # A band's first run continues the previous band's last run when the gap
-    # across the band edge is within the tolerance.
-    joins = F.when(F.col("_first") - F.lag("_last").over(by_band) <= F.lit(tolerance), 1).otherwise(0)
-    bands = bands.withColumn("_joins", joins)
-    before = by_band.rowsBetween(Window.unboundedPreceding, -1)
-    bands = bands.withColumn(
-        "_offset", F.coalesce(F.sum(F.col("_runs") - F.col("_joins")).over(before), F.lit(0)))
-    runs = (local.join(bands.select(*keys, _B, "_joins", "_offset"), [*keys, _B])
-            .select(*keys, F.col(_V).alias(value),
-                    (F.col("_offset") + F.col(_L) - F.col("_joins")).cast("long").alias(out)))
-    return rows.join(runs, [*keys, value])
-
-
 # Rows sorted in one task when positions are counted; larger groups are cut
 # into bands of about this many rows at approximate quantiles of the value.
 DEFAULT_ROWS_PER_BAND = 2_000_000

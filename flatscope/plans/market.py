@@ -274,7 +274,7 @@ def unit_price_variants(tables: ListingTables, kept: DataFrame | None = None,
         F.count(F.lit(1)).alias("listings"),
         C.mean2("_ratio").alias("mean_of_ratios"),
         C.mean2(F.round("_ratio", 2)).alias("mean_of_rounded"),
-        C.round2(F.sum("_price") / F.sum("_area")).alias("ratio_of_sums"))
+        C.ratio2(F.sum("_price"), F.sum("_area")).alias("ratio_of_sums"))
 
 
 def rooms_mix_by_region(tables: ListingTables, kept: DataFrame | None = None,
@@ -655,33 +655,34 @@ def approx_days_on_market_median(tables: ListingTables, kept: DataFrame | None =
 # ------------------------------------------------------------------- ranking
 
 def promising_segments(tables: ListingTables, kept: DataFrame | None = None,
-                       metro_id: str | Column | None = None, min_listings: int = 30) -> DataFrame:
-    """Segments (region, type, room group) ranked by how fast and how well they sell.
-
-    For an agency a segment is promising when many listings sell, and sell
-    quickly. The score is the share sold within 90 days, weighted by the
-    segment's share of all sold listings (a rough measure of deal flow),
-    for segments with at least ``min_listings`` listings. The exact lower
-    median of days on market and the mean unit price are shown alongside.
+                       metro_id: str | Column | None = None, days: int = 90,
+                       observed_until: date = EXTRACTION_DATE, doubt: float = 50.0) -> DataFrame:
+    """All segments (region, type, room group), ranked by how much faster than the market they sell.
+
+    The rate is the share of listings sold within ``days``, among those
+    published early enough to show it. ``score`` is that rate as a percentage
+    of the market's, after adding ``doubt`` listings that sell like the market,
+    so a few lucky sales don't put a segment on top. 100 is the market. A
+    segment without any listing old enough has no rate and scores 100.
     """
     rows = with_type(advertised(tables, kept, metro_id=metro_id), tables)
     rows = rows.withColumn("rooms_group", rooms_group("rooms"))
     keys = ["region", "type", "rooms_group"]
     d = F.col("days_exposition")
+    old = F.datediff(F.lit(observed_until), F.col("first_day_exposition")) >= days
     agg = rows.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("listings"),
-        F.count(d).alias("sold"),
-        F.count(F.when(d <= 90, F.lit(1))).alias("_fast"),
+        F.count(F.lit(1)).alias("listings"), F.count(d).alias("sold"),
+        F.count(F.when(old, F.lit(1))).alias("_old"), F.count(F.when(old & (d <= days), F.lit(1))).alias("_fast"),
         C.mean2(C.unit_price()).alias("avg_unit_price"))
     med = exact_percentiles(rows, keys, [Percentile("median_days", "days_exposition", "0.5")])
-    out = (agg.join(med, keys, "left")
-           .where(F.col("listings") >= min_listings)
-           .withColumn("sell_within_90", C.percent2("_fast", "listings"))
-           .withColumn("_flow", F.col("sold") / F.sum("sold").over(Window.partitionBy(F.lit(0)))))
-    score = F.round(F.col("sell_within_90") * F.col("_flow") * 100, 4)
-    ranked = out.withColumn("score", score)
-    w = Window.partitionBy(F.lit(0)).orderBy(F.col("score").desc(), *[F.col(k) for k in keys])
-    return ranked.select(F.row_number().over(w).alias("position"), *keys, "listings", "sold",
+    every = Window.partitionBy(F.lit(0))  # one row per segment
+    market_rate = F.sum("_fast").over(every) / F.greatest(F.sum("_old").over(every), F.lit(1))
+    rate = (F.col("_fast") + F.lit(doubt) * F.col("_market")) / (F.col("_old") + F.lit(doubt))
+    ranked = (agg.join(med, keys, "left").withColumn("_market", market_rate)
+              .withColumn("sell_within_90", C.percent2("_fast", "_old"))
+              .withColumn("score", F.when(F.col("_market") > 0, F.round(100 * rate / F.col("_market"), 4)).otherwise(100.0)))
+    order = every.orderBy(F.col("score").desc(), *[F.col(k) for k in keys])
+    return ranked.select(F.row_number().over(order).alias("position"), *keys, "listings", "sold",
                          "sell_within_90", "median_days", "avg_unit_price", "score")
 
 

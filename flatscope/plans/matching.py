@@ -1,19 +1,20 @@
 """Listing matching: near-duplicate ads and sold comparables.
 
-Neither job compares every pair of listings in a place. Both work on sorted
-order within a block of listings that must agree exactly (place, settlement
-type, room count, building height), so the work grows with the number of
-listings, not with the square of a block's size.
+No job compares every pair of listings in a place. They join on what must be
+equal, or work on sorted order within a group, so the work grows with the
+number of listings.
 
 Near duplicates
-    Within a block, listings are linked in three steps, each a run of small
-    gaps along one value (single linkage): total area within
-    ``area_tolerance`` square metres of the next larger area, then, inside an
-    area run, asking price within ``price_tolerance`` (relative) of the next
-    higher price, then, inside that, floor within ``floor_tolerance`` of the
-    next higher floor. Listings that end in the same run of all three steps
-    form a group; groups of two or more are reported, one row per listing.
-    Exact copies are near duplicates too.
+    A later ad is linked to an earlier one if what rarely changes about a flat
+    is equal (place, type, rooms, building height, living and kitchen area,
+    ceiling, balconies, distance to the airport; unknown equals unknown), and
+    total area, floor and price are within a tolerance. Each ad is linked to
+    the latest such earlier ad only. Links are pairs and never form chains, so
+    a row of small differences can't tie unlike flats together.
+
+Relisting
+    Ads of exactly the same flat, in order of publication: how long it was off
+    the market between two of them, and how the price changed.
 
 Sold comparables
     For each open listing (no removal yet) with a known area and place, the
@@ -28,19 +29,19 @@ Sold comparables
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flatscope.functions import columns as C
 from flatscope.operators.lookups import lookup_join
-from flatscope.operators.neighbours import DEFAULT_ROWS_PER_BAND, gap_runs, sold_positions
+from flatscope.operators.neighbours import DEFAULT_ROWS_PER_BAND, sold_positions
 from flatscope.plans.reports import kept_flats
 from flatscope.sources.tables import ListingTables
 
-BLOCK_KEYS = ["city_id", "type_id", "rooms", "floors_total"]
-MATCH_COLUMNS = BLOCK_KEYS + ["total_area", "floor", "last_price"]
+SAME_COLUMNS = ("city_id", "type_id", "rooms", "floors_total", "living_area", "kitchen_area",
+                "ceiling_height", "balcony", "airports_nearest")
+# Flats that lack most of these can't be told apart.
+TELLING_COLUMNS = ("living_area", "kitchen_area", "ceiling_height", "balcony", "airports_nearest")
 
 # Default tolerances: one square metre of area, five percent of price, one floor.
 AREA_TOLERANCE = 1.0
@@ -50,43 +51,66 @@ FLOOR_TOLERANCE = 1
 COMPARABLES = 5
 
 
+def _telling() -> F.Column:
+    """Whether at least two of the columns that tell flats apart are known."""
+    return sum(F.col(c).isNotNull().cast("int") for c in TELLING_COLUMNS) >= 2
+
+
 def near_duplicate_listings(tables: ListingTables, area_tolerance: float = AREA_TOLERANCE,
                             price_tolerance: float = PRICE_TOLERANCE,
-                            floor_tolerance: int = FLOOR_TOLERANCE,
-                            rows_per_band: int = DEFAULT_ROWS_PER_BAND) -> DataFrame:
-    """One row per listing in a group of probable copies of the same flat.
-
-    Reads every advertised flat, untrimmed, whose matching columns are all
-    known. ``group_id`` is the smallest id of the group; the spreads show how
-    far the group's areas, prices and floors differ. ``rows_per_band``
-    bounds how many distinct values one task sorts.
+                            floor_tolerance: int = FLOOR_TOLERANCE) -> DataFrame:
+    """Ads that probably offer the flat of an earlier ad again, one row per later ad.
+
+    Reads every advertised flat, untrimmed, with a known area, floor, price and
+    publication date, and at least two known telling columns. ``earlier_id`` is
+    the latest earlier ad within all tolerances. ``price_tolerance`` is
+    relative to the earlier price.
+    """
+    rows = (tables.flats.join(tables.advertisement, "id")
+            .where(_telling() & (F.col("last_price") > 0))
+            .where("total_area IS NOT NULL AND floor IS NOT NULL AND first_day_exposition IS NOT NULL")
+            .select("id", *SAME_COLUMNS, "total_area", "floor", "last_price", "first_day_exposition"))
+    # Areas within the tolerance lie in the same band or in neighbouring ones.
+    band = F.floor(F.col("total_area") / area_tolerance)
+    later = rows.withColumn("_band", F.explode(F.array(band - 1, band, band + 1))).alias("x")
+    earlier = rows.withColumn("_band", band).alias("y")
+    x, y = (lambda c: F.col(f"x.{c}")), (lambda c: F.col(f"y.{c}"))
+    same = x("_band") == y("_band")
+    for c in SAME_COLUMNS:
+        same = same & x(c).eqNullSafe(y(c))
+    order = lambda side: F.struct(side("first_day_exposition"), side("id"))
+    near = ((F.round(F.abs(x("total_area") - y("total_area")), 6) <= area_tolerance)
+            & (F.abs(x("floor") - y("floor")) <= floor_tolerance)
+            & (F.abs(x("last_price") - y("last_price")) <= price_tolerance * y("last_price"))
+            & (order(y) < order(x)))
+    values = ("first_day_exposition", "id", "total_area", "floor", "last_price")
+    best = (later.join(earlier, same & near)
+            .groupBy(*[x(c).alias(c) for c in values]).agg(F.max(F.struct(*[y(c).alias(c) for c in values])).alias("e")))
+    return best.select(
+        "id", F.col("e.id").alias("earlier_id"),
+        F.datediff("first_day_exposition", "e.first_day_exposition").alias("days_apart"),
+        F.round(F.col("total_area") - F.col("e.total_area"), 6).alias("area_change"),
+        (F.col("floor") - F.col("e.floor")).alias("floor_change"),
+        (100 * (F.col("last_price") / F.col("e.last_price") - 1)).alias("price_change_pct"))
+
+
+def relisting_gaps(tables: ListingTables) -> DataFrame:
+    """For each ad of a flat whose previous ad had ended by then: days off the market and price change.
+
+    Two ads offer the same flat if all columns of ``flats`` but the id are equal
+    and at least two telling columns are known. An ad whose predecessor was
+    still open, or ended later, gives no row.
     """
-    rows = tables.flats.join(tables.advertisement, "id")
-    for c in MATCH_COLUMNS:
-        rows = rows.where(F.col(c).isNotNull())
-    rows = rows.where(F.col("last_price") > 0).select(
-        "id", *MATCH_COLUMNS, "first_day_exposition", F.log(F.col("last_price")).alias("_log_price"))
-    # Each step joins its runs back to the rows it started from; writing every
-    # step to the checkpoint folder keeps the plan from repeating earlier steps.
-    by_area = gap_runs(rows, BLOCK_KEYS, "total_area", area_tolerance, "_area_run", rows_per_band).checkpoint()
-    area_keys = BLOCK_KEYS + ["_area_run"]
-    by_price = gap_runs(by_area, area_keys, "_log_price", math.log1p(price_tolerance),
-                        "_price_run", rows_per_band).checkpoint()
-    price_keys = area_keys + ["_price_run"]
-    by_floor = gap_runs(by_price.withColumn("_floor", F.col("floor").cast("double")), price_keys,
-                        "_floor", float(floor_tolerance), "_floor_run", rows_per_band).checkpoint()
-    group_keys = price_keys + ["_floor_run"]
-    groups = (by_floor.groupBy(*group_keys).agg(
-        F.count(F.lit(1)).alias("group_size"),
-        F.min("id").alias("group_id"),
-        (F.max("total_area") - F.min("total_area")).alias("area_spread"),
-        C.round2((F.max("last_price") / F.min("last_price") - 1) * 100).alias("price_spread_pct"),
-        (F.max("floor") - F.min("floor")).alias("floor_spread"))
-        .where(F.col("group_size") >= 2))
-    return (by_floor.join(groups, group_keys)
-            .select("group_id", "id", "group_size", "city_id", "type_id", "rooms", "floors_total",
-                    "floor", "total_area", "last_price", "first_day_exposition",
-                    "area_spread", "price_spread_pct", "floor_spread"))
+    same = [c for c in tables.flats.columns if c != "id"]
+    rows = tables.flats.where(_telling()).join(tables.advertisement, "id").where("first_day_exposition IS NOT NULL")
+    before = F.lag(F.struct("id", "last_price", C.removal_date("first_day_exposition", "days_exposition").alias("removed_on")))
+    change = F.when(F.col("p.last_price") > 0, 100 * (F.col("last_price") / F.col("p.last_price") - 1))
+    return (rows.withColumn("p", before.over(Window.partitionBy(*same).orderBy("first_day_exposition", "id")))
+            .where("p.removed_on <= first_day_exposition")
+            .select("id", F.col("p.id").alias("previous_id"), "p.removed_on",
+                    F.col("first_day_exposition").alias("relisted_on"),
+                    F.datediff("first_day_exposition", "p.removed_on").alias("gap_days"),
+                    change.alias("price_change_pct")))
 
 
 def similar_listings(tables: ListingTables, kept: DataFrame | None = None, k: int = COMPARABLES,

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+OUTPUT_CONF = "spark.flatscope.outputDir"
 
 
 def build_session(app_name: str = "flatscope", master: str | None = None,
@@ -57,3 +59,15 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder below the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/{purpose}/{uuid.uuid4().hex}"
+
+
+def lasting_dir(spark: SparkSession, tables_dir: str, purpose: str) -> str:
+    """The folder where results for one set of input tables stay, the same in every session.
+
+    It lies below the folder that ``spark.flatscope.outputDir`` names, or else
+    below the one in ``spark.checkpoint.dir``. A session with neither has only
+    its own temporary folder. Each tables folder has results of its own.
+    """
+    root = spark.conf.get(OUTPUT_CONF, None) or spark.conf.get(CHECKPOINT_CONF, None) or shared_dir(spark)
+    tables = hashlib.sha256(tables_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{root.rstrip('/')}/flatscope/{tables}/{purpose}"

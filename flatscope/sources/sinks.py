@@ -8,7 +8,7 @@ write has committed, so a lost executor never leaves half a table behind.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -42,13 +42,17 @@ def publish_reports(spark: SparkSession, output_dir: str, named: dict) -> DataFr
 
     ``named`` maps a report name to ``(DataFrame, order columns)``. Each
     folder is replaced, never appended to, so a rerun or a restart after a
-    stop leaves the same tables. Row counts are read back from the written
-    folders, one small count per report.
+    stop leaves the same tables. Rows are counted while they are written and
+    again when read back; a difference fails the job.
     """
     counts = None
     for name, (df, order) in named.items():
         path = f"{output_dir.rstrip('/')}/{name}"
-        write_ordered_report(df, path, order)
+        seen = Observation()
+        write_ordered_report(df.observe(seen, F.count(F.lit(1)).alias("rows")), path, order)
+        found = read_back(spark, path).count()
+        if found != seen.get["rows"]:
+            raise RuntimeError(f"{path}: wrote {seen.get['rows']} rows, but {found} can be read back")
         one = read_back(spark, path).agg(F.lit(name).alias("report"),
                                          F.count(F.lit(1)).alias("row_count"))
         counts = one if counts is None else counts.unionByName(one)

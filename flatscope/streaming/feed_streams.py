@@ -4,24 +4,26 @@ Three stages, each a streaming query with its own checkpoint, so any of them
 can be stopped and restarted and continues where its last committed batch
 ended:
 
-1. **Ingest** reads raw feed files in arrival order, drops repeated
-   messages across batches (streaming deduplication on ``snapshot_id`` with a
-   watermark on ``received_at``), checks every message against the
-   validation rules with a stream-static join to the known listing ids, and
-   writes valid messages and the quarantine. Each micro-batch is written to
-   its own ``batch_id=N`` folder in overwrite mode, so a batch replayed after
-   a failure replaces its own output instead of adding to it.
+1. **Ingest** reads raw feed files, drops messages that arrived before, checks
+   the others against the validation rules, and writes valid messages and the
+   quarantine. Copies of a message share their arrival time, so both are stored
+   by arrival day and a batch is compared with its own days only, however old
+   they are. Each micro-batch is written to its own ``batch_id=N`` folder in
+   overwrite mode, so a batch replayed after a failure replaces its own output.
 2. **Merge** reads the valid messages as a stream and keeps the winning state
    of every listing in the state store: a streaming ``max`` over
    (snapshot_at, received_at, snapshot_id, values) per id. A late message
-   older than the state already kept cannot win. Updated states are logged
-   per batch; the current advertisement table is the extracted table
-   upserted with the newest logged state of each listing.
-3. **Daily totals** read the valid messages as a stream, attach the place
-   name (stream-static join), and count messages, closures and listings per
-   UTC day and place; state older than the lateness bound is evicted by the
-   watermark on ``snapshot_at``. After every batch the totals of the days it
-   touched are rewritten (dynamic partition overwrite).
+   older than the state already kept cannot win. After each run, the extracted
+   table with the newest state of each listing is written as the current
+   advertisement table.
+3. **Daily totals** read the valid messages as a stream and count messages,
+   closures and listings per UTC day and place. Each batch adds its own counts,
+   stored by day, and then rewrites the totals of the days it touched (dynamic
+   partition overwrite).
+
+No message is dropped for being late, and one from the future holds nothing up.
+By default, the registered jobs keep their work in the lasting folder of their
+tables, so a later call goes on where the last one ended.
 
 Every job runs with ``trigger(availableNow=True)`` by default: it processes
 everything present and stops, which suits scheduled runs; pass another
@@ -30,6 +32,7 @@ trigger to run continuously.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,17 +41,11 @@ from flatscope.operators.feed_merge import ORDER_COLUMNS, VALUE_COLUMNS, apply_l
 from flatscope.operators.lookups import lookup_join
 from flatscope.plans.feed import FEED_COLUMNS, known_listing_ids, rejection_reason
 from flatscope.plans.reports import METRO_NAME, resolve_metro
-from flatscope.session import fresh_dir
+from flatscope.session import lasting_dir
 from flatscope.sources import schemas
+from flatscope.sources.sinks import write_table
 from flatscope.sources.tables import load_listing_tables, table_path
 
-# Messages may arrive up to 20 days after their snapshot; keep state a little longer.
-LATENESS = "30 days"
-# Copies of a message are identical, so they share received_at; this bounds
-# how long a snapshot_id is remembered for deduplication.
-DEDUP_HORIZON = "30 days"
-
-
 _GLOB_CHARS = set("{}[]*?\\")
 
 
@@ -96,30 +93,43 @@ def run_ingest(spark: SparkSession, tables_dir: str, work_dir: str, source: str
     tables = load_listing_tables(spark, tables_dir)
     known = known_listing_ids(tables)
     raw = read_feed_stream(spark, source or table_path(tables_dir, "ad_snapshots"), max_files_per_trigger)
-    unique = (raw.withWatermark("received_at", DEDUP_HORIZON)
-              .dropDuplicatesWithinWatermark(["snapshot_id"]))
-    checked = (unique.join(known, "id", "left")
-               .select(*FEED_COLUMNS, rejection_reason(F.col("_known")).alias("reason")))
     messages_path = f"{work_dir}/messages"
     quarantine_path = f"{work_dir}/quarantine"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        batch = batch.dropDuplicates(["snapshot_id"]).withColumn("received_on", C.utc_date("received_at"))
+        days = [r[0] for r in batch.select("received_on").distinct().collect()]
+        for path in (messages_path, quarantine_path):
+            if _has_files(spark, path):
+                seen = (spark.read.parquet(path)
+                        .where((F.col("batch_id") != batch_id) & F.col("received_on").isin(days)).select("snapshot_id"))
+                batch = batch.join(seen, "snapshot_id", "left_anti")
+        checked = (batch.join(known, "id", "left")
+                   .select(*FEED_COLUMNS, "received_on", rejection_reason(F.col("_known")).alias("reason"))).persist()
         try:
-            (batch.where(F.col("reason").isNull()).select(*FEED_COLUMNS)
-             .write.mode("overwrite").parquet(f"{messages_path}/batch_id={batch_id}"))
-            (batch.where(F.col("reason").isNotNull()).select("snapshot_id", "reason")
-             .write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}"))
+            for path, rows in ((messages_path, checked.where("reason IS NULL").drop("reason")),
+                               (quarantine_path, checked.where("reason IS NOT NULL").select("snapshot_id", "reason", "received_on"))):
+                rows.write.mode("overwrite").partitionBy("received_on").parquet(f"{path}/batch_id={batch_id}")
         finally:
-            batch.unpersist()
+            checked.unpersist()
+
+    _run(raw.writeStream.foreachBatch(write), f"{work_dir}/_checkpoints/ingest", trigger)
+
 
-    _run(checked.writeStream.foreachBatch(write), f"{work_dir}/_checkpoints/ingest", trigger)
+def _has_files(spark: SparkSession, path: str) -> bool:
+    """Whether a table with at least one row file lies at ``path``."""
+    try:
+        return "received_on" in spark.read.parquet(path).columns
+    except AnalysisException as err:
+        if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
 
 
 def _read_log(spark: SparkSession, path: str, schema) -> DataFrame:
     """All batches written below ``path`` (empty with ``schema`` when none exist)."""
     try:
-        return spark.read.parquet(path).drop("batch_id")
+        return spark.read.parquet(path).drop("batch_id", "received_on")
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
             return spark.createDataFrame([], schema)
@@ -174,33 +184,22 @@ def run_daily_totals(spark: SparkSession, tables_dir: str, work_dir: str,
     """Count valid messages per UTC day, place and listing; rewrite touched days' totals."""
     tables = load_listing_tables(spark, tables_dir)
     places = lookup_join(tables.flats.select("id", "city_id"), tables.city, "city_id", "left").select("id", "city")
-    stream = (_message_stream(spark, work_dir)
-              .withWatermark("snapshot_at", LATENESS)
-              .join(places, "id", "left"))
-    per_listing = stream.groupBy(F.window("snapshot_at", "1 day").alias("w"), "city", "id").agg(
-        F.count(F.lit(1)).alias("messages"),
-        F.count("days_exposition").alias("closing"))
-    rows = per_listing.select(C.utc_date(F.col("w.start")).alias("day"), "city", "id", "messages", "closing")
     log_path = f"{work_dir}/daily_log"
     totals_path = f"{work_dir}/daily_totals"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{log_path}/batch_id={batch_id}")
-        touched = batch.select("day").distinct()
-        log = spark.read.parquet(log_path)
-        fresh = _day_totals(_newest_counts(log).join(touched, "day", "left_semi"))
-        (fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("day").parquet(totals_path))
-
-    _run(rows.writeStream.outputMode("update").foreachBatch(write),
-         f"{work_dir}/_checkpoints/daily", trigger)
-
+        counts = batch.join(places, "id", "left").groupBy(C.utc_date("snapshot_at").alias("day"), "city", "id").agg(
+            F.count(F.lit(1)).alias("messages"), F.count("days_exposition").alias("closing"))
+        counts.write.mode("overwrite").partitionBy("day").parquet(f"{log_path}/batch_id={batch_id}")
+        days = [r[0] for r in batch.select(C.utc_date("snapshot_at")).distinct().collect()]
+        if days:
+            touched = spark.read.parquet(log_path).where(F.col("day").isin(days))
+            per_listing = touched.groupBy("day", "city", "id").agg(
+                F.sum("messages").alias("messages"), F.sum("closing").alias("closing"))
+            (_day_totals(per_listing).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("day").parquet(totals_path))
 
-def _newest_counts(log: DataFrame) -> DataFrame:
-    """Per (day, city, id), the counts of the latest batch that updated them."""
-    key = ["day", "city", "id"]
-    newest = log.groupBy(*key).agg(F.max(F.struct("batch_id", "messages", "closing")).alias("n"))
-    return newest.select(*key, F.col("n.messages").alias("messages"), F.col("n.closing").alias("closing"))
+    _run(_message_stream(spark, work_dir).writeStream.foreachBatch(write), f"{work_dir}/_checkpoints/daily", trigger)
 
 
 def _day_totals(counts: DataFrame) -> DataFrame:
@@ -221,7 +220,7 @@ def daily_totals(spark: SparkSession, work_dir: str) -> DataFrame:
 def stream_ingest_ad_snapshots(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
                                source: str | None = None) -> DataFrame:
     """Run the ingest stream to the end of the feed and return the valid messages."""
-    work = work_dir or fresh_dir(spark, "feed_stream")
+    work = work_dir or lasting_dir(spark, tables_dir, "feed_stream")
     run_ingest(spark, tables_dir, work, source)
     return valid_messages(spark, work).select(*FEED_COLUMNS)
 
@@ -229,16 +228,18 @@ def stream_ingest_ad_snapshots(spark: SparkSession, tables_dir: str, work_dir: s
 def stream_merge_ad_snapshots(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
                               source: str | None = None) -> DataFrame:
     """Run ingest and merge streams to the end of the feed; return the current ads."""
-    work = work_dir or fresh_dir(spark, "feed_stream")
+    work = work_dir or lasting_dir(spark, tables_dir, "feed_stream")
     run_ingest(spark, tables_dir, work, source)
     run_merge(spark, work)
-    return current_advertisement(spark, tables_dir, work)
+    path = f"{work}/advertisement"
+    write_table(current_advertisement(spark, tables_dir, work), path)
+    return spark.read.parquet(path)
 
 
 def stream_daily_feed_by_place(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
                                source: str | None = None) -> DataFrame:
     """Run ingest and daily-totals streams to the end of the feed; return the totals."""
-    work = work_dir or fresh_dir(spark, "feed_stream")
+    work = work_dir or lasting_dir(spark, tables_dir, "feed_stream")
     run_ingest(spark, tables_dir, work, source)
     run_daily_totals(spark, tables_dir, work)
     return daily_totals(spark, work)
@@ -247,7 +248,7 @@ def stream_daily_feed_by_place(spark: SparkSession, tables_dir: str, work_dir: s
 def stream_active_listings(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
                            source: str | None = None, metro_name: str = METRO_NAME) -> DataFrame:
     """Open and closed ads per region, from the streamed per-listing state."""
-    work = work_dir or fresh_dir(spark, "feed_stream")
+    work = work_dir or lasting_dir(spark, tables_dir, "feed_stream")
     current = stream_merge_ad_snapshots(spark, tables_dir, work, source)
     tables = load_listing_tables(spark, tables_dir)
     return active_by_region(current, tables, resolve_metro(tables, None, metro_name))

@@ -1,4 +1,4 @@
-"""Near-duplicate groups and sold comparables against brute-force versions."""
+"""Near-duplicate ads and sold comparables against brute-force versions."""
 
 import math
 from collections import defaultdict
@@ -7,7 +7,7 @@ from datetime import date
 import pytest
 
 from flatscope.operators.neighbours import DEFAULT_ROWS_PER_BAND as DEFAULT
-from flatscope.operators.neighbours import gap_runs, sold_positions
+from flatscope.operators.neighbours import sold_positions
 from flatscope.plans import matching
 from flatscope.sources import schemas
 from flatscope.sources.tables import ListingTables, load_listing_tables
@@ -15,34 +15,6 @@ from pyspark.sql import functions as F
 from tests.conftest import tables_dir
 
 
-def brute_runs(values, tolerance):
-    """Run number of every distinct value: a new run after each gap above tolerance."""
-    out, run, prev = {}, 0, None
-    for v in sorted(set(values)):
-        if prev is None or v - prev > tolerance:
-            run += 1
-        out[v] = run
-        prev = v
-    return out
-
-
-def test_gap_runs_matches_brute_force_across_band_edges(spark):
-    # Groups "a" and "b", a null key and a null value (both dropped), repeated values.
-    data = [("a", v) for v in (0.0, 0.5, 0.5, 1.4, 3.0, 3.9, 4.0, 9.0, 9.95, 10.9, 10.9, 30.0)]
-    data += [("b", v) for v in (5.0, 5.0, 7.5)] + [(None, 1.0), ("a", None)]
-    df = spark.createDataFrame(data, "g string, v double")
-    # One, two or three distinct values per band force runs across band edges.
-    for band in (1, 2, 3, 1000):
-        got = {(r.g, r.v): r.run for r in gap_runs(df, ["g"], "v", 1.0, "run", band).collect()}
-        expected = {}
-        for g in ("a", "b"):
-            for v, run in brute_runs([v for k, v in data if k == g and v is not None], 1.0).items():
-                expected[(g, v)] = run
-        assert got == expected, band
-    rows = gap_runs(df, ["g"], "v", 1.0, "run", 1).count()
-    assert rows == len(data) - 2
-
-
 def test_sold_positions_counts_targets_before_each_row(spark):
     data = [(1, "x", 10.0, True), (2, "x", 10.0, False), (3, "x", 10.0, True), (4, "x", 12.5, False),
             (5, "x", 31.0, True), (6, "x", 8.0, False), (7, "y", 10.0, True), (8, "x", None, True)]
@@ -121,56 +93,28 @@ def test_similar_listings_on_the_tables(spark, scale):
         assert got == expected, per_band
 
 
-def brute_near_duplicates(rows, area_tol, price_tol, floor_tol):
-    """rows: (id, city, type, rooms, floors_total, area, floor, price). Group of every grouped id."""
-    blocks = defaultdict(list)
-    for r in rows:
-        blocks[r[1:5]].append(r)
-    groups = []
-    for members in blocks.values():
-        area_run = brute_runs([m[5] for m in members], area_tol)
-        by_area = defaultdict(list)
-        for m in members:
-            by_area[area_run[m[5]]].append(m)
-        for a_members in by_area.values():
-            price_run = brute_runs([math.log(m[7]) for m in a_members], math.log1p(price_tol))
-            by_price = defaultdict(list)
-            for m in a_members:
-                by_price[price_run[math.log(m[7])]].append(m)
-            for p_members in by_price.values():
-                floor_run = brute_runs([float(m[6]) for m in p_members], float(floor_tol))
-                by_floor = defaultdict(list)
-                for m in p_members:
-                    by_floor[floor_run[float(m[6])]].append(m[0])
-                groups += [g for g in by_floor.values() if len(g) >= 2]
-    return {i: min(g) for g in groups for i in g}
-
-
-def test_near_duplicates_on_made_up_rows(spark):
-    flats = [_flat(1, "c1", 50.0, 2, 3), _flat(2, "c1", 50.6, 2, 4), _flat(3, "c1", 51.5, 2, 3),
-             _flat(4, "c1", 53.0, 2, 3), _flat(5, "c1", 50.0, 2, 7), _flat(6, "c1", 50.0, 2, 3),
-             _flat(7, "c2", 50.0, 2, 3), _flat(8, "c1", 50.0, 3, 3), _flat(9, "c1", 50.0, 2, None),
-             _flat(10, "c1", 59.6, 2, 3), _flat(11, "c1", 60.2, 2, 3), _flat(12, "c1", 50.0, 2, 3),
-             _flat(13, None, 50.0, 2, 3), _flat(14, "c2", 50.4, 2, 2)]
-    prices = {1: 5.0e6, 2: 5.1e6, 3: 5.2e6, 4: 5.2e6, 5: 5.0e6, 6: 5.0e6, 7: 5.0e6, 8: 5.0e6,
-              9: 5.0e6, 10: 7.0e6, 11: 7.2e6, 12: 6.5e6, 13: 5.0e6, 14: 5.3e6}
-    ads = [(i, date(2018, 1, 1), None, p) for i, p in prices.items()]
-    tables = _tables(spark, flats, ads)
-    got = {r.id: r.group_id for r in matching.near_duplicate_listings(tables).collect()}
-    rows = [(f[0], f[1], f[2], f[4], f[6], f[3], f[8], prices[f[0]]) for f in flats
-            if None not in (f[1], f[4], f[6], f[3], f[8])]
-    expected = brute_near_duplicates(rows, 1.0, 0.05, 1)
-    assert got == expected
-    assert expected[2] == 1 and expected[3] == 1 and 4 not in expected and 12 not in expected
-
-
-def test_near_duplicates_on_the_tables(spark):
-    tables = load_listing_tables(spark, tables_dir("sf0.01"))
-    joined = tables.flats.join(tables.advertisement, "id")
-    cols = ["id", "city_id", "type_id", "rooms", "floors_total", "total_area", "floor", "last_price"]
-    rows = [tuple(r) for r in joined.select(*cols).dropna().where("last_price > 0").collect()]
-    expected = brute_near_duplicates(rows, 1.0, 0.05, 1)
-    for per_band in (DEFAULT, 50):
-        got = {r.id: r.group_id
-               for r in matching.near_duplicate_listings(tables, rows_per_band=per_band).collect()}
-        assert got == expected, per_band
+def _known(flat):
+    """The same flat with a known kitchen, so that it can be told apart."""
+    return flat[:11] + (8.0,) + flat[12:]
+
+
+def test_near_duplicates_link_to_the_latest_earlier_ad_without_chains(spark):
+    flats = [_known(_flat(i, "c1", 50.0 + 0.9 * i, 2, 3)) for i in range(6)]  # each 0.9 from the next
+    flats += [_known(_flat(10, "c1", 50.0, 2, 5)), _known(_flat(11, "c2", 50.0, 2, 3)), _flat(12, "c1", 50.0, 2, 3),
+              _known(_flat(13, "c1", 50.5, 2, 4)), _known(_flat(14, None, 50.0, 2, 3)), _known(_flat(15, None, 51.0, 2, 2))]
+    prices = {13: 5.2e6, 5: 5.5e6}
+    ads = [(f[0], date(2018, 1, 1 + f[0]), None, prices.get(f[0], 5.0e6)) for f in flats]
+    got = {r.id: r.earlier_id for r in matching.near_duplicate_listings(_tables(spark, flats, ads)).collect()}
+    assert got == {1: 0, 2: 1, 3: 2, 4: 3, 13: 10, 15: 14}
+
+
+def test_near_duplicates_stay_within_tolerances_and_few(spark):
+    shares = []
+    for scale in ("sf0.01", "sf0.1"):
+        tables = load_listing_tables(spark, tables_dir(scale))
+        rows = matching.near_duplicate_listings(tables).collect()
+        assert len({r.id for r in rows}) == len(rows)
+        assert all(abs(r.area_change) <= 1 and abs(r.floor_change) <= 1 and abs(r.price_change_pct) <= 5 + 1e-9
+                   and r.days_apart >= 0 for r in rows)
+        shares.append(len(rows) / tables.flats.count())
+    assert 0.003 < min(shares) and max(shares) < 0.01, shares

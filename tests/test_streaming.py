@@ -33,3 +33,28 @@ def test_stream_daily_totals_count_every_valid_message(spark, scratch):
     valid = jobs.ingest_ad_snapshots(spark, d).where("snapshot_at is not null")
     (row,) = totals.agg({"messages": "sum"}).collect()
     assert row[0] == valid.count()
+
+
+def test_late_files_future_messages_and_a_stop_lose_nothing(spark, scratch):
+    d = tables_dir("sf0.001")
+    feed = spark.read.parquet(f"{d}/ad_snapshots.parquet")
+    middle = feed.approxQuantile("snapshot_id", [0.5], 0.01)[0]
+    late, new = feed.where(f"snapshot_id <= {middle}"), feed.where(f"snapshot_id > {middle}")
+    future = new.limit(1).selectExpr(
+        "-1L AS snapshot_id", "id", "first_day_exposition", "days_exposition", "last_price",
+        "timestamp'2030-01-01 00:00:00' AS snapshot_at", "timestamp'2030-01-01 00:00:00' AS received_at")
+    source, work = f"{scratch}/feed", f"{scratch}/work"
+    for part in (new.union(future), late, new):  # the newest file first; the last one repeats it
+        part.coalesce(1).write.mode("append").parquet(source)
+        feed_streams.run_ingest(spark, d, work, source)
+        feed_streams.run_daily_totals(spark, d, work)
+    expected = {r.snapshot_id for r in jobs.ingest_ad_snapshots(spark, d).collect()}
+    got = [r.snapshot_id for r in feed_streams.valid_messages(spark, work).collect()]
+    assert len(got) == len(set(got)) and set(got) - {-1} == expected
+    assert feed_streams.daily_totals(spark, work).agg({"messages": "sum"}).first()[0] == len(got)
+
+
+def test_registered_call_resumes(spark):
+    d = tables_dir("sf0.001")
+    first = _rows(feed_streams.stream_merge_ad_snapshots(spark, d))
+    assert _rows(feed_streams.stream_merge_ad_snapshots(spark, d)) == first
