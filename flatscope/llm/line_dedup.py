@@ -4,7 +4,7 @@ A line is the set of its words. Words are ordered from rare to common, and two
 lines of Jaccard similarity ``t`` must then share a word among the first few of
 each (prefix filter). Shared words only lead to a candidate if the two sizes
 allow the similarity (length filter), if enough words follow the shared one in
-both lines (positional filter), and if a 64-bit parity sketch doesn't already
+both lines (positional filter), and if a 128-bit parity sketch doesn't already
 show too many differing words. Candidates are verified on the full word sets.
 
 A line needs just one earlier match to go. Lines are first compared with the
@@ -15,13 +15,19 @@ everything else. All steps are native Spark expressions.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatscope.llm.common import stored
 from flatscope.operators.lookups import sized_broadcast
+from flatscope.session import fresh_dir
 
 _CLASSES = 4096
+_SKETCH = ("sketch_a", "sketch_b")
 _HAS_WORD = r"[^\x20\x09-\x0D]"
 
 
@@ -48,12 +54,20 @@ def _rare_first(words: DataFrame) -> Column:
                                     + w.cast("bigint") + F.lit(1 << 31)))
 
 
+def _parity(half: int) -> Column:
+    """64 of the sketch's bits: each word flips one, so two sketches differ in no more bits than their lines in words."""
+    def flip(bits: Column, word: Column) -> Column:
+        place = F.pmod(word, F.lit(128)) - 64 * half
+        return F.when(place.between(0, 63), bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), place))).otherwise(bits)
+    return F.aggregate("words", F.lit(0).cast("bigint"), flip)
+
+
 def _possible(similarity: float) -> Column:
     """Whether two postings of one word may belong to similar lines, ``y`` being the earlier one."""
     n, m, i, j = (F.col(c) for c in ("x.n", "y.n", "x.place", "y.place"))
     shared = F.least(i, j) + F.least(n - i, m - j)  # at most
-    differ = F.bit_count(F.col("x.sketch").bitwiseXOR(F.col("y.sketch")))  # at least
-    return ((F.col("x.word") == F.col("y.word")) & (F.col("y.first") < F.col("x.first"))
+    differ = sum(F.bit_count(F.col(f"x.{c}").bitwiseXOR(F.col(f"y.{c}"))) for c in _SKETCH)  # at least
+    return ((F.col("x.word") == F.col("y.word")) & (F.struct("y.doc_id", "y.line_no") < F.struct("x.doc_id", "x.line_no"))
             & (m >= similarity * n - 1e-9) & (n >= similarity * m - 1e-9)
             & (shared >= (n + m) * similarity / (1 + similarity) - 1e-9)
             & (differ <= (n + m) * (1 - similarity) / (1 + similarity) + 1e-9))
@@ -71,6 +85,27 @@ def _matched(spark: SparkSession, later: DataFrame, earlier: DataFrame, lines: D
     return stored(spark, pairs.join(words, "line").join(other, "other").where(similar).select("line").distinct(), "line-matches")
 
 
+def _matches(spark: SparkSession, postings: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
+    """Lines that are similar to an earlier one: first by each word's earliest line, then the rest by all lines."""
+    heads = (postings.groupBy("word").agg(F.min(F.struct("doc_id", "line_no", "line", *_SKETCH, "n", "place")).alias("head"))
+             .select("word", "head.*"))
+    settled = _matched(spark, postings, heads, lines, similarity)
+    still_open = postings.join(sized_broadcast(settled), "line", "left_anti")
+    return settled.union(_matched(spark, still_open, postings, lines, similarity))
+
+
+@contextmanager
+def _dealt_by_word(spark: SparkSession, postings: DataFrame) -> Iterator[DataFrame]:
+    """``postings`` as a table in buckets by word, so that grouping and joining by word move no rows again."""
+    name, buckets = f"postings_{uuid.uuid4().hex}", int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (postings.repartition(buckets, "word").write.bucketBy(buckets, "word")
+     .option("path", fresh_dir(spark, "line-postings")).saveAsTable(name))
+    try:
+        yield spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 def repeated_lines(spark: SparkSession, docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """The lines of ``docs`` (``doc_id``, ``text``) that are similar to an earlier line.
 
@@ -84,19 +119,12 @@ def repeated_lines(spark: SparkSession, docs: DataFrame, similarity: float = 0.8
     lines = stored(spark, rows.groupBy("line").agg(
         F.min(F.struct("doc_id", "line_no")).alias("first"), F.count(F.lit(1)).alias("copies"),
         F.any_value("text").alias("text")).select("line", "first", "copies", _words(F.col("text")).alias("words")), "lines")
-    one = F.lit(1).cast("bigint")
-    sketch = F.aggregate("words", F.lit(0).cast("bigint"),
-                         lambda bits, w: bits.bitwiseXOR(F.call_function("shiftleft", one, F.pmod(w, F.lit(64)))))
     n = F.size("words")
-    postings = stored(spark, lines.select("line", "first", sketch.alias("sketch"), _rare_first(lines).alias("words"))
-                      .select("line", "first", "sketch", n.alias("n"), F.posexplode(F.slice(
-                          "words", F.lit(1), (n - F.ceil(similarity * n - 1e-9) + 1).cast("int"))).alias("place", "word")),
-                      "line-postings")
-    heads = (postings.groupBy("word").agg(F.min(F.struct("first", "line", "sketch", "n", "place")).alias("head"))
-             .select("word", "head.*"))
-    settled = _matched(spark, postings, heads, lines, similarity)
-    still_open = postings.join(sized_broadcast(settled), "line", "left_anti")
-    matched = settled.union(_matched(spark, still_open, postings, lines, similarity)).withColumn("matched", F.lit(True))
+    prefix = F.slice("words", F.lit(1), (n - F.ceil(similarity * n - 1e-9) + 1).cast("int"))
+    with _dealt_by_word(spark, lines.select("line", "first.*", *[_parity(i).alias(c) for i, c in enumerate(_SKETCH)], _rare_first(lines).alias("words"))
+                        .select("line", "doc_id", "line_no", *_SKETCH, n.alias("n"),
+                                F.posexplode(prefix).alias("place", "word"))) as postings:
+        matched = _matches(spark, postings, lines, similarity).withColumn("matched", F.lit(True))
     repeated = stored(spark, lines.select("line", "first", "copies").join(sized_broadcast(matched), "line", "left")
                       .where("matched OR copies > 1"), "repeated-lines")
     here = F.struct("doc_id", "line_no")
@@ -107,15 +135,16 @@ def repeated_lines(spark: SparkSession, docs: DataFrame, similarity: float = 0.8
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """``docs`` with each line removed that is similar to an earlier line of any document.
 
-    Adds ``lines_removed``. Documents stay, even with nothing left of their
+    Adds ``lines_removed``, in place of a column of that name. Documents stay, even with nothing left of their
     text. Null texts stay null. Rows that repeat an id and its text count as
     one document, and rows without an id keep their text.
     """
-    gone = stored(spark, repeated_lines(spark, docs, similarity).distinct().groupBy("doc_id", "text_id")
+    gone = stored(spark, repeated_lines(spark, docs, similarity).distinct().groupBy("doc_id", F.col("text_id").alias("_text_id"))
                   .agg(F.collect_list("line_no").alias("_gone")), "removed-lines")
     parts = F.split("text", "\n")
     kept = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), F.col("_gone"))
-    return (docs.withColumn("text_id", F.xxhash64("text")).join(sized_broadcast(gone), ["doc_id", "text_id"], "left")
-            .withColumn("text", F.when(F.col("_gone").isNull(), F.col("text")).otherwise(
-                F.array_join(F.transform(kept, lambda i: F.get(parts, i)), "\n")))
-            .select(*docs.columns, F.coalesce(F.size("_gone"), F.lit(0)).alias("lines_removed")))
+    return (docs.withColumn("_text_id", F.xxhash64("text")).join(sized_broadcast(gone), ["doc_id", "_text_id"], "left")
+            .withColumns({"text": F.when(F.col("_gone").isNull(), F.col("text")).otherwise(
+                F.array_join(F.transform(kept, lambda i: F.get(parts, i)), "\n")),
+                "lines_removed": F.coalesce(F.size("_gone"), F.lit(0))})
+            .select(*[c for c in docs.columns if c != "lines_removed"], "lines_removed"))
