@@ -118,6 +118,7 @@ class WordCodec:
         self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int32)
         self.single = {token: np.int32(i).tobytes() for token, i in ranks.items()}
         self.encoded: dict[str, bytes] = {}
+        self.contracted: dict[str, bytes] = {}
         self.cut = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+").findall
         self.split = regex.compile(SPLIT_PATTERN).findall
         pairs = np.array([(ranks[t[:k]], ranks[t[k:]], i) for t, i in ranks.items()
@@ -150,12 +151,14 @@ class WordCodec:
 
     def _encode_words(self, words: list[str]) -> None:
         pieces = [self.split(w) for w in words]
-        known = {p: self.single.get(p.encode()) for p in set().union(*pieces)}
+        known = {p: self.contracted.get(p) or self.single.get(p.encode()) for p in set().union(*pieces)}
         for long_words, query in ((False, _CONTRACT_LEFTMOST), (True, _CONTRACT_ALL)):
             new = [p for p, ids in known.items()
                    if ids is None and (len(p.encode()) > LONG_WORD_BYTES) == long_words]
             if new:
-                known.update(zip(new, self._contract([p.encode() for p in new], query)))
+                done = dict(zip(new, self._contract([p.encode() for p in new], query)))
+                known |= done
+                self.contracted |= done
         self.encoded.update((w, b"".join([known[p] for p in own])) for w, own in zip(words, pieces))
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
@@ -163,6 +166,8 @@ class WordCodec:
         cut = [self.cut(t) for t in texts]
         if len(self.encoded) > KEPT_WORDS:
             self.encoded.clear()
+        if len(self.contracted) > KEPT_WORDS:
+            self.contracted.clear()
         new = list(set().union(*cut).difference(self.encoded))
         for i in range(0, len(new), WORDS_PER_QUERY):
             self._encode_words(new[i:i + WORDS_PER_QUERY])
