@@ -26,14 +26,14 @@ from flatscope.llm.common import stored
 from flatscope.operators.lookups import sized_broadcast
 from flatscope.session import fresh_dir
 
-_CLASSES = 4096
+_CLASSES = 65536
 _SKETCH = ("sketch_a", "sketch_b")
 _HAS_WORD = r"[^\x20\x09-\x0D]"
 
 
 def _words(line: Column) -> Column:
     """The distinct words of a line, as 32-bit hashes."""
-    parts = F.filter(F.split(line, r"[\x20\x09-\x0D]+"), lambda w: w != "")
+    parts = F.array_remove(F.split(line, r"[\x20\x09-\x0D]+"), "")
     return F.array_distinct(F.transform(parts, lambda w: F.hash(w)))
 
 
@@ -50,7 +50,7 @@ def _rare_first(words: DataFrame) -> Column:
     for i, c in enumerate(order):
         rank[c] = i
     ranks = F.split(F.lit(",".join(map(str, rank))), ",").cast("array<bigint>")
-    return F.array_sort(F.transform("words", lambda w: F.shiftleft(F.get(ranks, word_class(w)), 32)
+    return F.sort_array(F.transform("words", lambda w: F.shiftleft(F.get(ranks, word_class(w)), 32)
                                     + w.cast("bigint") + F.lit(1 << 31)))
 
 
