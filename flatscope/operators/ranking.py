@@ -9,10 +9,9 @@ quantiles. A value always falls into the same band, so ties never straddle
 bands; each (group, band) is ranked on its own and then shifted by the row
 count of all higher bands of its group, which gives the exact rank.
 
-:func:`top_n_within` takes the first ``n`` rows of every (group, salt)
-sub-group, where the salt is a hash of the row key, and then the first ``n``
-of those candidates per group. Only ``n`` times the salt count rows per group
-reach the second step, whatever the size of the group.
+:func:`top_n_within` numbers rows in a plain window. Spark keeps only the first
+``n`` rows of each group in every task before it moves rows, so a large group
+sends few rows to the task that ranks it.
 """
 
 from __future__ import annotations
@@ -25,7 +24,6 @@ from pyspark.sql import functions as F
 from flatscope.operators.quantiles import null_safe_join
 
 DEFAULT_ROWS_PER_BAND = 2_000_000
-DEFAULT_SALTS = 64
 
 
 def rank_desc_within(df: DataFrame, keys: list[str], value: str, out: str = "rank",
@@ -59,20 +57,11 @@ def rank_desc_within(df: DataFrame, keys: list[str], value: str, out: str = "ran
             .drop("_rk_band", "_rk_local", "_rk_offset"))
 
 
-def top_n_within(df: DataFrame, keys: list[str], order: list[Column], n: int,
-                 salt_cols: list[str], out: str = "position", salts: int = DEFAULT_SALTS) -> DataFrame:
+def top_n_within(df: DataFrame, keys: list[str], order: list[Column], n: int, out: str = "position") -> DataFrame:
     """The first ``n`` rows of every group in ``order``, numbered 1..n in ``out``.
 
     ``order`` must be a total order (end it with a unique column) so that
-    the result is deterministic. ``salt_cols`` spread a group over ``salts``
-    sub-groups in the first step.
+    the result is deterministic.
     """
-    salt = F.pmod(F.xxhash64(*salt_cols), F.lit(salts))
-    first = Window.partitionBy(*keys, "_tn_salt").orderBy(*order)
-    candidates = (df.withColumn("_tn_salt", salt)
-                  .withColumn("_tn_pos", F.row_number().over(first))
-                  .where(F.col("_tn_pos") <= n)
-                  .drop("_tn_salt", "_tn_pos"))
-    final = Window.partitionBy(*keys).orderBy(*order)
-    return (candidates.withColumn(out, F.row_number().over(final))
+    return (df.withColumn(out, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
             .where(F.col(out) <= n))

@@ -195,8 +195,7 @@ def price_rank_in_place(tables: ListingTables, kept: DataFrame | None = None) ->
 def top_listings_per_place(tables: ListingTables, kept: DataFrame | None = None, n: int = 3) -> DataFrame:
     """The ``n`` clean listings with the highest unit price in every place."""
     rows = priced_place_rows(tables, kept).select("id", "city", "unit_price")
-    top = top_n_within(rows, ["city"], [F.col("unit_price").desc(), F.col("id").asc()], n,
-                       salt_cols=["id"])
+    top = top_n_within(rows, ["city"], [F.col("unit_price").desc(), F.col("id").asc()], n)
     return top.select("city", F.col("position").cast("int").alias("position"), "id", "unit_price")
 
 

@@ -30,3 +30,8 @@ def test_matches_sql(spark, name, scale):
     d = tables_dir(scale)
     df = getattr(jobs, name)(spark, d)
     assert_same(df, sql_text(f"plans/{name}.sql"), d, ordered=name in ORDERED)
+
+
+def test_top_listings_are_cut_before_rows_move(spark):
+    plan = jobs.top_listings_per_place(spark, tables_dir())._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("WindowGroupLimit") == 2  # once in each task, and once per place
