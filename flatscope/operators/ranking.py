@@ -2,7 +2,7 @@
 
 A plain ``rank().over(Window.partitionBy(key).orderBy(value))`` sorts each
 group in one task, so a place holding a third of all listings would be
-ranked by a single executor. The operators here split large groups first.
+ranked by a single executor.
 
 :func:`rank_desc_within` cuts every group into value bands at approximate
 quantiles. A value always falls into the same band, so ties never straddle
