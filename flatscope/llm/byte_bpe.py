@@ -1,29 +1,29 @@
 """Byte-level BPE encoding and decoding with recursive queries inside each task.
 
 Every Python worker opens its own in-memory DuckDB, which holds the vocabulary
-as a merge table: (left id, right id) -> merged id, where a lower id is an
+as a merge table: pair of ids -> merged id, where a lower id is an
 earlier merge. A word is a set of (word, position, token) rows. The recursive
 query joins neighbouring tokens with the merge table and contracts each word's
 leftmost lowest-ranked pair, until no pair of the word is in the table.
 
 One contraction a step would take as many steps as a very long word has
-letters. Long words therefore use a second query, which contracts all
-occurrences of the lowest-ranked pair that do not overlap, leftmost first. The
-tokens are the same, because a merge never creates a pair of a lower rank than
-its own.
+letters. Long words therefore use a second query, which contracts every pair
+that has the lowest rank within the longest token's reach, leftmost first where
+such pairs overlap. The tokens are the same: another contraction could only take
+a letter of the pair first as part of a token that reaches it, through pairs of
+lower ranks. The query runs a bounded number of steps at a time, because a
+recursive query keeps the rows of all its steps.
 
 Decoding joins token rows with the vocabulary and concatenates their bytes in
 token order.
 
 Texts repeat their words, so a worker keeps the words it has encoded, up to a
-fixed number. Texts are cut into words only where white space follows another
-character, because no piece of the split pattern crosses such a place.
+fixed number.
 """
 
 from __future__ import annotations
 
 import base64
-import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -37,33 +37,35 @@ from pyspark.sql import functions as F
 # Splits a text into the pieces that are encoded separately.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
-# The characters that Unicode counts as white space.
-_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 BATCH_CHARS = 2_000_000
-KEPT_WORDS = 300_000
-WORDS_PER_QUERY = 20_000
+KEPT_WORDS = 600_000
+WORDS_PER_QUERY = 8_000
 LONG_WORD_BYTES = 100
+LONG_WORDS_BYTES = 200_000  # of long words contracted together
+ROWS_PER_QUERY = 2_000_000  # of all steps over long words
 
+# ``place`` is a token's place among all words, which lie 128 places apart.
 _CONTRACT_LEFTMOST = """
-WITH RECURSIVE step(n, word, pos, token) AS (
-    SELECT 0, word, pos, token FROM start_tokens
+WITH RECURSIVE step(n, place, token) AS (
+    SELECT 0, word * 128 + pos, token FROM start_tokens
   UNION ALL
-    SELECT s.n + 1, s.word, s.pos - (s.pos > b.place)::INT,
-           CASE WHEN s.pos = b.place THEN b.merged ELSE s.token END
+    SELECT s.n + 1, s.place - (s.place > b.place)::INT,
+           CASE WHEN s.place = b.place THEN b.merged ELSE s.token END
     FROM step s
-    JOIN (SELECT word, (min(rank_place) >> 20)::INT AS merged, (min(rank_place) & 1048575)::INT AS place
-          FROM (SELECT l.word, (m.merged::BIGINT << 20) | l.pos AS rank_place
+    JOIN (SELECT word, (min(rank_place) >> 32)::INT AS merged, (min(rank_place) & 4294967295)::INT AS place
+          FROM (SELECT l.place >> 7 AS word, (m.merged::BIGINT << 32) | l.place AS rank_place
                 FROM step l
-                JOIN step r ON r.word = l.word AND r.pos = l.pos + 1
-                JOIN merges m ON m.left_id = l.token AND m.right_id = r.token)
-          GROUP BY word) b ON b.word = s.word
-    WHERE s.pos <> b.place + 1)
-SELECT step.word, token
-FROM step JOIN (SELECT word, max(n) AS n FROM step GROUP BY word) last
-  ON last.word = step.word AND last.n = step.n
-ORDER BY step.word, pos
+                JOIN step r ON r.place = l.place + 1
+                JOIN merges m ON m.pair = (l.token::BIGINT << 32) | r.token)
+          GROUP BY word) b ON b.word = s.place >> 7
+    WHERE s.place <> b.place + 1)
+SELECT last.word, token
+FROM step JOIN (SELECT place >> 7 AS word, max(n) AS n FROM step GROUP BY ALL) last
+  ON last.word = step.place >> 7 AND last.n = step.n
+ORDER BY place
 """
 
+# ``near`` is the lowest rank that can decide whether a pair is contracted; ``run`` is a row of overlapping equal pairs.
 _CONTRACT_ALL = """
 WITH RECURSIVE step(n, word, pos, token) AS (
     SELECT 0, word, pos, token FROM start_tokens
@@ -72,18 +74,21 @@ WITH RECURSIVE step(n, word, pos, token) AS (
     FROM (
         SELECT *, coalesce(lag(take) OVER (PARTITION BY word ORDER BY pos), false) AS eaten
         FROM (
-            SELECT *, merged IS NOT DISTINCT FROM best
-                      AND (row_number() OVER (PARTITION BY word, run ORDER BY pos)
-                           - (run > 0)::INT) % 2 = 1 AS take
+            SELECT n, word, pos, token, merged,
+                   coalesce(merged = near AND merged = first_value(near) OVER of_run
+                            AND row_number() OVER of_run % 2 = 1, false) AS take
             FROM (
-                SELECT *, count(*) FILTER (merged IS DISTINCT FROM best)
-                          OVER (PARTITION BY word ORDER BY pos) AS run
+                SELECT *, min(merged) OVER (PARTITION BY word ORDER BY pos
+                                            ROWS BETWEEN {reach} PRECEDING AND {reach} FOLLOWING) AS near,
+                       sum(starts::INT) OVER (PARTITION BY word ORDER BY pos) AS run
                 FROM (
-                    SELECT p.*, m.merged, min(m.merged) OVER (PARTITION BY p.word) AS best
+                    SELECT *, merged IS DISTINCT FROM lag(merged) OVER (PARTITION BY word ORDER BY pos) AS starts,
+                           count(merged) OVER (PARTITION BY word) AS open_pairs
                     FROM (SELECT *, lead(token) OVER (PARTITION BY word ORDER BY pos) AS next_token
-                          FROM step) p
-                    LEFT JOIN merges m ON m.left_id = p.token AND m.right_id = p.next_token)
-                WHERE best IS NOT NULL)))
+                          FROM step WHERE n < {steps}) p
+                    LEFT JOIN merges m ON m.pair = (p.token::BIGINT << 32) | p.next_token)
+                WHERE open_pairs > 0)
+            WINDOW of_run AS (PARTITION BY word, run ORDER BY pos)))
     WHERE NOT eaten)
 SELECT word, token FROM step
 QUALIFY n = max(n) OVER (PARTITION BY word)
@@ -115,17 +120,16 @@ class WordCodec:
 
     def __init__(self, rank_file: bytes):
         ranks = read_ranks(rank_file)
+        self.reach = max(map(len, ranks))
         self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int32)
         self.single = {token: np.int32(i).tobytes() for token, i in ranks.items()}
         self.encoded: dict[str, bytes] = {}
-        self.contracted: dict[str, bytes] = {}
-        self.cut = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+").findall
         self.split = regex.compile(SPLIT_PATTERN).findall
         pairs = np.array([(ranks[t[:k]], ranks[t[k:]], i) for t, i in ranks.items()
                           for k in range(1, len(t)) if t[:k] in ranks and t[k:] in ranks],
                          dtype=np.int32).reshape(-1, 3)
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "200MB", "temp_directory": ""})
-        self._store("merges", left_id=pairs[:, 0], right_id=pairs[:, 1], merged=pairs[:, 2])
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "1GB", "temp_directory": ""})
+        self._store("merges", pair=pairs[:, 0].astype(np.int64) << 32 | pairs[:, 1], merged=pairs[:, 2])
         self._store("vocabulary", id=np.array(list(ranks.values()), dtype=np.int32),
                     shown=[_shown(t) for t in ranks])
 
@@ -140,38 +144,44 @@ class WordCodec:
         self._store("start_tokens", word=np.repeat(np.arange(len(lengths), dtype=np.int32), lengths),
                     pos=(np.arange(len(tokens)) - starts).astype(np.int32), token=tokens)
 
-    def _contract(self, words: list[bytes], query: str) -> list[bytes]:
-        """Each word's ids, as the bytes of an int32 array."""
-        self._store_tokens(self.byte_ids[np.frombuffer(b"".join(words), dtype=np.uint8)],
-                           np.array([len(w) for w in words]))
+    def _contract(self, tokens: np.ndarray, lengths: np.ndarray, query: str) -> tuple[np.ndarray, np.ndarray]:
+        """Contract consecutive words, given and returned as their tokens and the length of each."""
+        self._store_tokens(tokens, lengths)
         done = self.db.execute(query).fetchnumpy()
-        ends = 4 * np.cumsum(np.bincount(done["word"], minlength=len(words)))
-        raw = done["token"].astype(np.int32).tobytes()
+        return done["token"].astype(np.int32), np.bincount(done["word"], minlength=len(lengths))
+
+    def _contract_words(self, words: list[bytes], long_words: bool) -> list[bytes]:
+        """Each word's ids, as the bytes of an int32 array."""
+        tokens, lengths = self.byte_ids[np.frombuffer(b"".join(words), dtype=np.uint8)], np.array([len(w) for w in words])
+        if long_words:
+            before = None
+            while len(tokens) != before:
+                before = len(tokens)
+                steps = max(1, ROWS_PER_QUERY // before)
+                tokens, lengths = self._contract(tokens, lengths, _CONTRACT_ALL.format(reach=self.reach, steps=steps))
+        else:
+            tokens, lengths = self._contract(tokens, lengths, _CONTRACT_LEFTMOST)
+        ends, raw = 4 * np.cumsum(lengths), tokens.tobytes()
         return [raw[a:b] for a, b in zip([0, *ends.tolist()], ends.tolist())]
 
-    def _encode_words(self, words: list[str]) -> None:
-        pieces = [self.split(w) for w in words]
-        known = {p: self.contracted.get(p) or self.single.get(p.encode()) for p in set().union(*pieces)}
-        for long_words, query in ((False, _CONTRACT_LEFTMOST), (True, _CONTRACT_ALL)):
-            new = [p for p, ids in known.items()
-                   if ids is None and (len(p.encode()) > LONG_WORD_BYTES) == long_words]
-            if new:
-                done = dict(zip(new, self._contract([p.encode() for p in new], query)))
-                known |= done
-                self.contracted |= done
-        self.encoded.update((w, b"".join([known[p] for p in own])) for w, own in zip(words, pieces))
+    def _learn(self, words: list[str]) -> None:
+        """Add the ids of ``words`` to those kept."""
+        raw = {w: w.encode() for w in words}
+        self.encoded.update((w, self.single[r]) for w, r in raw.items() if r in self.single)
+        for long_words in (False, True):
+            own = [w for w, r in raw.items() if r not in self.single and (len(r) > LONG_WORD_BYTES) == long_words]
+            for part in _by_size([len(raw[w]) for w in own], LONG_WORDS_BYTES if long_words else BATCH_CHARS):
+                self.encoded.update(zip(own[part], self._contract_words([raw[w] for w in own[part]], long_words)))
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text."""
-        cut = [self.cut(t) for t in texts]
         if len(self.encoded) > KEPT_WORDS:
             self.encoded.clear()
-        if len(self.contracted) > KEPT_WORDS:
-            self.contracted.clear()
-        new = list(set().union(*cut).difference(self.encoded))
+        words = [self.split(t) for t in texts]
+        new = list(set().union(*words).difference(self.encoded))
         for i in range(0, len(new), WORDS_PER_QUERY):
-            self._encode_words(new[i:i + WORDS_PER_QUERY])
-        return [np.frombuffer(b"".join(map(self.encoded.__getitem__, own)), dtype=np.int32) for own in cut]
+            self._learn(new[i:i + WORDS_PER_QUERY])
+        return [np.frombuffer(b"".join(map(self.encoded.__getitem__, own)), dtype=np.int32) for own in words]
 
     def decode(self, texts: list[np.ndarray]) -> list[bytes]:
         """The bytes of each text, from its ids. The single thread aggregates rows in their order."""
@@ -186,11 +196,11 @@ def _codec(rank_file: bytes) -> WordCodec:
     return WordCodec(rank_file)
 
 
-def _by_size(lengths: list[int]) -> Iterator[slice]:
-    """Consecutive slices of at most BATCH_CHARS, or of one longer item."""
+def _by_size(lengths: list[int], most: int = BATCH_CHARS) -> Iterator[slice]:
+    """Consecutive slices of at most ``most``, or of one longer item."""
     start = total = 0
     for i, n in enumerate(lengths):
-        if total and total + n > BATCH_CHARS:
+        if total and total + n > most:
             yield slice(start, i)
             start, total = i, 0
         total += n

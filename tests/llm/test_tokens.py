@@ -1,7 +1,6 @@
 import os
 import random
 
-import regex
 import tiktoken
 from rows import ODD_TEXTS, documents, text
 
@@ -24,13 +23,20 @@ def test_encoding_and_decoding(spark):
     assert {r.doc_id: bytes(r.raw) for r in rows} == {i: (t or "").encode() for i, t in enumerate(texts)}
 
 
-def test_words_are_cut_where_no_piece_crosses():
-    codec = byte_bpe.WordCodec(jobs.rank_file())
+def test_white_space_between_words():
+    codec, encode = byte_bpe.WordCodec(jobs.rank_file()), _reference().encode_ordinary
     rng = random.Random(5)
-    split = regex.compile(byte_bpe.SPLIT_PATTERN).findall
-    for _ in range(3000):
-        t = "".join(rng.choice("ab'sre \n\t\x1c\x85\xa0 \u00e91\u00b2!\u3000.") for _ in range(30))
-        assert [p for word in codec.cut(t) for p in split(word)] == split(t)
+    texts = ["".join(rng.choice("ab'sre \n\t\x1c\x85\xa0 \u00e91\u00b2!\u3000.") for _ in range(30)) for _ in range(3000)]
+    assert [ids.tolist() for ids in codec.encode(texts)] == [encode(t) for t in texts]
+
+
+def test_words_of_any_length():
+    codec, encode = byte_bpe.WordCodec(jobs.rank_file()), _reference().encode_ordinary
+    rng = random.Random(3)
+    parts = ["ab", "aaab", "etaoinshrdlu", "ACGT", "=-", "\u65e5\u672c\u8a9e", ["the", "tion", "straw", "ing", "aaaa", "Mississippi"]]
+    texts = ["".join(rng.choice(own) for _ in range(n)) for n in (90, 101, 130, 300, 3000) for own in parts * 3]
+    texts += ["a" * 5001, "=" * 50_001, "".join(rng.choice("etaoinshrdlu") for _ in range(20_000))]
+    assert [ids.tolist() for ids in codec.encode(texts)] == [encode(t) for t in texts]
 
 
 def test_counts_follow_edits():
