@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatscope.llm import jobs, line_dedup, mixing, ngram_join, toxicity
-from flatscope.llm.common import read, stored
+from flatscope.llm.common import WORD, read, stored
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -16,8 +16,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """All documents, without lines that nearly repeat an earlier one; ``n_chars`` follows the text."""
+    """Documents without lines that nearly repeat an earlier one; ``n_chars`` follows the text.
+
+    A document that loses all its words this way is a copy of earlier ones, and goes.
+    """
     left = line_dedup.drop_repeated_lines(spark, docs)
+    left = left.where(F.col("text").isNull() | (F.col("lines_removed") == 0) | F.col("text").rlike(WORD))
     return left.withColumn("n_chars", F.when(F.col("lines_removed") > 0, F.length("text").cast("bigint"))
                            .otherwise(F.col("n_chars"))).select(*docs.columns)
 
