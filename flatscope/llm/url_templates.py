@@ -3,11 +3,16 @@
 A rule holds for its host, all subdomains and every path that begins as its own
 does; the longest fitting rule decides. Pages that fit a rule serve as labelled
 examples for the others. Per host, paths form a tree of segments. At each
-branching, a segment keeps its name only if it is frequent and its blocked
-share differs from its siblings' by more than chance explains. All others are
-variable or statistically alike, and merge into one wildcard branch. A
-template is rejected when nearly all of its labelled pages are blocked, after
-smoothing with the share of the branch above.
+branching, a segment keeps its name only if it has some pages and its blocked
+share differs from its siblings' by more than chance explains. Other segments
+with labelled pages are statistically alike, and merge into the wildcard branch
+``*``. A template is rejected when nearly all of its labelled pages are blocked,
+after smoothing with the share of the branch above.
+
+Segments without labelled pages merge into a branch of their own, ``?``, which
+no path can hold as a name. Nothing is known of them but the section they are
+in, so they take its share. A host's first segments are in no section, and are
+allowed.
 
 Every step is a partially aggregated group or a join that Spark can split, so a
 host with most of the pages needs no special care.
@@ -48,14 +53,14 @@ def _longest_rule(rules: list[Rule]) -> F.Column:
     return best
 
 
-def judge(spark: SparkSession, pages: DataFrame, rules: list[Rule], frequent: float = 0.02, least: int = 5,
-          sure: float = 2.6, smoothing: float = 4.0, purity: float = 0.9) -> DataFrame:
+def judge(spark: SparkSession, pages: DataFrame, rules: list[Rule], least: int = 5, sure: float = 2.6,
+          smoothing: float = 4.0, purity: float = 0.9) -> DataFrame:
     """Judge each page (``page_id``, ``url``) by rule or template.
 
     Returns ``page_id``, ``host``, ``path``, ``rule`` (null if none fits),
     ``template`` and ``verdict`` (``allow`` or ``block``). A named segment has
-    ``least`` pages and the share ``frequent`` of its branching, and its blocked
-    share is ``sure`` standard errors from the branching's. A template needs a
+    ``least`` pages, and its blocked share is ``sure`` standard errors from the
+    branching's. A template needs a
     smoothed blocked share of ``purity`` to be rejected. ``rules`` is a list kept
     by hand; a fitting one always wins over the template.
     """
@@ -75,17 +80,20 @@ def judge(spark: SparkSession, pages: DataFrame, rules: list[Rule], frequent: fl
         rows = stored(spark, rows.withColumn("segment", F.coalesce(segment, F.lit(""))), "url-tree")
         children = rows.groupBy("host", "template", "share", "segment").agg(*sums)
         nodes = children.groupBy("host", "template").agg(
-            *[F.sum(c).alias(f"all_{c}") for c in ("n", "labelled", "bad")])
+            *[F.sum(c).alias(f"all_{c}") for c in ("labelled", "bad")])
         rate = F.col("all_bad") / F.greatest("all_labelled", F.lit(1))
         error = F.sqrt(F.greatest(rate * (1 - rate), F.lit(1e-9)) / F.greatest("labelled", F.lit(1)))
-        own = ((F.col("n") >= least) & (F.col("n") >= frequent * F.col("all_n")) & (F.col("labelled") > 0)
+        own = ((F.col("n") >= least)
                & (F.abs(F.col("bad") / F.greatest("labelled", F.lit(1)) - rate) > sure * error))
         named = stored(spark, children.join(nodes, ["host", "template"]).withColumn(
-            "branch", F.concat("template", F.lit("/"), F.when(F.col("segment") == "", "").when(own, F.col("segment"))
-                               .otherwise("*"))), "url-branches")
+            "branch", F.concat("template", F.lit("/"), F.when(F.col("segment") == "", "").when(F.col("labelled") == 0, "?")
+                               .when(own, F.col("segment")).otherwise("*"))), "url-branches")
+        share = smooth("bad", "labelled")
+        if depth == 0:
+            share = F.when(F.col("labelled") > 0, share).otherwise(0.0)
         shares = (named.groupBy("host", "template", "branch")
                   .agg(F.sum("bad").alias("bad"), F.sum("labelled").alias("labelled"), F.first("share").alias("share"))
-                  .select("host", "template", "branch", smooth("bad", "labelled").alias("branch_share")))
+                  .select("host", "template", "branch", share.alias("branch_share")))
         branches = named.select("host", "template", "segment", "branch").join(shares, ["host", "template", "branch"])
         rows = (rows.join(branches, ["host", "template", "segment"])
                 .select("page_id", "host", "path", "rule", "blocked", "segments",

@@ -91,3 +91,15 @@ def test_urls(spark):
         ("a.com", "/ads/7", "com/ads/", "block")]
     assert {got[7 + k].template for k in range(0, 180, 3)} == {"/ads/*"}
     assert url_templates.judge(spark, pages.limit(0), rules).count() == 0
+
+
+def test_sections_without_labels_do_not_follow_blocked_ones(spark):
+    rules = [Rule("com", "/fr/", False), Rule("com", "/de/", True)]
+    counts = {"few.com": {"de": 150, "fr": 300, "en": 9550}, "none.com": {"de": 40, "en": 3000, "": 1}}
+    urls = [f"http://{host}/{part}/{i}" if part else f"http://{host}/" for host, parts in counts.items()
+            for part, n in parts.items() for i in range(n)]
+    for some in (urls, [u for u in urls if "none.com" in u]):  # in the second table every labelled page is blocked
+        pages = spark.createDataFrame(list(enumerate(some)), "page_id bigint, url string")
+        got = url_templates.judge(spark, pages, rules).collect()
+        assert len(got) == len(some)
+        assert all((r.verdict == "block") == r.path.startswith("/de/") for r in got)
