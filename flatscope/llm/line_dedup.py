@@ -9,7 +9,9 @@ show too many differing words. Candidates are verified on the full word sets.
 
 A line needs just one earlier match to go. Lines are first compared with the
 earliest line of each shared word, which settles large groups of near copies
-without forming their pairs. Only lines that this leaves open are compared with
+without forming their pairs. If many lines of a word stay open, because its
+earliest lines are unlike them, they are compared with more and more of the
+earliest open ones. Only lines that this leaves open are compared with
 everything else. All steps are native Spark expressions.
 """
 
@@ -19,7 +21,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flatscope.llm.common import stored
@@ -27,6 +29,7 @@ from flatscope.operators.lookups import sized_broadcast
 from flatscope.session import fresh_dir
 
 _CLASSES = 65536
+_FEW_OPEN = 256  # so many open lines of a word may be compared with all its lines
 _SKETCH = ("sketch_a", "sketch_b")
 _HAS_WORD = r"[^\x20\x09-\x0D]"
 
@@ -62,21 +65,31 @@ def _parity(half: int) -> Column:
     return F.aggregate("words", F.lit(0).cast("bigint"), flip)
 
 
+def _differ() -> Column:
+    """In how many words the lines of two postings differ at least."""
+    return sum(F.bit_count(F.col(f"x.{c}").bitwiseXOR(F.col(f"y.{c}"))) for c in _SKETCH)
+
+
 def _possible(similarity: float) -> Column:
     """Whether two postings of one word may belong to similar lines, ``y`` being the earlier one."""
     n, m, i, j = (F.col(c) for c in ("x.n", "y.n", "x.place", "y.place"))
     shared = F.least(i, j) + F.least(n - i, m - j)  # at most
-    differ = sum(F.bit_count(F.col(f"x.{c}").bitwiseXOR(F.col(f"y.{c}"))) for c in _SKETCH)  # at least
     return ((F.col("x.word") == F.col("y.word")) & (F.struct("y.doc_id", "y.line_no") < F.struct("x.doc_id", "x.line_no"))
             & (m >= similarity * n - 1e-9) & (n >= similarity * m - 1e-9)
             & (shared >= (n + m) * similarity / (1 + similarity) - 1e-9)
-            & (differ <= (n + m) * (1 - similarity) / (1 + similarity) + 1e-9))
+            & (_differ() <= (n + m) * (1 - similarity) / (1 + similarity) + 1e-9))
 
 
-def _matched(spark: SparkSession, later: DataFrame, earlier: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
-    """Lines of ``later`` postings that are similar to a line of ``earlier`` postings, checked on all their words."""
-    pairs = stored(spark, later.alias("x").join(earlier.alias("y"), _possible(similarity))
-                   .select(F.col("x.line").alias("line"), F.col("y.line").alias("other")).distinct(), "line-pairs")
+def _matched(spark: SparkSession, later: DataFrame, earlier: DataFrame, lines: DataFrame, similarity: float,
+             likeliest: bool = False) -> DataFrame:
+    """Lines of ``later`` postings that are similar to a line of ``earlier`` postings, checked on all their words.
+
+    With ``likeliest``, each line is checked against one other only, the one whose sketch is nearest.
+    """
+    found = (later.alias("x").join(earlier.alias("y"), _possible(similarity))
+             .select(F.col("x.line").alias("line"), F.col("y.line").alias("other"), _differ().alias("differ")))
+    pairs = stored(spark, found.groupBy("line").agg(F.min(F.struct("differ", "other")).alias("best")).select("line", "best.other")
+                   if likeliest else found.select("line", "other").distinct(), "line-pairs")
     asked = stored(spark, pairs.select("line").union(pairs.select("other")).distinct(), "line-ids")
     words = stored(spark, lines.select("line", "words").join(sized_broadcast(asked), "line", "left_semi"), "line-words")
     other = words.select(F.col("line").alias("other"), F.col("words").alias("other_words"))
@@ -86,10 +99,23 @@ def _matched(spark: SparkSession, later: DataFrame, earlier: DataFrame, lines: D
 
 
 def _matches(spark: SparkSession, postings: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
-    """Lines that are similar to an earlier one: first by each word's earliest line, then the rest by all lines."""
+    """Lines that are similar to an earlier one: first by each word's earliest lines, then the rest by all lines."""
     heads = (postings.groupBy("word").agg(F.min(F.struct("doc_id", "line_no", "line", *_SKETCH, "n", "place")).alias("head"))
              .select("word", "head.*"))
     settled = _matched(spark, postings, heads, lines, similarity)
+    crowded, heads_per_word = postings, 16
+    while True:
+        left = crowded.join(sized_broadcast(settled), "line", "left_anti")
+        counts = stored(spark, left.groupBy("word").agg(F.count(F.lit(1)).alias("open")).where(F.col("open") > _FEW_OPEN), "open-words")
+        if counts.isEmpty():
+            break
+        left = stored(spark, left.join(sized_broadcast(counts), "word"), "open-postings")
+        place = F.row_number().over(Window.partitionBy("word").orderBy("doc_id", "line_no"))
+        heads = stored(spark, left.withColumn("turn", place).where(F.col("turn") <= heads_per_word).drop("turn"), "open-heads")
+        found = _matched(spark, left, sized_broadcast(heads), lines, similarity, likeliest=True)
+        settled = stored(spark, settled.union(found), "settled-lines")
+        # Words whose open lines were all compared with each other are done.
+        crowded, heads_per_word = left.where(F.col("open") > heads_per_word).drop("open"), 8 * heads_per_word
     still_open = postings.join(sized_broadcast(settled), "line", "left_anti")
     return settled.union(_matched(spark, still_open, postings, lines, similarity))
 

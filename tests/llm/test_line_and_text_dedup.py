@@ -28,6 +28,23 @@ def test_repeated_lines_match_brute_force(spark):
     assert got
 
 
+def test_near_copies_after_unlike_lines_form_few_pairs(spark, monkeypatch):
+    shared = text(1, 200, 1).split("\n")
+    shared = list(dict.fromkeys(shared))[:12]
+    rows = [(0, "\n".join(shared), "s")] + [(i, " ".join([*shared, f"name{i}"]), "s") for i in range(1, 2001)]
+    pairs, stored = [], line_dedup.stored
+
+    def counted(spark, df, purpose):
+        out = stored(spark, df, purpose)
+        if purpose == "line-pairs":
+            pairs.append(out.count())
+        return out
+    monkeypatch.setattr(line_dedup, "stored", counted)
+    got = {(r.doc_id, r.line_no) for r in line_dedup.repeated_lines(spark, documents(spark, rows)).collect()}
+    assert got == {(i, 0) for i in range(2, 2001)}
+    assert sum(pairs) < 5 * len(rows)
+
+
 def test_documents_keep_their_columns_and_other_lines(spark):
     rows = [(i, t, "s") for i, t in enumerate(ODD_TEXTS)] + [(50, "first of all\nsame text here\n\nlast one", None)]
     docs = documents(spark, rows)
