@@ -35,17 +35,18 @@ _HAS_WORD = r"[^\x20\x09-\x0D]"
 
 
 def _words(line: Column) -> Column:
-    """The distinct words of a line, as 32-bit hashes."""
+    """The distinct words of a line, as 64-bit hashes."""
     parts = F.array_remove(F.split(line, r"[\x20\x09-\x0D]+"), "")
-    return F.array_distinct(F.transform(parts, lambda w: F.hash(w)))
+    return F.array_distinct(F.transform(parts, lambda w: F.xxhash64(w)))
 
 
 def _rare_first(words: DataFrame) -> Column:
     """``words`` ordered by how often their class occurs in all lines; a class holds words of like hashes.
 
-    The order only has to be the same everywhere for the result to be exact.
+    The order only has to be the same everywhere for the result to be exact. Here, 32 bits
+    of a hash are enough: words that share them only lead to more candidates.
     """
-    word_class = lambda w: F.pmod(w, F.lit(_CLASSES))
+    word_class = lambda w: F.pmod(w, F.lit(_CLASSES)).cast("int")
     counts = {r[0]: r[1] for r in words.select(F.explode("words").alias("w"))
               .groupBy(word_class(F.col("w"))).count().collect()}  # at most _CLASSES rows
     order = sorted(range(_CLASSES), key=lambda c: (counts.get(c, 0), c))
@@ -54,13 +55,13 @@ def _rare_first(words: DataFrame) -> Column:
         rank[c] = i
     ranks = F.split(F.lit(",".join(map(str, rank))), ",").cast("array<bigint>")
     return F.sort_array(F.transform("words", lambda w: F.shiftleft(F.get(ranks, word_class(w)), 32)
-                                    + w.cast("bigint") + F.lit(1 << 31)))
+                                    + w.bitwiseAND(F.lit((1 << 32) - 1))))
 
 
 def _parity(half: int) -> Column:
     """64 of the sketch's bits: each word flips one, so two sketches differ in no more bits than their lines in words."""
     def flip(bits: Column, word: Column) -> Column:
-        place = F.pmod(word, F.lit(128)) - 64 * half
+        place = F.pmod(word, F.lit(128)).cast("int") - 64 * half
         return F.when(place.between(0, 63), bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), place))).otherwise(bits)
     return F.aggregate("words", F.lit(0).cast("bigint"), flip)
 

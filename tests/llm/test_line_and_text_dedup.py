@@ -45,6 +45,11 @@ def test_near_copies_after_unlike_lines_form_few_pairs(spark, monkeypatch):
     assert sum(pairs) < 5 * len(rows)
 
 
+def test_words_with_equal_short_hashes_differ(spark):
+    docs = documents(spark, [(0, "word50830", "s"), (1, "word123705", "s")])  # equal in Spark's 32-bit hash
+    assert line_dedup.repeated_lines(spark, docs).count() == 0
+
+
 def test_documents_keep_their_columns_and_other_lines(spark):
     rows = [(i, t, "s") for i, t in enumerate(ODD_TEXTS)] + [(50, "first of all\nsame text here\n\nlast one", None)]
     docs = documents(spark, rows)
