@@ -10,7 +10,8 @@ inner product with the query.
 Centroids, and the share of entries that a search visits, are fitted on a
 bounded sample: the share is what sample queries need to find the wanted part
 of their true neighbours. Every vector is indexed. A cell with many entries is
-cut into pieces that are ranked separately.
+cut into pieces, and the queries that visit it into blocks. Each piece is ranked
+for each block separately, so no task holds more than one of both.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ SAMPLE = 10_000
 SAMPLE_QUERIES = 200
 ENTRIES_PER_CELL = 500
 ENTRIES_PER_TASK_GROUP = 4_000
+QUERIES_PER_TASK_GROUP = 4_000
 MOST_CENTROIDS = 512
 
 
@@ -156,6 +158,8 @@ def search(spark: SparkSession, vectors: DataFrame, is_query: F.Column, k: int =
         return placed.select(F.col("vec_id").alias("query_id"), F.lit(0).alias("rank"), "vec_id",
                              F.lit(0.0).alias("score"))
     shared = spark.sparkContext.broadcast(index)
+    asked = placed.where(is_query)
+    blocks = max(1, -(-asked.count() // QUERIES_PER_TASK_GROUP))
     pieces = np.ceil(index.entries / ENTRIES_PER_TASK_GROUP).astype(int)
 
     @F.arrow_udf("array<struct<cell:int,piece:int>>")
@@ -167,9 +171,11 @@ def search(spark: SparkSession, vectors: DataFrame, is_query: F.Column, k: int =
 
     piece_count = spark.createDataFrame([(i, int(p)) for i, p in enumerate(pieces) if p > 1], "cell int, pieces int")
     entries = (placed.join(F.broadcast(piece_count), "cell", "left")
-               .withColumn("piece", F.pmod(F.xxhash64("vec_id"), F.coalesce("pieces", F.lit(1))).cast("int")))
-    queries = (placed.where(is_query).select("vec_id", "embedding", F.explode(cells("embedding")).alias("to"))
-               .select("vec_id", "embedding", "to.cell", "to.piece"))
+               .withColumn("piece", F.pmod(F.xxhash64("vec_id"), F.coalesce("pieces", F.lit(1))).cast("int"))
+               .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))))
+    queries = (asked.select("vec_id", "embedding", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int").alias("block"),
+                            F.explode(cells("embedding")).alias("to"))
+               .select("vec_id", "embedding", "to.cell", "to.piece", "block"))
 
     def best(entry: pd.DataFrame, query: pd.DataFrame) -> pd.DataFrame:
         if not len(entry) or not len(query):
@@ -188,8 +194,8 @@ def search(spark: SparkSession, vectors: DataFrame, is_query: F.Column, k: int =
         return pd.concat(out)
 
     # Both sides come from one table, and a cogroup needs columns of its own for each.
-    queries = queries.toDF("query_id", "query", "to_cell", "to_piece")
-    found = (entries.groupBy("cell", "piece").cogroup(queries.groupBy("to_cell", "to_piece"))
+    queries = queries.toDF("query_id", "query", "to_cell", "to_piece", "to_block")
+    found = (entries.groupBy("cell", "piece", "block").cogroup(queries.groupBy("to_cell", "to_piece", "to_block"))
              .applyInPandas(best, "query_id bigint, vec_id bigint, score double"))
     return (found.selectExpr("query_id", "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS rank",
                              "vec_id", "score").where(F.col("rank") <= k))

@@ -5,6 +5,7 @@ import zipfile
 
 import numpy as np
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
 from flatscope.llm import multi_index, zip_warc
 
@@ -31,6 +32,22 @@ def test_nearest_vectors(spark):
     assert hits / (20 * len(found)) >= 0.9
 
 
+def test_no_task_group_holds_all_queries(spark, monkeypatch):
+    rng = np.random.default_rng(2)
+    vectors = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(rng.normal(size=(600, 8)))], "vec_id bigint, embedding array<double>")
+    search = lambda: sorted(map(tuple, multi_index.search(spark, vectors, F.col("vec_id") % 2 == 0, k=5).collect()))
+    whole, sizes, grouped = search(), [], PandasCogroupedOps.applyInPandas
+
+    def counted(self, function, schema):
+        keys = [F.col(c) for c in ("to_cell", "to_piece", "to_block") if c in self._gd2._df.columns]
+        sizes.append(self._gd2._df.groupBy(*keys).count().agg(F.max("count")).first()[0])
+        return grouped(self, function, schema)
+    monkeypatch.setattr(PandasCogroupedOps, "applyInPandas", counted)
+    monkeypatch.setattr(multi_index, "QUERIES_PER_TASK_GROUP", 50, raising=False)
+    assert search() == whole
+    assert sizes[0] <= 100
+
+
 def test_few_vectors(spark):
     rows = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.0, 1.0]), (2, [1.0, 1.0])], "vec_id bigint, embedding array<double>")
     got = multi_index.search(spark, rows, F.col("vec_id") == 0).orderBy("rank").collect()
