@@ -23,7 +23,9 @@ ended:
 
 No message is dropped for being late, and one from the future holds nothing up.
 By default, the registered jobs keep their work in the lasting folder of their
-tables, so a later call goes on where the last one ended.
+tables, so a later call goes on where the last one ended. The file source knows
+files by path only, so a feed file that was replaced gets a new work folder and
+is read whole.
 
 Every job runs with ``trigger(availableNow=True)`` by default: it processes
 everything present and stops, which suits scheduled runs; pass another
@@ -217,10 +219,23 @@ def daily_totals(spark: SparkSession, work_dir: str) -> DataFrame:
 
 # ----------------------------------------------------------- registered jobs
 
+def _lasting_work_dir(spark: SparkSession, tables_dir: str, source: str | None) -> str:
+    """The lasting work folder of a feed; a single feed file has one per modification time and length."""
+    work = lasting_dir(spark, tables_dir, "feed_stream")
+    if source is not None:
+        return work
+    path = table_path(tables_dir, "ad_snapshots")
+    files = (spark.read.format("binaryFile").load(path)
+             .select("path", F.unix_millis("modificationTime").alias("changed"), "length").limit(2).collect())
+    if len(files) == 1 and files[0].path.endswith("/" + path.rstrip("/").rpartition("/")[2]):
+        return f"{work}/{files[0].changed}-{files[0].length}"
+    return work
+
+
 def stream_ingest_ad_snapshots(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
                                source: str | None = None) -> DataFrame:
     """Run the ingest stream to the end of the feed and return the valid messages."""
-    work = work_dir or lasting_dir(spark, tables_dir, "feed_stream")
+    work = work_dir or _lasting_work_dir(spark, tables_dir, source)
     run_ingest(spark, tables_dir, work, source)
     return valid_messages(spark, work).select(*FEED_COLUMNS)
 
@@ -228,7 +243,7 @@ def stream_ingest_ad_snapshots(spark: SparkSession, tables_dir: str, work_dir: s
 def stream_merge_ad_snapshots(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
                               source: str | None = None) -> DataFrame:
     """Run ingest and merge streams to the end of the feed; return the current ads."""
-    work = work_dir or lasting_dir(spark, tables_dir, "feed_stream")
+    work = work_dir or _lasting_work_dir(spark, tables_dir, source)
     run_ingest(spark, tables_dir, work, source)
     run_merge(spark, work)
     path = f"{work}/advertisement"
@@ -239,7 +254,7 @@ def stream_merge_ad_snapshots(spark: SparkSession, tables_dir: str, work_dir: st
 def stream_daily_feed_by_place(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
                                source: str | None = None) -> DataFrame:
     """Run ingest and daily-totals streams to the end of the feed; return the totals."""
-    work = work_dir or lasting_dir(spark, tables_dir, "feed_stream")
+    work = work_dir or _lasting_work_dir(spark, tables_dir, source)
     run_ingest(spark, tables_dir, work, source)
     run_daily_totals(spark, tables_dir, work)
     return daily_totals(spark, work)
@@ -248,7 +263,7 @@ def stream_daily_feed_by_place(spark: SparkSession, tables_dir: str, work_dir: s
 def stream_active_listings(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
                            source: str | None = None, metro_name: str = METRO_NAME) -> DataFrame:
     """Open and closed ads per region, from the streamed per-listing state."""
-    work = work_dir or lasting_dir(spark, tables_dir, "feed_stream")
+    work = work_dir or _lasting_work_dir(spark, tables_dir, source)
     current = stream_merge_ad_snapshots(spark, tables_dir, work, source)
     tables = load_listing_tables(spark, tables_dir)
     return active_by_region(current, tables, resolve_metro(tables, None, metro_name))

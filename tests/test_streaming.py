@@ -1,5 +1,8 @@
 """The streaming feed jobs give the batch jobs' answers, and reruns change nothing."""
 
+import shutil
+
+import pyarrow.parquet as pq
 import pytest
 
 from flatscope import jobs
@@ -58,3 +61,13 @@ def test_registered_call_resumes(spark):
     d = tables_dir("sf0.001")
     first = _rows(feed_streams.stream_merge_ad_snapshots(spark, d))
     assert _rows(feed_streams.stream_merge_ad_snapshots(spark, d)) == first
+
+
+def test_replaced_feed_file_is_read_whole(spark, scratch):
+    d = f"{scratch}/tables"
+    shutil.copytree(tables_dir("sf0.001"), d)
+    feed = pq.read_table(f"{d}/ad_snapshots.parquet")
+    for rows in (len(feed) // 2, len(feed)):
+        pq.write_table(feed.slice(0, rows), f"{d}/ad_snapshots.parquet")
+        spark.catalog.refreshByPath(d)
+        assert _rows(feed_streams.stream_ingest_ad_snapshots(spark, d)) == _rows(jobs.ingest_ad_snapshots(spark, d))
