@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flatscope.llm import (byte_bpe, line_dedup, mixing, multi_index, ngram_join, quality, token_counts, toxicity,
-                           url_templates, zip_warc)
-from flatscope.llm.common import read
+from flatscope.llm import (byte_bpe, centroid_clusters, line_dedup, mixing, multi_index, ngram_join, quality, token_counts,
+                           toxicity, url_templates, vector_codes, word_languages, zip_warc)
+from flatscope.llm.common import read, stored, whole_sum
+from flatscope.operators.lookups import sized_broadcast
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 URL_RULES = [url_templates.Rule("org", "/", False), url_templates.Rule("example.org", "/es/", True),
@@ -117,3 +119,39 @@ def count_masked_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest vectors to every twentieth one."""
     return multi_index.search(spark, read(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def _digest(numbers) -> str:
+    return hashlib.sha256(",".join(map(str, numbers.ravel().tolist())).encode()).hexdigest()
+
+
+def compress_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """An eight-part code for every vector, with its error and that of all vectors of its label."""
+    coded, codebooks = vector_codes.compress(spark, read(spark, tables_dir, "embeddings"), keep=["vec_id", "label"])
+    hexadecimal = F.array_join(F.transform("code", lambda c: F.lpad(F.lower(F.hex(c)), 2, "0")), "")
+    coded = stored(spark, coded.select("kept.vec_id", "kept.label", hexadecimal.alias("code"), "error"), "coded-vectors")
+    by_label = coded.groupBy(F.col("label").alias("of_label")).agg(whole_sum("error").alias("label_error"))
+    return (coded.join(sized_broadcast(by_label), F.col("label").eqNullSafe(F.col("of_label")))
+            .select("vec_id", "code", "error", "label_error", F.lit(_digest(codebooks)).alias("codebooks_sha256")))
+
+
+def detect_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main language of every document, learned from the labelled ones that are not held out for testing."""
+    docs = read(spark, tables_dir, "documents")
+    languages = word_languages.labeller(spark, word_languages.train(docs.where(~held_out())))
+    return (docs.select("doc_id", held_out().alias("held_out"), languages("text").alias("found"))
+            .select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score"))
+
+
+def cluster_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cluster of every vector of 64 components, its distance to the centroid, and the summed distances."""
+    vectors, length = read(spark, tables_dir, "embeddings"), 64
+    by_hash = F.sha2(F.concat(F.lit("2:"), F.col("vec_id").cast("string")), 256)
+    found, centroids = centroid_clusters.cluster(spark, vectors, length, k=40, rounds=5, start_order=by_hash)
+    found = stored(spark, found, "clustered-vectors")
+    sums = found.groupBy("cluster").agg(whole_sum("distance").alias("inertia")).collect()  # one row per cluster
+    inertia = min(sum(row["inertia"] for row in sums), (1 << 63) - 1)
+    clusters = spark.createDataFrame([(row["cluster"], row["inertia"], inertia, _digest(centroids[row["cluster"]])) for row in sums],
+                                     "cluster int, cluster_inertia bigint, inertia bigint, centroid_sha256 string")
+    return (found.join(F.broadcast(clusters), "cluster")
+            .select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"))
