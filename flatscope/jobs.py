@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatscope.operators import trimming
-from flatscope.plans import feed, market, matching, models, quality, reports
+from flatscope.plans import feed, feed_effects, market, matching, models, names, quality, reports
+from flatscope.plans import price_drivers as drivers
 from flatscope.session import fresh_dir, lasting_dir
 from flatscope.sources.sinks import publish_reports as publish_report_tables
 from flatscope.sources.sinks import write_ordered_report, write_table
@@ -177,6 +178,11 @@ def column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.column_profile(load_listing_tables(spark, tables_dir))
 
 
+def unify_lookup_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every flat with one clean place name and type name, written as a table."""
+    return _written(spark, names.unify_lookup_names(load_listing_tables(spark, tables_dir)), "unified_names")
+
+
 def repost_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.repost_candidates(load_listing_tables(spark, tables_dir))
 
@@ -251,6 +257,18 @@ def price_cut_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed.price_cut_summary(load_feed(spark, tables_dir), tables)
 
 
+def price_cut_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether open listings left the market sooner after a price cut, by region and depth of the cut."""
+    tables, valid, _ = _valid_messages(spark, tables_dir)
+    return feed_effects.price_cut_effect(tables, valid)
+
+
+def segment_transitions_after_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the feed moves clean urban listings between the segment report's buckets."""
+    tables, valid, _ = _valid_messages(spark, tables_dir)
+    return feed_effects.segment_transitions(tables, valid)
+
+
 # ---------------------------------------------------------------- market
 
 def _market(name: str):
@@ -337,6 +355,11 @@ def iterative_trim(spark: SparkSession, tables_dir: str, rounds: int = 3) -> Dat
 
 # ---------------------------------------------------------------- models
 
+def price_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The effect of each flat attribute on the price per square metre, at equal place and year."""
+    return drivers.price_drivers(load_listing_tables(spark, tables_dir))
+
+
 def price_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit the asking-price model on older listings, save it, and predict newer ones."""
     tables = load_listing_tables(spark, tables_dir)

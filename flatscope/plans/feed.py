@@ -142,29 +142,31 @@ def _banded_history(versions: DataFrame, order: list[str], bands: int) -> DataFr
             .withColumn("valid_to", F.coalesce("_next", "_next_band_first")))
 
 
-def price_as_of(feed: DataFrame, tables: ListingTables, as_of: datetime | str = "2019-07-01T00:00:00",
-                messages: DataFrame | None = None) -> DataFrame:
-    """Each listing's ad state at the UTC instant ``as_of``.
+def states_at(tables: ListingTables, messages: DataFrame, instants: dict[str, datetime | str]) -> DataFrame:
+    """Each listing's ad state at several UTC instants, from one pass over the feed.
 
-    The state is the last version that started on or before ``as_of``,
-    found as a grouped ``max`` over (source, start, arrival, message id), so
-    no per-listing sort is needed.
+    One struct of ad values per name in ``instants``: the last version that
+    started on or before that instant, or null if there is none. It is found as a grouped
+    ``max`` over (source, start, arrival, message id), so no per-listing sort is needed.
     """
+    version = lambda source, start, arrival, message: F.struct(
+        F.lit(source).alias("src"), start.alias("t"), arrival.cast("timestamp").alias("r"), message.cast("long").alias("s"),
+        *VALUE_COLUMNS).alias("v")
+    base = tables.advertisement.select("id", version(0, extracted_at(), F.lit(None), F.lit(None)))
+    later = messages.select("id", version(1, F.col("snapshot_at"), F.col("received_at"), F.col("snapshot_id")))
+    as_text = lambda t: t.astimezone(timezone.utc).replace(tzinfo=None).isoformat() if isinstance(t, datetime) else t
+    last = base.unionByName(later).groupBy("id").agg(*[
+        F.max(F.when(F.col("v.t") <= C.utc_instant(as_text(t)), F.col("v"))).alias(name) for name, t in instants.items()])
+    return last.select("id", *[F.when(F.col(name).isNotNull(), F.struct(*[F.col(f"{name}.{c}") for c in VALUE_COLUMNS])).alias(name)
+                               for name in instants])
+
+
+def price_as_of(feed: DataFrame, tables: ListingTables, as_of: datetime | str = "2019-07-01T00:00:00",
+                messages: DataFrame | None = None) -> DataFrame:
+    """Each listing's ad state at the UTC instant ``as_of``; listings without one are absent."""
     valid = messages if messages is not None else ingest(feed, tables)
-    text = as_of.astimezone(timezone.utc).replace(tzinfo=None).isoformat() if isinstance(as_of, datetime) else as_of
-    instant = C.utc_instant(text)
-    base = tables.advertisement.select(
-        "id", F.struct(F.lit(0).alias("src"), extracted_at().alias("t"),
-                       F.lit(None).cast("timestamp").alias("r"), F.lit(None).cast("long").alias("s"),
-                       *VALUE_COLUMNS).alias("v"))
-    msgs = valid.select(
-        "id", F.struct(F.lit(1).alias("src"), F.col("snapshot_at").alias("t"),
-                       F.col("received_at").alias("r"), F.col("snapshot_id").alias("s"),
-                       *VALUE_COLUMNS).alias("v"))
-    versions = base.unionByName(msgs).where(F.col("v.t") <= instant)
-    last = versions.groupBy("id").agg(F.max("v").alias("v"))
-    return last.select("id", *[F.col(f"v.{c}").alias(c) for c in VALUE_COLUMNS],
-                       F.col("v.days_exposition").isNull().alias("is_open"))
+    return (states_at(tables, valid, {"state": as_of}).where("state IS NOT NULL")
+            .select("id", "state.*", F.col("state.days_exposition").isNull().alias("is_open")))
 
 
 def feed_lateness(feed: DataFrame, late_after_seconds: int = 86_400) -> DataFrame:

@@ -21,7 +21,8 @@ CASES = ["outlier_bounds", "trim_outliers", "segment_report", "publication_profi
          "active_listings_by_month", "sell_through_by_cohort", "floor_position_premium",
          "area_band_unit_price", "yoy_unit_price", "segment_report_by_year", "rolling_unit_price",
          "unit_price_variants", "rooms_by_bucket_pivot", "segment_cube", "listing_view",
-         "segment_report_as_of", "survival_by_region", "iterative_trim", "relisting_gaps"]
+         "segment_report_as_of", "survival_by_region", "iterative_trim", "relisting_gaps",
+         "unify_lookup_names", "price_cut_effect", "segment_transitions_after_feed"]
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
