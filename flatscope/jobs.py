@@ -19,8 +19,8 @@ from flatscope.operators import trimming
 from flatscope.plans import feed, feed_effects, market, matching, models, names, quality, reports
 from flatscope.plans import price_drivers as drivers
 from flatscope.session import fresh_dir, lasting_dir
+from flatscope.sources.sinks import publish, write_ordered_report, write_table
 from flatscope.sources.sinks import publish_reports as publish_report_tables
-from flatscope.sources.sinks import write_ordered_report, write_table
 from flatscope.sources.tables import ListingTables, load_feed, load_listing_tables
 
 
@@ -116,7 +116,8 @@ def publish_reports(spark: SparkSession, tables_dir: str, output_dir: str | None
     """Trim once, publish the three market reports, and return their written row counts.
 
     Reports go to ``output_dir`` (default: the lasting ``reports`` folder of
-    these tables), one folder per report, replaced on every run.
+    these tables), one folder per report. Every run publishes a new version, which
+    :func:`flatscope.sources.sinks.read_published` returns from then on.
     """
     tables = load_listing_tables(spark, tables_dir)
     kept = trimming.trim(tables.flats)  # the bounds are computed here, once for all reports
@@ -138,10 +139,8 @@ def refresh_reports_after_feed(spark: SparkSession, tables_dir: str,
     """
     tables = load_listing_tables(spark, tables_dir)
     raw = load_feed(spark, tables_dir)
-    merged = feed.merged_advertisement(raw, tables)
-    merged_path = lasting_dir(spark, tables_dir, "advertisement_after_feed")
-    write_table(merged, merged_path)
-    updated = tables.replace(advertisement=spark.read.parquet(merged_path).drop("updated_at"))
+    merged = publish(spark, feed.merged_advertisement(raw, tables), lasting_dir(spark, tables_dir, "advertisement_after_feed"))
+    updated = tables.replace(advertisement=merged.drop("updated_at"))
     kept = trimming.trim(updated.flats)
     target = output_dir or lasting_dir(spark, tables_dir, "reports_after_feed")
     counts = publish_report_tables(spark, target, {
@@ -149,7 +148,7 @@ def refresh_reports_after_feed(spark: SparkSession, tables_dir: str,
         "seasonality_report": (reports.seasonality_report(updated, kept), season_order()),
         "locality_report": (reports.locality_report(updated, kept), locality_order()),
     })
-    merged_rows = spark.read.parquet(merged_path).agg(
+    merged_rows = merged.agg(
         F.lit("merged_advertisement").alias("report"), F.count(F.lit(1)).alias("row_count"))
     return counts.unionByName(merged_rows)
 
@@ -206,7 +205,7 @@ def _valid_messages(spark: SparkSession, tables_dir: str) -> tuple[ListingTables
     tables = load_listing_tables(spark, tables_dir)
     checked = feed.checked_feed(load_feed(spark, tables_dir), feed.known_listing_ids(tables))
     path = fresh_dir(spark, "feed")
-    write_table(checked, path, partition_by=None)
+    write_table(checked, path)
     stored = spark.read.parquet(path)
     valid = stored.where(F.col("reason").isNull()).select(*feed.FEED_COLUMNS)
     rejected = stored.where(F.col("reason").isNotNull()).select("snapshot_id", "reason")
@@ -228,9 +227,7 @@ def quarantine_ad_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
 def merge_ad_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The advertisement table after upserting the latest valid state of every listing."""
     tables, valid, _ = _valid_messages(spark, tables_dir)
-    path = lasting_dir(spark, tables_dir, "advertisement")
-    write_table(feed.merged_advertisement(None, tables, valid), path)
-    return spark.read.parquet(path)
+    return publish(spark, feed.merged_advertisement(None, tables, valid), lasting_dir(spark, tables_dir, "advertisement"))
 
 
 def ad_history(spark: SparkSession, tables_dir: str) -> DataFrame:

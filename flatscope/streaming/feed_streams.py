@@ -1,6 +1,6 @@
 """The ad change feed as Structured Streaming jobs.
 
-Three stages, each a streaming query with its own checkpoint, so any of them
+Its stages, each a streaming query with its own checkpoint, so any of them
 can be stopped and restarted and continues where its last committed batch
 ended:
 
@@ -14,12 +14,18 @@ ended:
    of every listing in the state store: a streaming ``max`` over
    (snapshot_at, received_at, snapshot_id, values) per id. A late message
    older than the state already kept cannot win. After each run, the extracted
-   table with the newest state of each listing is written as the current
+   table with the newest state of each listing is published as the current
    advertisement table.
 3. **Daily totals** read the valid messages as a stream and count messages,
-   closures and listings per UTC day and place. Each batch adds its own counts,
+   closures and listings per UTC day and place. Each batch adds its messages,
    stored by day, and then rewrites the totals of the days it touched (dynamic
    partition overwrite).
+4. **Price drops** (:mod:`flatscope.streaming.price_drops`) keep every version
+   of a listing's ad in the state store, and correct earlier results when a
+   late message arrives.
+
+What a batch changes goes to a :mod:`flatscope.streaming.change_log`, so that reads
+don't slow down as a stream ages.
 
 No message is dropped for being late, and one from the future holds nothing up.
 By default, the registered jobs keep their work in the lasting folder of their
@@ -34,19 +40,20 @@ trigger to run continuously.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from flatscope.functions import columns as C
 from flatscope.operators.feed_merge import ORDER_COLUMNS, VALUE_COLUMNS, apply_latest
 from flatscope.operators.lookups import lookup_join
 from flatscope.plans.feed import FEED_COLUMNS, known_listing_ids, rejection_reason
 from flatscope.plans.reports import METRO_NAME, resolve_metro
-from flatscope.session import lasting_dir
+from flatscope.session import fresh_dir, lasting_dir
 from flatscope.sources import schemas
-from flatscope.sources.sinks import write_table
+from flatscope.sources.sinks import exists, publish, write_table
 from flatscope.sources.tables import load_listing_tables, table_path
+from flatscope.streaming.change_log import newest_rows, write_changes
 
 _GLOB_CHARS = set("{}[]*?\\")
 
@@ -72,7 +79,7 @@ def read_feed_stream(spark: SparkSession, source: str, max_files_per_trigger: in
     return reader.load(stream_source_path(source))
 
 
-def _run(query_builder, checkpoint: str, trigger: dict | None) -> None:
+def run_stream(query_builder, checkpoint: str, trigger: dict | None) -> None:
     writer = query_builder.option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
     query = writer.start()
@@ -81,19 +88,14 @@ def _run(query_builder, checkpoint: str, trigger: dict | None) -> None:
         raise query.exception()
 
 
-def _batch_writer(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
-    return write
-
-
 # ------------------------------------------------------------------ ingest
 
 def run_ingest(spark: SparkSession, tables_dir: str, work_dir: str, source: str | None = None,
                max_files_per_trigger: int | None = None, trigger: dict | None = None) -> None:
     """Validate and deduplicate the feed into ``work_dir/messages`` and ``work_dir/quarantine``."""
-    tables = load_listing_tables(spark, tables_dir)
-    known = known_listing_ids(tables)
+    known_path = fresh_dir(spark, "known_ids")  # found once, for all batches of this run
+    write_table(known_listing_ids(load_listing_tables(spark, tables_dir)), known_path)
+    known = spark.read.parquet(known_path)
     raw = read_feed_stream(spark, source or table_path(tables_dir, "ad_snapshots"), max_files_per_trigger)
     messages_path = f"{work_dir}/messages"
     quarantine_path = f"{work_dir}/quarantine"
@@ -102,7 +104,7 @@ def run_ingest(spark: SparkSession, tables_dir: str, work_dir: str, source: str
         batch = batch.dropDuplicates(["snapshot_id"]).withColumn("received_on", C.utc_date("received_at"))
         days = [r[0] for r in batch.select("received_on").distinct().collect()]
         for path in (messages_path, quarantine_path):
-            if _has_files(spark, path):
+            if exists(spark, path):
                 seen = (spark.read.parquet(path)
                         .where((F.col("batch_id") != batch_id) & F.col("received_on").isin(days)).select("snapshot_id"))
                 batch = batch.join(seen, "snapshot_id", "left_anti")
@@ -111,31 +113,18 @@ def run_ingest(spark: SparkSession, tables_dir: str, work_dir: str, source: str
         try:
             for path, rows in ((messages_path, checked.where("reason IS NULL").drop("reason")),
                                (quarantine_path, checked.where("reason IS NOT NULL").select("snapshot_id", "reason", "received_on"))):
-                rows.write.mode("overwrite").partitionBy("received_on").parquet(f"{path}/batch_id={batch_id}")
+                # A day goes to one task, a large day to several neighbouring ones, so few files are written.
+                (rows.repartitionByRange("received_on", "snapshot_id").write.mode("overwrite")
+                 .partitionBy("received_on").parquet(f"{path}/batch_id={batch_id}"))
         finally:
             checked.unpersist()
 
-    _run(raw.writeStream.foreachBatch(write), f"{work_dir}/_checkpoints/ingest", trigger)
-
-
-def _has_files(spark: SparkSession, path: str) -> bool:
-    """Whether a table with at least one row file lies at ``path``."""
-    try:
-        return "received_on" in spark.read.parquet(path).columns
-    except AnalysisException as err:
-        if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            return False
-        raise
+    run_stream(raw.writeStream.foreachBatch(write), f"{work_dir}/_checkpoints/ingest", trigger)
 
 
 def _read_log(spark: SparkSession, path: str, schema) -> DataFrame:
     """All batches written below ``path`` (empty with ``schema`` when none exist)."""
-    try:
-        return spark.read.parquet(path).drop("batch_id", "received_on")
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return spark.createDataFrame([], schema)
-        raise
+    return spark.read.parquet(path).drop("batch_id", "received_on") if exists(spark, path) else spark.createDataFrame([], schema)
 
 
 def valid_messages(spark: SparkSession, work_dir: str) -> DataFrame:
@@ -146,7 +135,8 @@ def quarantined_messages(spark: SparkSession, work_dir: str) -> DataFrame:
     return _read_log(spark, f"{work_dir}/quarantine", "snapshot_id bigint, reason string")
 
 
-def _message_stream(spark: SparkSession, work_dir: str) -> DataFrame:
+def message_stream(spark: SparkSession, work_dir: str) -> DataFrame:
+    """Valid messages as ingest writes them. Those of a replayed ingest batch can come twice."""
     return (spark.readStream.schema(schemas.AD_SNAPSHOTS).format("parquet")
             .load(f"{work_dir}/messages"))
 
@@ -160,23 +150,18 @@ def _state():
 
 def run_merge(spark: SparkSession, work_dir: str, trigger: dict | None = None) -> None:
     """Keep the winning state per listing in the state store and log updates."""
-    stream = _message_stream(spark, work_dir)
+    stream = message_stream(spark, work_dir)
     latest = stream.groupBy("id").agg(F.max(_state()).alias("state"))
     updates = latest.select("id", *[F.col(f"state.{c}").alias(c) for c in ORDER_COLUMNS + VALUE_COLUMNS])
-    _run(updates.writeStream.outputMode("update").foreachBatch(_batch_writer(f"{work_dir}/updates")),
-         f"{work_dir}/_checkpoints/merge", trigger)
+    run_stream(updates.writeStream.outputMode("update").foreachBatch(
+        lambda batch, batch_id: write_changes(batch, f"{work_dir}/updates", batch_id)), f"{work_dir}/_checkpoints/merge", trigger)
 
 
 def current_advertisement(spark: SparkSession, tables_dir: str, work_dir: str) -> DataFrame:
-    """The advertisement table upserted with the newest logged state of every listing."""
-    tables = load_listing_tables(spark, tables_dir)
-    schema = "id bigint, " + ", ".join(
-        f"{f.name} {f.dataType.simpleString()}" for f in schemas.AD_SNAPSHOTS.fields
-        if f.name in ORDER_COLUMNS + VALUE_COLUMNS)
-    log = _read_log(spark, f"{work_dir}/updates", schema)
-    newest = (log.groupBy("id").agg(F.max(_state()).alias("s"))
-              .select("id", *[F.col(f"s.{c}").alias(c) for c in ORDER_COLUMNS + VALUE_COLUMNS]))
-    return apply_latest(tables.advertisement, newest)
+    """The advertisement table upserted with the newest state of every listing."""
+    fields = {f.name: f for f in schemas.AD_SNAPSHOTS.fields}
+    schema = StructType([fields[c] for c in ("id", *ORDER_COLUMNS, *VALUE_COLUMNS)])
+    return apply_latest(load_listing_tables(spark, tables_dir).advertisement, newest_rows(spark, f"{work_dir}/updates", "id", schema))
 
 
 # ------------------------------------------------------------ daily totals
@@ -190,25 +175,24 @@ def run_daily_totals(spark: SparkSession, tables_dir: str, work_dir: str,
     totals_path = f"{work_dir}/daily_totals"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        counts = batch.join(places, "id", "left").groupBy(C.utc_date("snapshot_at").alias("day"), "city", "id").agg(
-            F.count(F.lit(1)).alias("messages"), F.count("days_exposition").alias("closing"))
-        counts.write.mode("overwrite").partitionBy("day").parquet(f"{log_path}/batch_id={batch_id}")
+        found = batch.join(places, "id", "left").select(
+            C.utc_date("snapshot_at").alias("day"), "city", "id", "snapshot_id", F.col("days_exposition").isNotNull().alias("closing"))
+        (found.repartitionByRange("day", "snapshot_id").write.mode("overwrite").partitionBy("day")
+         .parquet(f"{log_path}/batch_id={batch_id}"))
         days = [r[0] for r in batch.select(C.utc_date("snapshot_at")).distinct().collect()]
         if days:
-            touched = spark.read.parquet(log_path).where(F.col("day").isin(days))
-            per_listing = touched.groupBy("day", "city", "id").agg(
-                F.sum("messages").alias("messages"), F.sum("closing").alias("closing"))
-            (_day_totals(per_listing).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            touched = spark.read.parquet(log_path).where(F.col("day").isin(days)).dropDuplicates(["snapshot_id"])
+            (_day_totals(touched).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("day").parquet(totals_path))
 
-    _run(_message_stream(spark, work_dir).writeStream.foreachBatch(write), f"{work_dir}/_checkpoints/daily", trigger)
+    run_stream(message_stream(spark, work_dir).writeStream.foreachBatch(write), f"{work_dir}/_checkpoints/daily", trigger)
 
 
-def _day_totals(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("day", "city").agg(
-        F.sum("messages").cast("long").alias("messages"),
-        F.count(F.lit(1)).alias("listings"),
-        F.sum("closing").cast("long").alias("closing"))
+def _day_totals(messages: DataFrame) -> DataFrame:
+    per_listing = messages.groupBy("day", "city", "id").agg(
+        F.count(F.lit(1)).alias("messages"), F.count_if("closing").alias("closing"))
+    return per_listing.groupBy("day", "city").agg(
+        F.sum("messages").alias("messages"), F.count(F.lit(1)).alias("listings"), F.sum("closing").alias("closing"))
 
 
 def daily_totals(spark: SparkSession, work_dir: str) -> DataFrame:
@@ -219,7 +203,7 @@ def daily_totals(spark: SparkSession, work_dir: str) -> DataFrame:
 
 # ----------------------------------------------------------- registered jobs
 
-def _lasting_work_dir(spark: SparkSession, tables_dir: str, source: str | None) -> str:
+def lasting_work_dir(spark: SparkSession, tables_dir: str, source: str | None) -> str:
     """The lasting work folder of a feed; a single feed file has one per modification time and length."""
     work = lasting_dir(spark, tables_dir, "feed_stream")
     if source is not None:
@@ -235,7 +219,7 @@ def _lasting_work_dir(spark: SparkSession, tables_dir: str, source: str | None)
 def stream_ingest_ad_snapshots(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
                                source: str | None = None) -> DataFrame:
     """Run the ingest stream to the end of the feed and return the valid messages."""
-    work = work_dir or _lasting_work_dir(spark, tables_dir, source)
+    work = work_dir or lasting_work_dir(spark, tables_dir, source)
     run_ingest(spark, tables_dir, work, source)
     return valid_messages(spark, work).select(*FEED_COLUMNS)
 
@@ -243,18 +227,16 @@ def stream_ingest_ad_snapshots(spark: SparkSession, tables_dir: str, work_dir: s
 def stream_merge_ad_snapshots(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
                               source: str | None = None) -> DataFrame:
     """Run ingest and merge streams to the end of the feed; return the current ads."""
-    work = work_dir or _lasting_work_dir(spark, tables_dir, source)
+    work = work_dir or lasting_work_dir(spark, tables_dir, source)
     run_ingest(spark, tables_dir, work, source)
     run_merge(spark, work)
-    path = f"{work}/advertisement"
-    write_table(current_advertisement(spark, tables_dir, work), path)
-    return spark.read.parquet(path)
+    return publish(spark, current_advertisement(spark, tables_dir, work), f"{work}/advertisement")
 
 
 def stream_daily_feed_by_place(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
                                source: str | None = None) -> DataFrame:
     """Run ingest and daily-totals streams to the end of the feed; return the totals."""
-    work = work_dir or _lasting_work_dir(spark, tables_dir, source)
+    work = work_dir or lasting_work_dir(spark, tables_dir, source)
     run_ingest(spark, tables_dir, work, source)
     run_daily_totals(spark, tables_dir, work)
     return daily_totals(spark, work)
@@ -263,7 +245,7 @@ def stream_daily_feed_by_place(spark: SparkSession, tables_dir: str, work_dir: s
 def stream_active_listings(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
                            source: str | None = None, metro_name: str = METRO_NAME) -> DataFrame:
     """Open and closed ads per region, from the streamed per-listing state."""
-    work = work_dir or _lasting_work_dir(spark, tables_dir, source)
+    work = work_dir or lasting_work_dir(spark, tables_dir, source)
     current = stream_merge_ad_snapshots(spark, tables_dir, work, source)
     tables = load_listing_tables(spark, tables_dir)
     return active_by_region(current, tables, resolve_metro(tables, None, metro_name))

@@ -4,8 +4,12 @@ import math
 from collections import defaultdict
 from decimal import ROUND_HALF_UP, Decimal
 
+import pytest
+from pyspark.sql import functions as F
+
 from flatscope import jobs
 from flatscope.plans import market, reports
+from flatscope.sources.sinks import publish, read_published
 from flatscope.sources.tables import load_listing_tables
 from tests.conftest import tables_dir
 
@@ -22,7 +26,7 @@ def test_published_reports_equal_the_jobs_and_reruns_replace_them(spark, scratch
                 "locality_report": jobs.locality_report}
     assert set(counts) == set(expected)
     for name, job in expected.items():
-        written = _ordered(spark.read.parquet(f"{scratch}/{name}"))
+        written = _ordered(read_published(spark, f"{scratch}/{name}"))
         assert written == _ordered(job(spark, d)), name
         assert counts[name] == len(written)
 
@@ -34,7 +38,19 @@ def test_reports_after_feed_use_the_merged_ads(spark, scratch):
     assert counts["merged_advertisement"] == merged.count()
     tables = load_listing_tables(spark, d).replace(advertisement=merged.drop("updated_at"))
     expected = sorted(tuple(r) for r in reports.segment_report(tables).collect())
-    assert sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/segment_report").collect()) == expected
+    assert sorted(tuple(r) for r in read_published(spark, f"{scratch}/segment_report").collect()) == expected
+
+
+def test_a_failed_run_leaves_the_old_version(spark, scratch):
+    first = publish(spark, spark.range(5), scratch)
+    reader = read_published(spark, scratch)
+    with pytest.raises(Exception, match="made to fail"):
+        publish(spark, spark.range(9).withColumn("id", F.when(F.col("id") < 8, F.col("id")).otherwise(
+            F.raise_error(F.lit("made to fail")).cast("bigint"))), scratch)
+    assert read_published(spark, scratch).count() == 5
+    publish(spark, spark.range(3), scratch)
+    assert read_published(spark, scratch).count() == 3
+    assert first.count() == reader.count() == 5  # a reader of the old version isn't disturbed
 
 
 def test_price_cut_summary_matches_exact_decimals(spark):

@@ -1,5 +1,6 @@
 """The streaming feed jobs give the batch jobs' answers, and reruns change nothing."""
 
+import os
 import shutil
 
 import pyarrow.parquet as pq
@@ -65,7 +66,8 @@ def test_registered_call_resumes(spark):
 
 def test_replaced_feed_file_is_read_whole(spark, scratch):
     d = f"{scratch}/tables"
-    shutil.copytree(tables_dir("sf0.001"), d)
+    shutil.copytree(tables_dir("sf0.001"), d, copy_function=shutil.copyfile)  # contents only: the source may be read-only
+    os.chmod(d, 0o700)
     feed = pq.read_table(f"{d}/ad_snapshots.parquet")
     for rows in (len(feed) // 2, len(feed)):
         pq.write_table(feed.slice(0, rows), f"{d}/ad_snapshots.parquet")
