@@ -3,83 +3,57 @@
 A drop is a message about an open ad whose price is lower than in the version
 just before it. Which version that is can change: a late message may come in
 between, and then adds a drop, alters one or takes one back. The state store
-therefore keeps the ordered versions of every listing (times, message id, price
-and whether the ad is open). A message is sorted into its listing's versions, and
-only drops that differ from before leave the stream. A withdrawn drop leaves it as a row
-without a new price. Other listings cost nothing.
+therefore keeps all versions of every listing (times, message id, price and whether
+the ad is open). Each batch puts the versions of the listings it touches in order
+and logs their drops anew, an empty list if none is left. Other listings cost nothing.
 
 The result depends neither on the order of arrival nor on batches, and a stopped
-stream goes on from its checkpoint.
+stream goes on from its checkpoint. Messages that come twice count once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import DoubleType, LongType, StructField, StructType, TimestampType
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType, TimestampType
 
 from flatscope.sources.sinks import publish
 from flatscope.sources.tables import load_listing_tables
 from flatscope.streaming.change_log import newest_rows, write_changes
 from flatscope.streaming.feed_streams import lasting_work_dir, message_stream, run_ingest, run_stream
 
-DROPS = StructType([StructField("snapshot_id", LongType()), StructField("id", LongType()), StructField("snapshot_at", TimestampType()),
-                    StructField("old_price", DoubleType()), StructField("new_price", DoubleType())])
-# Parallel lists: a version's start and arrival in microseconds, its message, price, and whether the ad is open.
-_VERSIONS = "starts array<bigint>, arrivals array<bigint>, messages array<bigint>, prices array<double>, open array<boolean>"
-
-
-def drops(versions: list[tuple], extracted_price: float | None) -> dict[int, tuple]:
-    """Price drops among ordered versions: message id -> (start, old price, new price).
-
-    A version is (start, arrival, message id, price, open). ``extracted_price`` is that of the listing's ad before
-    all messages, if known.
-    """
-    found, before = {}, extracted_price
-    for start, _, message, price, is_open in versions:
-        if is_open and before is not None and price < before:
-            found[message] = (start, before, price)
-        before = price
-    return found
-
-
-def follow_versions(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Sort a listing's new messages into its versions and return the drops that changed."""
-    known = list(zip(*state.get)) if state.exists else []
-    rows = pd.concat(batches)
-    price = rows["extracted_price"].iloc[0]
-    price = None if pd.isna(price) else float(price)
-    new = zip(*[rows[c].tolist() for c in ("start", "arrival", "snapshot_id", "last_price", "is_open")])
-    versions = sorted({*known, *new})
-    state.update(tuple(map(list, zip(*versions))))
-    before, after = drops(known, price), drops(versions, price)
-    changed = [(m, key[0], *after.get(m, (before.get(m, (None,))[0], None, None)))
-               for m in sorted({*before, *after}) if before.get(m) != after.get(m)]
-    yield pd.DataFrame(changed, columns=["snapshot_id", "id", "start", "old_price", "new_price"]).astype(
-        {"snapshot_id": "int64", "id": "int64", "start": "int64", "old_price": "float64", "new_price": "float64"})
+DROPS_OF_LISTING = StructType([StructField("id", LongType()), StructField("drops", ArrayType(StructType([
+    StructField("snapshot_id", LongType()), StructField("snapshot_at", TimestampType()),
+    StructField("old_price", DoubleType()), StructField("new_price", DoubleType())])))])
+
+
+def drops(versions: Column, extracted_price: Column) -> Column:
+    """The drops among ordered versions; ``extracted_price`` is that of the ad before all messages, if known."""
+    prices = F.concat(F.array(extracted_price), F.transform(versions, lambda v: v.last_price))
+    compared = F.transform(versions, lambda v, i: F.struct(
+        v.snapshot_id.alias("snapshot_id"), v.snapshot_at.alias("snapshot_at"), F.get(prices, i).alias("old_price"),
+        F.when(v.is_open, v.last_price).alias("new_price")))
+    return F.filter(compared, lambda d: d.new_price < d.old_price)
 
 
 def run_price_drops(spark: SparkSession, tables_dir: str, work_dir: str, trigger: dict | None = None) -> None:
-    """Follow the valid messages in ``work_dir`` and log every change of the price drops."""
+    """Follow the valid messages in ``work_dir`` and log the price drops of every listing they touch."""
     extracted = load_listing_tables(spark, tables_dir).advertisement.select("id", F.col("last_price").alias("extracted_price"))
-    versions = (message_stream(spark, work_dir).join(extracted, "id", "left")
-                .select("id", F.unix_micros("snapshot_at").alias("start"), F.unix_micros("received_at").alias("arrival"), "snapshot_id",
-                        "last_price", F.col("days_exposition").isNull().alias("is_open"), "extracted_price"))
-    changes = versions.groupBy("id").applyInPandasWithState(
-        follow_versions, "snapshot_id bigint, id bigint, start bigint, old_price double, new_price double", _VERSIONS,
-        "update", GroupStateTimeout.NoTimeout)
-    changes = changes.select("snapshot_id", "id", F.timestamp_micros("start").alias("snapshot_at"), "old_price", "new_price")
-    run_stream(changes.writeStream.outputMode("update").foreachBatch(
-        lambda batch, batch_id: write_changes(batch, f"{work_dir}/price_drops", batch_id)), f"{work_dir}/_checkpoints/price_drops", trigger)
+    version = F.struct("snapshot_at", "received_at", "snapshot_id", "last_price", F.col("days_exposition").isNull().alias("is_open"))
+    versions = message_stream(spark, work_dir).groupBy("id").agg(F.collect_set(version).alias("versions"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        touched = batch.join(extracted, "id", "left")
+        write_changes(touched.select("id", drops(F.array_sort("versions"), F.col("extracted_price")).alias("drops")),
+                      f"{work_dir}/price_drops", batch_id)
+
+    run_stream(versions.writeStream.outputMode("update").foreachBatch(write), f"{work_dir}/_checkpoints/price_drops", trigger)
 
 
 def price_drops(spark: SparkSession, work_dir: str) -> DataFrame:
     """The price drops as of the last finished batch."""
-    return newest_rows(spark, f"{work_dir}/price_drops", "snapshot_id", DROPS).where("new_price IS NOT NULL")
+    return (newest_rows(spark, f"{work_dir}/price_drops", "id", DROPS_OF_LISTING).select("id", F.inline("drops"))
+            .select("snapshot_id", "id", "snapshot_at", "old_price", "new_price"))
 
 
 def stream_price_drops(spark: SparkSession, tables_dir: str, work_dir: str | None = None, source: str | None = None) -> DataFrame:

@@ -42,10 +42,14 @@ def test_late_messages_and_stops_change_nothing(spark, scratch):
     assert seen[0] - expected  # some drops were altered or withdrawn
 
 
-def test_a_message_in_between_withdraws_a_drop():
-    first, last = (1, 1, 10, 90.0, True), (5, 5, 11, 80.0, True)
-    assert price_drops.drops([first, last], 100.0) == {10: (1, 100.0, 90.0), 11: (5, 90.0, 80.0)}
-    assert price_drops.drops([first, (3, 9, 12, 70.0, False), last], None) == {}
+def test_a_message_in_between_withdraws_a_drop(spark):
+    def found(versions, extracted):
+        rows = spark.createDataFrame([(versions, extracted)], "v array<struct<snapshot_at:timestamp,received_at:timestamp,"
+                                     "snapshot_id:bigint,last_price:double,is_open:boolean>>, p double")
+        return [(d.snapshot_id, d.old_price, d.new_price) for d in rows.select(price_drops.drops(F.col("v"), F.col("p")).alias("d")).first().d]
+    first, between, last = (None, None, 10, 90.0, True), (None, None, 12, 70.0, False), (None, None, 11, 80.0, True)
+    assert found([first, last], 100.0) == [(10, 100.0, 90.0), (11, 90.0, 80.0)]
+    assert found([first, between, last], None) == []
 
 
 def test_change_log_keeps_the_newest_row_across_snapshots(spark, scratch):
