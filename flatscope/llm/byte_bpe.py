@@ -18,7 +18,7 @@ Decoding joins token rows with the vocabulary and concatenates their bytes in
 token order.
 
 Texts repeat their words, so a worker keeps the words it has encoded, up to a
-fixed number.
+fixed number of bytes.
 """
 
 from __future__ import annotations
@@ -38,7 +38,8 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
 BATCH_CHARS = 2_000_000
-KEPT_WORDS = 600_000
+KEPT_BYTES = 80_000_000  # of encoded words, with what Python needs to hold them
+_WORD_OVERHEAD = 200
 WORDS_PER_QUERY = 8_000
 LONG_WORD_BYTES = 100
 LONG_WORDS_BYTES = 200_000  # of long words contracted together
@@ -96,11 +97,9 @@ ORDER BY word, pos
 """
 
 _DECODE = """
-SELECT text_no, string_agg(shown, '')
-FROM (SELECT t.word AS text_no, v.shown
-      FROM start_tokens t JOIN vocabulary v ON v.id = t.token
-      ORDER BY t.word, t.pos)
-GROUP BY text_no
+SELECT t.word, string_agg(v.shown, '' ORDER BY t.pos)
+FROM start_tokens t JOIN vocabulary v ON v.id = t.token
+GROUP BY t.word
 """
 
 
@@ -124,6 +123,7 @@ class WordCodec:
         self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int32)
         self.single = {token: np.int32(i).tobytes() for token, i in ranks.items()}
         self.encoded: dict[str, bytes] = {}
+        self.kept = 0
         self.split = regex.compile(SPLIT_PATTERN).findall
         pairs = np.array([(ranks[t[:k]], ranks[t[k:]], i) for t, i in ranks.items()
                           for k in range(1, len(t)) if t[:k] in ranks and t[k:] in ranks],
@@ -175,16 +175,18 @@ class WordCodec:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text."""
-        if len(self.encoded) > KEPT_WORDS:
+        if self.kept > KEPT_BYTES:
             self.encoded.clear()
+            self.kept = 0
         words = [self.split(t) for t in texts]
         new = list(set().union(*words).difference(self.encoded))
         for i in range(0, len(new), WORDS_PER_QUERY):
             self._learn(new[i:i + WORDS_PER_QUERY])
+        self.kept += sum(_WORD_OVERHEAD + 5 * len(w) for w in new)
         return [np.frombuffer(b"".join(map(self.encoded.__getitem__, own)), dtype=np.int32) for own in words]
 
     def decode(self, texts: list[np.ndarray]) -> list[bytes]:
-        """The bytes of each text, from its ids. The single thread aggregates rows in their order."""
+        """The bytes of each text, from its ids."""
         self._store_tokens(np.concatenate([np.zeros(0, np.int32), *texts]), np.array([len(t) for t in texts]))
         shown = dict(self.db.execute(_DECODE).fetchall())
         return [shown.get(i, "").encode("utf-16-le")[::2] for i in range(len(texts))]
@@ -242,3 +244,26 @@ def decoder(spark: SparkSession, rank_file: bytes) -> Callable[[Column], Column]
             yield pa.array([raw for part in _by_size([4 * len(t) for t in texts])
                             for raw in codec.decode(texts[part])], type=pa.binary())
     return decode
+
+
+def round_trip(spark: SparkSession, rank_file: bytes) -> Callable[[Column], Column]:
+    """A column function from a string to its token ids and the bytes that they decode to.
+
+    Both come from one worker per task, which holds the vocabulary once. Null and
+    empty texts have no ids and no bytes.
+    """
+    shared = spark.sparkContext.broadcast(rank_file)
+
+    @F.arrow_udf("struct<ids:array<int>,decoded:binary>")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        codec = _codec(shared.value)
+        for batch in batches:
+            texts, ids, decoded = [t or "" for t in batch.to_pylist()], [np.zeros(0, np.int32)], []
+            for part in _by_size([len(t) for t in texts]):
+                found = codec.encode(texts[part])
+                ids += found
+                decoded += codec.decode(found)
+            ends = np.cumsum([len(i) for i in ids], dtype=np.int64).astype(np.int32)
+            yield pa.StructArray.from_arrays([pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids))),
+                                              pa.array(decoded, type=pa.binary())], ["ids", "decoded"])
+    return both.asNondeterministic()

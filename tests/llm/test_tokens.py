@@ -1,3 +1,4 @@
+import hashlib
 import os
 import random
 
@@ -23,6 +24,24 @@ def test_encoding_and_decoding(spark):
     assert {r.doc_id: bytes(r.raw) for r in rows} == {i: (t or "").encode() for i, t in enumerate(texts)}
 
 
+def test_digests_of_both_results(spark, scratch):
+    texts = [*ODD_TEXTS, *(text(i, 50) for i in range(20))]
+    documents(spark, [(i, t, "s") for i, t in enumerate(texts)]).write.parquet(f"{scratch}/documents.parquet")
+    encode, digest = _reference().encode_ordinary, lambda raw: hashlib.sha256(raw).hexdigest()
+    for r in jobs.encode_documents(spark, scratch).collect():
+        t = texts[r.doc_id] or ""
+        ids = encode(t)
+        assert (r.n_tokens, r.ids_sha256, r.decoded_sha256) == (len(ids), digest(" ".join(map(str, ids)).encode()), digest(t.encode()))
+
+
+def test_forgotten_words_are_encoded_again(monkeypatch):
+    monkeypatch.setattr(byte_bpe, "KEPT_BYTES", 3_000)
+    codec, encode = byte_bpe.WordCodec(jobs.rank_file()), _reference().encode_ordinary
+    for i in range(10):
+        assert codec.encode([text(i, 40)])[0].tolist() == encode(text(i, 40))
+        assert len(codec.encoded) < 100
+
+
 def test_white_space_between_words():
     codec, encode = byte_bpe.WordCodec(jobs.rank_file()), _reference().encode_ordinary
     rng = random.Random(5)
