@@ -9,9 +9,15 @@ inner product with the query.
 
 Centroids, and the share of entries that a search visits, are fitted on a
 bounded sample: the share is what sample queries need to find the wanted part
-of their true neighbours. Every vector is indexed. A cell with many entries is
-cut into pieces, and the queries that visit it into blocks. Each piece is ranked
-for each block separately, so no task holds more than one of both.
+of their true neighbours. Every vector is indexed.
+
+Neighbouring cells share a shelf of bounded size, and a very full cell has several
+shelves. A query goes once to each shelf that holds cells it visits, and the
+queries of a shelf are cut into blocks, so no task holds more than one shelf and one
+block. Queries visit their best cells in a first round and several times more entries
+in each later one. They take along the score of the last neighbour they would keep, and
+a shelf returns only entries that reach it. So the rows that a query collects
+hardly grow with the number of vectors.
 """
 
 from __future__ import annotations
@@ -23,7 +29,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flatscope.llm.common import stored
@@ -31,8 +37,10 @@ from flatscope.llm.common import stored
 SAMPLE = 10_000
 SAMPLE_QUERIES = 200
 ENTRIES_PER_CELL = 500
-ENTRIES_PER_TASK_GROUP = 4_000
-QUERIES_PER_TASK_GROUP = 4_000
+ENTRIES_PER_SHELF = 40_000
+QUERIES_PER_BLOCK = 4_000
+SCORES_AT_ONCE = 2_000_000
+FIRST_VISIT, VISIT_GROWTH = 2_000, 8  # entries in the first round, and how many times more after each next one
 MOST_CENTROIDS = 512
 
 
@@ -45,17 +53,18 @@ class MultiIndex:
     entries: np.ndarray
     visited: int
 
-    def cells_for(self, query: np.ndarray) -> list[int]:
-        """Non-empty cells to search, best first."""
+    def cells_for(self, query: np.ndarray, start: int, end: int) -> list[int]:
+        """Non-empty cells, best first, from the ``start``-th entry met to the ``end``-th."""
         cut = self.left.shape[1]
         a, b = self.left @ query[:cut], self.right @ query[cut:]
         order_a, order_b = np.argsort(-a, kind="stable"), np.argsort(-b, kind="stable")
         heap, found, total = [(-(a[order_a[0]] + b[order_b[0]]), 0, 0)], [], 0
-        while heap and total < self.visited:
+        while heap and total < end:
             _, i, j = heapq.heappop(heap)
             cell = int(order_a[i]) * len(b) + int(order_b[j])
             if self.entries[cell]:
-                found.append(cell)
+                if total >= start:
+                    found.append(cell)
                 total += int(self.entries[cell])
             if j + 1 < len(b):
                 heapq.heappush(heap, (-(a[order_a[i]] + b[order_b[j + 1]]), i, j + 1))
@@ -94,7 +103,7 @@ def _share_to_visit(sample: np.ndarray, left: np.ndarray, right: np.ndarray, k:
     for i in range(0, len(sample), max(1, len(sample) // SAMPLE_QUERIES)):
         score = sample @ sample[i]
         score[i] = -np.inf
-        order = everything.cells_for(sample[i])
+        order = everything.cells_for(sample[i], 0, len(sample))
         met = np.zeros(len(entries), dtype=np.int64)
         met[order] = np.cumsum(entries[order])
         needed.append(met[cells[np.argsort(-score, kind="stable")[:k]]])
@@ -115,14 +124,14 @@ def _matrix(column: pd.Series) -> np.ndarray:
 
 
 def build(spark: SparkSession, vectors: DataFrame, k: int, recall: float) -> tuple[DataFrame, MultiIndex | None]:
-    """Index ``vectors``; returns them with their ``cell`` and ``piece``, and the index (none for no vectors).
+    """Index ``vectors``; returns them with their ``cell``, and the index (none for no vectors).
 
     All vectors must have the length that most of the sample has; others are left out.
     """
     good = usable(vectors)
     sample = good.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).toPandas()["embedding"]
     if not len(sample):
-        return good.withColumns({"cell": F.lit(0), "piece": F.lit(0)}), None
+        return good.withColumn("cell", F.lit(0)), None
     dim = int(sample.map(len).mode()[0])
     points = _matrix(sample[sample.map(len) == dim])
     good = good.where(F.size("embedding") == dim)
@@ -143,6 +152,30 @@ def build(spark: SparkSession, vectors: DataFrame, k: int, recall: float) -> tup
     return placed, MultiIndex(left, right, entries, visited)
 
 
+def _reaching(entries: pd.DataFrame, queries: pd.DataFrame, k: int) -> pd.DataFrame:
+    """The best ``k`` entries of one shelf for each query, of those in its cells that reach its least score."""
+    nothing = pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+    if not len(entries) or not len(queries):
+        return nothing
+    ids, points, cells = entries["vec_id"].to_numpy(), _matrix(entries["embedding"]), entries["cell"].to_numpy()
+    own, asked, least = queries["query_id"].to_numpy(), _matrix(queries["query"]), queries["least"].to_numpy(dtype=float)
+    visits = queries["cells"].explode().astype(int).to_numpy()
+    visitor = np.repeat(np.arange(len(queries)), queries["cells"].map(len))
+    best, found = np.full((len(queries), k), -np.inf), [nothing]
+    for cell in np.unique(visits):
+        here, visitors = np.flatnonzero(cells == cell), visitor[visits == cell]
+        for part in np.array_split(visitors, -(-len(visitors) * max(1, len(here)) // SCORES_AT_ONCE)):
+            # One sum per pair in a fixed order, so equal vectors get equal scores.
+            scores = np.einsum("id,jd->ij", asked[part], points[here], optimize=False)
+            scores[own[part][:, None] == ids[here]] = -np.inf
+            best[part] = -np.partition(-np.hstack([best[part], scores]), k - 1, axis=1)[:, :k]
+            needed = np.maximum(least[part], best[part].min(axis=1))[:, None]
+            i, j = np.nonzero((scores >= needed) & np.isfinite(scores))
+            found.append(pd.DataFrame({"query_id": own[part][i], "vec_id": ids[here][j], "score": scores[i, j]}))
+    rows = pd.concat([f for f in found if len(f)] or [nothing]).sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True])
+    return rows[rows.groupby("query_id").cumcount() < k]
+
+
 def search(spark: SparkSession, vectors: DataFrame, is_query: F.Column, k: int = 20,
            recall: float = 0.97) -> DataFrame:
     """The ``k`` nearest vectors to each vector that ``is_query`` selects, by inner product.
@@ -150,52 +183,57 @@ def search(spark: SparkSession, vectors: DataFrame, is_query: F.Column, k: int =
     Takes ``vec_id`` and ``embedding`` and returns ``query_id``, ``rank`` (from
     1), ``vec_id`` and ``score``. A vector is not its own neighbour. Ties go to
     the smaller id. Vectors that are null or zero, or hold nulls or values that
-    are not finite, are neither queries nor neighbours. ``recall`` is the part
-    of the true neighbours that sample queries must find.
+    are not finite, are neither queries nor neighbours, and neither are those of
+    another length than most. ``recall`` is the part of the true neighbours that
+    sample queries must find.
     """
     placed, index = build(spark, vectors, k, recall)
     if index is None:
         return placed.select(F.col("vec_id").alias("query_id"), F.lit(0).alias("rank"), "vec_id",
                              F.lit(0.0).alias("score"))
-    shared = spark.sparkContext.broadcast(index)
-    asked = placed.where(is_query)
-    blocks = max(1, -(-asked.count() // QUERIES_PER_TASK_GROUP))
-    pieces = np.ceil(index.entries / ENTRIES_PER_TASK_GROUP).astype(int)
-
-    @F.arrow_udf("array<struct<cell:int,piece:int>>")
-    def cells(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    before = np.cumsum(index.entries) - index.entries
+    first, shelves = before // ENTRIES_PER_SHELF, np.maximum(1, -(-index.entries // ENTRIES_PER_SHELF))
+    shared = spark.sparkContext.broadcast((index, first, shelves))
+    full = np.flatnonzero(index.entries)
+    of_cell = spark.createDataFrame(pd.DataFrame({"cell": full, "first": first[full], "shelves": shelves[full]}),
+                                    "cell int, first int, shelves int")  # at most MOST_CENTROIDS squared rows
+    entries = placed.join(F.broadcast(of_cell), "cell").select(
+        "vec_id", "embedding", "cell", (F.col("first") + F.pmod(F.xxhash64("vec_id"), F.col("shelves"))).alias("shelf"))
+    asked = placed.where(is_query).select(F.col("vec_id").alias("query_id"), F.col("embedding").alias("query"))
+    best = asked.select("query_id", F.lit(None).cast("bigint").alias("vec_id"), F.lit(None).cast("double").alias("score")).limit(0)
+    in_order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    seen = 0
+    while seen < index.visited:
+        upto = min(index.visited, max(FIRST_VISIT, seen * VISIT_GROWTH))
+        least = best.groupBy("query_id").agg(F.when(F.count(F.lit(1)) >= k, F.min("score")).alias("least"))
+        new = _visit(entries, asked.join(least, "query_id", "left").fillna(float("-inf"), ["least"]), shared, seen, upto, k)
+        best = stored(spark, best.unionByName(new).withColumn("rank", F.row_number().over(in_order))
+                      .where(F.col("rank") <= k).select("query_id", "vec_id", "score"), "nearest-vectors")
+        seen = upto
+    return best.select("query_id", F.row_number().over(in_order).alias("rank"), "vec_id", "score")
+
+
+def _visit(entries: DataFrame, queries: DataFrame, shared, start: int, end: int, k: int) -> DataFrame:
+    """What each query finds in the cells that it meets from its ``start``-th entry to its ``end``-th."""
+    @F.arrow_udf("array<struct<shelf:bigint,cells:array<int>>>")
+    def shelves_for(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        index, first, shelves = shared.value
+        kind = pa.list_(pa.struct([("shelf", pa.int64()), ("cells", pa.list_(pa.int32()))]))
         for batch in batches:
-            yield pa.array([[{"cell": c, "piece": p} for c in shared.value.cells_for(np.array(q, dtype=float))
-                             for p in range(pieces[c])] for q in batch.to_pylist()],
-                           type=pa.list_(pa.struct([("cell", pa.int32()), ("piece", pa.int32())])))
-
-    piece_count = spark.createDataFrame([(i, int(p)) for i, p in enumerate(pieces) if p > 1], "cell int, pieces int")
-    entries = (placed.join(F.broadcast(piece_count), "cell", "left")
-               .withColumn("piece", F.pmod(F.xxhash64("vec_id"), F.coalesce("pieces", F.lit(1))).cast("int"))
-               .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))))
-    queries = (asked.select("vec_id", "embedding", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int").alias("block"),
-                            F.explode(cells("embedding")).alias("to"))
-               .select("vec_id", "embedding", "to.cell", "to.piece", "block"))
-
-    def best(entry: pd.DataFrame, query: pd.DataFrame) -> pd.DataFrame:
-        if not len(entry) or not len(query):
-            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-        entry = entry.sort_values("vec_id", kind="stable")
-        ids, points, out = entry["vec_id"].to_numpy(), _matrix(entry["embedding"]), []
-        for start in range(0, len(query), 500):
-            part = query.iloc[start:start + 500]
-            # One sum per pair in a fixed order, so equal vectors get equal scores.
-            scores = np.einsum("id,jd->ij", _matrix(part["query"]), points, optimize=False)
-            for own, row in zip(part["query_id"], scores):
-                row[ids == own] = -np.inf
-                top = np.argsort(-row, kind="stable")[:k]
-                top = top[np.isfinite(row[top])]
-                out.append(pd.DataFrame({"query_id": own, "vec_id": ids[top], "score": row[top]}))
-        return pd.concat(out)
-
-    # Both sides come from one table, and a cogroup needs columns of its own for each.
-    queries = queries.toDF("query_id", "query", "to_cell", "to_piece", "to_block")
-    found = (entries.groupBy("cell", "piece", "block").cogroup(queries.groupBy("to_cell", "to_piece", "to_block"))
-             .applyInPandas(best, "query_id bigint, vec_id bigint, score double"))
-    return (found.selectExpr("query_id", "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS rank",
-                             "vec_id", "score").where(F.col("rank") <= k))
+            out = []
+            for query in batch.to_pylist():
+                on_shelf: dict[int, list[int]] = {}
+                for cell in index.cells_for(np.array(query, dtype=float), start, end):
+                    for shelf in range(first[cell], first[cell] + shelves[cell]):
+                        on_shelf.setdefault(shelf, []).append(cell)
+                out.append([{"shelf": shelf, "cells": cells} for shelf, cells in on_shelf.items()])
+            yield pa.array(out, type=kind)
+
+    sent = queries.select("query_id", "query", "least", F.explode(shelves_for("query")).alias("to")).select(
+        "query_id", "query", "least", "to.cells", F.col("to.shelf").alias("to_shelf"))
+    blocks = (sent.groupBy("to_shelf").agg(F.ceil(F.count(F.lit(1)) / QUERIES_PER_BLOCK).cast("int").alias("blocks")))
+    sent = sent.join(blocks, "to_shelf").withColumn("to_block", F.pmod(F.xxhash64("query_id"), F.col("blocks")).cast("int")).drop("blocks")
+    needed = (entries.join(blocks.withColumnRenamed("to_shelf", "shelf"), "shelf")
+              .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).drop("blocks"))
+    return (needed.groupBy("shelf", "block").cogroup(sent.groupBy("to_shelf", "to_block"))
+            .applyInPandas(lambda entries, queries: _reaching(entries, queries, k), "query_id bigint, vec_id bigint, score double"))

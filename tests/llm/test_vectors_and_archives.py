@@ -39,13 +39,16 @@ def test_no_task_group_holds_all_queries(spark, monkeypatch):
     whole, sizes, grouped = search(), [], PandasCogroupedOps.applyInPandas
 
     def counted(self, function, schema):
-        keys = [F.col(c) for c in ("to_cell", "to_piece", "to_block") if c in self._gd2._df.columns]
+        keys = [F.col(c) for c in ("to_shelf", "to_block") if c in self._gd2._df.columns]
         sizes.append(self._gd2._df.groupBy(*keys).count().agg(F.max("count")).first()[0])
         return grouped(self, function, schema)
     monkeypatch.setattr(PandasCogroupedOps, "applyInPandas", counted)
-    monkeypatch.setattr(multi_index, "QUERIES_PER_TASK_GROUP", 50, raising=False)
+    monkeypatch.setattr(multi_index, "QUERIES_PER_BLOCK", 50)
+    monkeypatch.setattr(multi_index, "ENTRIES_PER_SHELF", 70)
+    monkeypatch.setattr(multi_index, "FIRST_VISIT", 40)
+    monkeypatch.setattr(multi_index, "VISIT_GROWTH", 3)
     assert search() == whole
-    assert sizes[0] <= 100
+    assert len(sizes) > 2 and max(s or 0 for s in sizes) <= 100  # a round can be without visits
 
 
 def test_few_vectors(spark):
