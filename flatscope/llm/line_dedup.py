@@ -4,7 +4,7 @@ A line is the set of its words. Words are ordered from rare to common, and two
 lines of Jaccard similarity ``t`` must then share a word among the first few of
 each (prefix filter). Shared words only lead to a candidate if the two sizes
 allow the similarity (length filter), if enough words follow the shared one in
-both lines (positional filter), and if a 128-bit parity sketch doesn't already
+both lines (positional filter), and if a 64-bit parity sketch doesn't already
 show too many differing words. Candidates are verified on the full word sets.
 
 A line needs just one earlier match to go. Lines are first compared with the
@@ -24,13 +24,12 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flatscope.llm.common import stored
+from flatscope.llm.common import discard, stored
 from flatscope.operators.lookups import sized_broadcast
 from flatscope.session import fresh_dir
 
 _CLASSES = 65536
 _FEW_OPEN = 256  # so many open lines of a word may be compared with all its lines
-_SKETCH = ("sketch_a", "sketch_b")
 _HAS_WORD = r"[^\x20\x09-\x0D]"
 
 
@@ -58,17 +57,15 @@ def _rare_first(words: DataFrame) -> Column:
                                     + w.bitwiseAND(F.lit((1 << 32) - 1))))
 
 
-def _parity(half: int) -> Column:
-    """64 of the sketch's bits: each word flips one, so two sketches differ in no more bits than their lines in words."""
-    def flip(bits: Column, word: Column) -> Column:
-        place = F.pmod(word, F.lit(128)).cast("int") - 64 * half
-        return F.when(place.between(0, 63), bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), place))).otherwise(bits)
+def _parity() -> Column:
+    """A 64-bit sketch: each word flips one bit, so two sketches differ in no more bits than their lines in words."""
+    flip = lambda bits, word: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(word, F.lit(64)).cast("int")))
     return F.aggregate("words", F.lit(0).cast("bigint"), flip)
 
 
 def _differ() -> Column:
     """In how many words the lines of two postings differ at least."""
-    return sum(F.bit_count(F.col(f"x.{c}").bitwiseXOR(F.col(f"y.{c}"))) for c in _SKETCH)
+    return F.bit_count(F.col("x.sketch").bitwiseXOR(F.col("y.sketch")))
 
 
 def _possible(similarity: float) -> Column:
@@ -96,25 +93,30 @@ def _matched(spark: SparkSession, later: DataFrame, earlier: DataFrame, lines: D
     other = words.select(F.col("line").alias("other"), F.col("words").alias("other_words"))
     shared = F.size(F.array_intersect("words", "other_words"))
     similar = shared >= similarity * (F.size("words") + F.size("other_words") - shared) - 1e-9
-    return stored(spark, pairs.join(words, "line").join(other, "other").where(similar).select("line").distinct(), "line-matches")
+    matches = stored(spark, pairs.join(words, "line").join(other, "other").where(similar).select("line").distinct(), "line-matches")
+    for spent in (pairs, asked, words):
+        discard(spark, spent)
+    return matches
 
 
 def _matches(spark: SparkSession, postings: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
     """Lines that are similar to an earlier one: first by each word's earliest lines, then the rest by all lines."""
-    heads = (postings.groupBy("word").agg(F.min(F.struct("doc_id", "line_no", "line", *_SKETCH, "n", "place")).alias("head"))
+    heads = (postings.groupBy("word").agg(F.min(F.struct("doc_id", "line_no", "line", "sketch", "n", "place")).alias("head"))
              .select("word", "head.*"))
     settled = _matched(spark, postings, heads, lines, similarity)
-    crowded, heads_per_word = postings, 16
+    crowded, heads_per_word, spent = postings, 16, []
     while True:
         left = crowded.join(sized_broadcast(settled), "line", "left_anti")
         counts = stored(spark, left.groupBy("word").agg(F.count(F.lit(1)).alias("open")).where(F.col("open") > _FEW_OPEN), "open-words")
         if counts.isEmpty():
             break
         left = stored(spark, left.join(sized_broadcast(counts), "word"), "open-postings")
+        for table in spent:
+            discard(spark, table)
         place = F.row_number().over(Window.partitionBy("word").orderBy("doc_id", "line_no"))
         heads = stored(spark, left.withColumn("turn", place).where(F.col("turn") <= heads_per_word).drop("turn"), "open-heads")
         found = _matched(spark, left, sized_broadcast(heads), lines, similarity, likeliest=True)
-        settled = stored(spark, settled.union(found), "settled-lines")
+        settled, spent = stored(spark, settled.union(found), "settled-lines"), [left, heads, counts]
         # Words whose open lines were all compared with each other are done.
         crowded, heads_per_word = left.where(F.col("open") > heads_per_word).drop("open"), 8 * heads_per_word
     still_open = postings.join(sized_broadcast(settled), "line", "left_anti")
@@ -124,13 +126,15 @@ def _matches(spark: SparkSession, postings: DataFrame, lines: DataFrame, similar
 @contextmanager
 def _dealt_by_word(spark: SparkSession, postings: DataFrame) -> Iterator[DataFrame]:
     """``postings`` as a table in buckets by word, so that grouping and joining by word move no rows again."""
-    name, buckets = f"postings_{uuid.uuid4().hex}", int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (postings.repartition(buckets, "word").write.bucketBy(buckets, "word")
-     .option("path", fresh_dir(spark, "line-postings")).saveAsTable(name))
+    name, buckets, path = f"postings_{uuid.uuid4().hex}", int(spark.conf.get("spark.sql.shuffle.partitions")), fresh_dir(spark, "line-postings")
+    (postings.repartition(buckets, "word").write.bucketBy(buckets, "word").sortBy("word").option("path", path).saveAsTable(name))
+    table = spark.table(name)
+    table._stored_at = path
     try:
-        yield spark.table(name)
+        yield table
     finally:
         spark.sql(f"DROP TABLE {name}")
+        discard(spark, table)
 
 
 def repeated_lines(spark: SparkSession, docs: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -143,18 +147,23 @@ def repeated_lines(spark: SparkSession, docs: DataFrame, similarity: float = 0.8
     rows = (docs.where("doc_id IS NOT NULL")
             .select("doc_id", F.xxhash64("text").alias("text_id"), F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
             .where(F.col("text").rlike(_HAS_WORD)).withColumn("line", F.xxhash64("text")))
-    lines = stored(spark, rows.groupBy("line").agg(
-        F.min(F.struct("doc_id", "line_no")).alias("first"), F.count(F.lit(1)).alias("copies"),
-        F.any_value("text").alias("text")).select("line", "first", "copies", _words(F.col("text")).alias("words")), "lines")
+    here = F.struct("doc_id", "line_no")
+    copied = stored(spark, rows.groupBy("line").agg(F.min(here).alias("first"), F.count(F.lit(1)).alias("copies"))
+                    .where("copies > 1"), "copied-lines")
+    # Most lines occur once, and their words never move. Equal rows can hold the first copy of a line more than once.
+    found = stored(spark, rows.join(sized_broadcast(copied.select("line", "first")), "line", "left")
+                   .where(F.col("first").isNull() | (here == F.col("first")))
+                   .select("line", "doc_id", "line_no", F.col("first").isNotNull().alias("copied"), _words(F.col("text")).alias("words")), "lines")
+    lines = found.where("NOT copied").union(found.where("copied").dropDuplicates(["line"])).drop("copied")
     n = F.size("words")
     prefix = F.slice("words", F.lit(1), (n - F.ceil(similarity * n - 1e-9) + 1).cast("int"))
-    with _dealt_by_word(spark, lines.select("line", "first.*", *[_parity(i).alias(c) for i, c in enumerate(_SKETCH)], _rare_first(lines).alias("words"))
-                        .select("line", "doc_id", "line_no", *_SKETCH, n.alias("n"),
+    with _dealt_by_word(spark, lines.select("line", "doc_id", "line_no", _parity().alias("sketch"), _rare_first(lines).alias("words"))
+                        .select("line", "doc_id", "line_no", "sketch", n.alias("n"),
                                 F.posexplode(prefix).alias("place", "word"))) as postings:
         matched = _matches(spark, postings, lines, similarity).withColumn("matched", F.lit(True))
-    repeated = stored(spark, lines.select("line", "first", "copies").join(sized_broadcast(matched), "line", "left")
-                      .where("matched OR copies > 1"), "repeated-lines")
-    here = F.struct("doc_id", "line_no")
+    repeated = stored(spark, copied.select("line", "first").join(matched, "line", "full"), "repeated-lines")
+    for spent in (found, copied):
+        discard(spark, spent)
     return (rows.drop("text").join(sized_broadcast(repeated), "line")
             .where(F.col("matched").isNotNull() | (here != F.col("first"))).select("doc_id", "text_id", "line_no"))
 
