@@ -4,7 +4,7 @@ A line is the set of its words. Words are ordered from rare to common, and two
 lines of Jaccard similarity ``t`` must then share a word among the first few of
 each (prefix filter). Shared words only lead to a candidate if the two sizes
 allow the similarity (length filter), if enough words follow the shared one in
-both lines (positional filter), and if a 64-bit parity sketch doesn't already
+both lines (positional filter), and if a 128-bit parity sketch doesn't already
 show too many differing words. Candidates are verified on the full word sets.
 
 A line needs just one earlier match to go. Lines are first compared with the
@@ -30,6 +30,7 @@ from flatscope.session import fresh_dir
 
 _CLASSES = 65536
 _FEW_OPEN = 256  # so many open lines of a word may be compared with all its lines
+_SKETCH = ("sketch_a", "sketch_b")
 _HAS_WORD = r"[^\x20\x09-\x0D]"
 
 
@@ -57,15 +58,17 @@ def _rare_first(words: DataFrame) -> Column:
                                     + w.bitwiseAND(F.lit((1 << 32) - 1))))
 
 
-def _parity() -> Column:
-    """A 64-bit sketch: each word flips one bit, so two sketches differ in no more bits than their lines in words."""
-    flip = lambda bits, word: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(word, F.lit(64)).cast("int")))
+def _parity(half: int) -> Column:
+    """64 of the sketch's bits: each word flips one, so two sketches differ in no more bits than their lines in words."""
+    def flip(bits: Column, word: Column) -> Column:
+        place = F.pmod(word, F.lit(128)).cast("int") - 64 * half
+        return F.when(place.between(0, 63), bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), place))).otherwise(bits)
     return F.aggregate("words", F.lit(0).cast("bigint"), flip)
 
 
 def _differ() -> Column:
     """In how many words the lines of two postings differ at least."""
-    return F.bit_count(F.col("x.sketch").bitwiseXOR(F.col("y.sketch")))
+    return sum(F.bit_count(F.col(f"x.{c}").bitwiseXOR(F.col(f"y.{c}"))) for c in _SKETCH)
 
 
 def _possible(similarity: float) -> Column:
@@ -101,7 +104,7 @@ def _matched(spark: SparkSession, later: DataFrame, earlier: DataFrame, lines: D
 
 def _matches(spark: SparkSession, postings: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
     """Lines that are similar to an earlier one: first by each word's earliest lines, then the rest by all lines."""
-    heads = (postings.groupBy("word").agg(F.min(F.struct("doc_id", "line_no", "line", "sketch", "n", "place")).alias("head"))
+    heads = (postings.groupBy("word").agg(F.min(F.struct("doc_id", "line_no", "line", *_SKETCH, "n", "place")).alias("head"))
              .select("word", "head.*"))
     settled = _matched(spark, postings, heads, lines, similarity)
     crowded, heads_per_word, spent = postings, 16, []
@@ -157,8 +160,8 @@ def repeated_lines(spark: SparkSession, docs: DataFrame, similarity: float = 0.8
     lines = found.where("NOT copied").union(found.where("copied").dropDuplicates(["line"])).drop("copied")
     n = F.size("words")
     prefix = F.slice("words", F.lit(1), (n - F.ceil(similarity * n - 1e-9) + 1).cast("int"))
-    with _dealt_by_word(spark, lines.select("line", "doc_id", "line_no", _parity().alias("sketch"), _rare_first(lines).alias("words"))
-                        .select("line", "doc_id", "line_no", "sketch", n.alias("n"),
+    with _dealt_by_word(spark, lines.select("line", "doc_id", "line_no", *[_parity(i).alias(c) for i, c in enumerate(_SKETCH)], _rare_first(lines).alias("words"))
+                        .select("line", "doc_id", "line_no", *_SKETCH, n.alias("n"),
                                 F.posexplode(prefix).alias("place", "word"))) as postings:
         matched = _matches(spark, postings, lines, similarity).withColumn("matched", F.lit(True))
     repeated = stored(spark, copied.select("line", "first").join(matched, "line", "full"), "repeated-lines")
