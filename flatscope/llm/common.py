@@ -18,13 +18,13 @@ def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def stored(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` to a new folder that all executors share, and return it as read back.
+def stored(spark: SparkSession, df: DataFrame, purpose: str, **options) -> DataFrame:
+    """Write ``df`` to a new folder that all executors share, with Parquet ``options``, and return it as read back.
 
     Later steps then neither repeat the work nor depend on the executors that did it.
     """
     path = fresh_dir(spark, purpose)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     table = spark.read.schema(df.schema).parquet(path)
     table._stored_at = path
     return table

@@ -7,26 +7,20 @@ allow the similarity (length filter), if enough words follow the shared one in
 both lines (positional filter), and if a 128-bit parity sketch doesn't already
 show too many differing words. Candidates are verified on the full word sets.
 
-A line needs just one earlier match to go. Lines are first compared with the
-earliest line of each shared word, which settles large groups of near copies
-without forming their pairs. If many lines of a word stay open, because its
-earliest lines are unlike them, they are compared with more and more of the
-earliest open ones. Only lines that this leaves open are compared with
-everything else. All steps are native Spark expressions.
+A line needs just one earlier match to go. Words that many lines share are treated
+first: their lines are compared with the earliest few, then with more and more of the
+earliest ones that are still open. This settles large groups of near copies
+without forming their pairs. A single join then compares the lines left open
+with everything else. All steps are native Spark expressions.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flatscope.llm.common import discard, stored
 from flatscope.operators.lookups import sized_broadcast
-from flatscope.session import fresh_dir
 
 _CLASSES = 65536
 _FEW_OPEN = 256  # so many open lines of a word may be compared with all its lines
@@ -82,12 +76,16 @@ def _possible(similarity: float) -> Column:
 
 
 def _matched(spark: SparkSession, later: DataFrame, earlier: DataFrame, lines: DataFrame, similarity: float,
-             likeliest: bool = False) -> DataFrame:
+             likeliest: bool = False, only_open: bool = False) -> DataFrame:
     """Lines of ``later`` postings that are similar to a line of ``earlier`` postings, checked on all their words.
 
     With ``likeliest``, each line is checked against one other only, the one whose sketch is nearest.
+    With ``only_open``, just the lines with ``is_open`` = 1 are looked for.
     """
-    found = (later.alias("x").join(earlier.alias("y"), _possible(similarity))
+    possible = _possible(similarity)
+    if only_open:  # says x.is_open = 1, but names both sides: so neither is filtered first, and one shuffle serves both
+        possible = possible & (2 * F.col("x.is_open") + F.col("y.is_open") >= 2)
+    found = (later.alias("x").join(earlier.alias("y"), possible)
              .select(F.col("x.line").alias("line"), F.col("y.line").alias("other"), _differ().alias("differ")))
     pairs = stored(spark, found.groupBy("line").agg(F.min(F.struct("differ", "other")).alias("best")).select("line", "best.other")
                    if likeliest else found.select("line", "other").distinct(), "line-pairs")
@@ -103,11 +101,8 @@ def _matched(spark: SparkSession, later: DataFrame, earlier: DataFrame, lines: D
 
 
 def _matches(spark: SparkSession, postings: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
-    """Lines that are similar to an earlier one: first by each word's earliest lines, then the rest by all lines."""
-    heads = (postings.groupBy("word").agg(F.min(F.struct("doc_id", "line_no", "line", *_SKETCH, "n", "place")).alias("head"))
-             .select("word", "head.*"))
-    settled = _matched(spark, postings, heads, lines, similarity)
-    crowded, heads_per_word, spent = postings, 16, []
+    """Lines that are similar to an earlier one: first those of words that many lines share, then all others."""
+    settled, crowded, heads_per_word, spent = spark.createDataFrame([], "line bigint"), postings, 1, []
     while True:
         left = crowded.join(sized_broadcast(settled), "line", "left_anti")
         counts = stored(spark, left.groupBy("word").agg(F.count(F.lit(1)).alias("open")).where(F.col("open") > _FEW_OPEN), "open-words")
@@ -122,22 +117,9 @@ def _matches(spark: SparkSession, postings: DataFrame, lines: DataFrame, similar
         settled, spent = stored(spark, settled.union(found), "settled-lines"), [left, heads, counts]
         # Words whose open lines were all compared with each other are done.
         crowded, heads_per_word = left.where(F.col("open") > heads_per_word).drop("open"), 8 * heads_per_word
-    still_open = postings.join(sized_broadcast(settled), "line", "left_anti")
-    return settled.union(_matched(spark, still_open, postings, lines, similarity))
-
-
-@contextmanager
-def _dealt_by_word(spark: SparkSession, postings: DataFrame) -> Iterator[DataFrame]:
-    """``postings`` as a table in buckets by word, so that grouping and joining by word move no rows again."""
-    name, buckets, path = f"postings_{uuid.uuid4().hex}", int(spark.conf.get("spark.sql.shuffle.partitions")), fresh_dir(spark, "line-postings")
-    (postings.repartition(buckets, "word").write.bucketBy(buckets, "word").sortBy("word").option("path", path).saveAsTable(name))
-    table = spark.table(name)
-    table._stored_at = path
-    try:
-        yield table
-    finally:
-        spark.sql(f"DROP TABLE {name}")
-        discard(spark, table)
+    known = sized_broadcast(settled.withColumn("closed", F.lit(1)))
+    marked = postings.join(known, "line", "left").withColumn("is_open", F.when(F.col("closed").isNull(), 1).otherwise(0)).drop("closed")
+    return settled.union(_matched(spark, marked, marked, lines, similarity, only_open=True))
 
 
 def repeated_lines(spark: SparkSession, docs: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -156,16 +138,17 @@ def repeated_lines(spark: SparkSession, docs: DataFrame, similarity: float = 0.8
     # Most lines occur once, and their words never move. Equal rows can hold the first copy of a line more than once.
     found = stored(spark, rows.join(sized_broadcast(copied.select("line", "first")), "line", "left")
                    .where(F.col("first").isNull() | (here == F.col("first")))
-                   .select("line", "doc_id", "line_no", F.col("first").isNotNull().alias("copied"), _words(F.col("text")).alias("words")), "lines")
+                   .select("line", "doc_id", "line_no", F.col("first").isNotNull().alias("copied"), _words(F.col("text")).alias("words")),
+                   "lines", **{"parquet.dictionary.page.size": 32 << 20})  # words repeat, so their numbers take less room
     lines = found.where("NOT copied").union(found.where("copied").dropDuplicates(["line"])).drop("copied")
     n = F.size("words")
     prefix = F.slice("words", F.lit(1), (n - F.ceil(similarity * n - 1e-9) + 1).cast("int"))
-    with _dealt_by_word(spark, lines.select("line", "doc_id", "line_no", *[_parity(i).alias(c) for i, c in enumerate(_SKETCH)], _rare_first(lines).alias("words"))
-                        .select("line", "doc_id", "line_no", *_SKETCH, n.alias("n"),
-                                F.posexplode(prefix).alias("place", "word"))) as postings:
-        matched = _matches(spark, postings, lines, similarity).withColumn("matched", F.lit(True))
+    ranked = lines.select("line", "doc_id", "line_no", *[_parity(i).alias(c) for i, c in enumerate(_SKETCH)], _rare_first(lines).alias("words"))
+    prefixes = stored(spark, ranked.select("line", "doc_id", "line_no", *_SKETCH, n.alias("n"), prefix.alias("prefix")), "line-prefixes")
+    postings = prefixes.select("line", "doc_id", "line_no", *_SKETCH, "n", F.posexplode("prefix").alias("place", "word"))
+    matched = _matches(spark, postings, lines, similarity).withColumn("matched", F.lit(True))
     repeated = stored(spark, copied.select("line", "first").join(matched, "line", "full"), "repeated-lines")
-    for spent in (found, copied):
+    for spent in (found, copied, prefixes):
         discard(spark, spent)
     return (rows.drop("text").join(sized_broadcast(repeated), "line")
             .where(F.col("matched").isNotNull() | (here != F.col("first"))).select("doc_id", "text_id", "line_no"))

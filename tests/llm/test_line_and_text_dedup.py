@@ -34,8 +34,8 @@ def test_near_copies_after_unlike_lines_form_few_pairs(spark, monkeypatch):
     rows = [(0, "\n".join(shared), "s")] + [(i, " ".join([*shared, f"name{i}"]), "s") for i in range(1, 2001)]
     pairs, stored = [], line_dedup.stored
 
-    def counted(spark, df, purpose):
-        out = stored(spark, df, purpose)
+    def counted(spark, df, purpose, **options):
+        out = stored(spark, df, purpose, **options)
         if purpose == "line-pairs":
             pairs.append(out.count())
         return out
