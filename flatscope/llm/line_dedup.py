@@ -23,7 +23,7 @@ from flatscope.llm.common import discard, stored
 from flatscope.operators.lookups import sized_broadcast
 
 _CLASSES = 65536
-_FEW_OPEN = 256  # so many open lines of a word may be compared with all its lines
+_FEW_OPEN = 1024  # so many open lines of a word may be compared with all its lines
 _SKETCH = ("sketch_a", "sketch_b")
 _HAS_WORD = r"[^\x20\x09-\x0D]"
 
@@ -100,8 +100,14 @@ def _matched(spark: SparkSession, later: DataFrame, earlier: DataFrame, lines: D
     return matches
 
 
-def _matches(spark: SparkSession, postings: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
+def _postings(prefixes: DataFrame) -> DataFrame:
+    """One row per line and word of its prefix."""
+    return prefixes.select(*[c for c in prefixes.columns if c != "prefix"], F.posexplode("prefix").alias("place", "word"))
+
+
+def _matches(spark: SparkSession, prefixes: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
     """Lines that are similar to an earlier one: first those of words that many lines share, then all others."""
+    postings = _postings(prefixes)
     settled, crowded, heads_per_word, spent = spark.createDataFrame([], "line bigint"), postings, 1, []
     while True:
         left = crowded.join(sized_broadcast(settled), "line", "left_anti")
@@ -116,9 +122,10 @@ def _matches(spark: SparkSession, postings: DataFrame, lines: DataFrame, similar
         found = _matched(spark, left, sized_broadcast(heads), lines, similarity, likeliest=True)
         settled, spent = stored(spark, settled.union(found), "settled-lines"), [left, heads, counts]
         # Words whose open lines were all compared with each other are done.
-        crowded, heads_per_word = left.where(F.col("open") > heads_per_word).drop("open"), 8 * heads_per_word
+        crowded, heads_per_word = left.where(F.col("open") > heads_per_word).drop("open"), 32 * heads_per_word
     known = sized_broadcast(settled.withColumn("closed", F.lit(1)))
-    marked = postings.join(known, "line", "left").withColumn("is_open", F.when(F.col("closed").isNull(), 1).otherwise(0)).drop("closed")
+    marked = _postings(prefixes.join(known, "line", "left")
+                       .withColumn("is_open", F.when(F.col("closed").isNull(), 1).otherwise(0)).drop("closed"))
     return settled.union(_matched(spark, marked, marked, lines, similarity, only_open=True))
 
 
@@ -145,8 +152,7 @@ def repeated_lines(spark: SparkSession, docs: DataFrame, similarity: float = 0.8
     prefix = F.slice("words", F.lit(1), (n - F.ceil(similarity * n - 1e-9) + 1).cast("int"))
     ranked = lines.select("line", "doc_id", "line_no", *[_parity(i).alias(c) for i, c in enumerate(_SKETCH)], _rare_first(lines).alias("words"))
     prefixes = stored(spark, ranked.select("line", "doc_id", "line_no", *_SKETCH, n.alias("n"), prefix.alias("prefix")), "line-prefixes")
-    postings = prefixes.select("line", "doc_id", "line_no", *_SKETCH, "n", F.posexplode("prefix").alias("place", "word"))
-    matched = _matches(spark, postings, lines, similarity).withColumn("matched", F.lit(True))
+    matched = _matches(spark, prefixes, lines, similarity).withColumn("matched", F.lit(True))
     repeated = stored(spark, copied.select("line", "first").join(matched, "line", "full"), "repeated-lines")
     for spent in (found, copied, prefixes):
         discard(spark, spent)
