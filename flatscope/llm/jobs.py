@@ -50,11 +50,15 @@ def near_duplicate_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def encode_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document; digests of both results show changes between runs."""
-    both = byte_bpe.round_trip(spark, rank_file(tokenizer_dir))
-    return read(spark, tables_dir, "documents").select("doc_id", both("text").alias("found")).select(
-        "doc_id", F.size("found.ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("found.ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2("found.decoded", 256).alias("decoded_sha256"))
+    found = with_tokens_and_bytes(spark, read(spark, tables_dir, "documents"), rank_file(tokenizer_dir))
+    return found.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
+                        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def with_tokens_and_bytes(spark: SparkSession, docs: DataFrame, ranks: bytes) -> DataFrame:
+    """``doc_id``, the token ids of each whole text, and the bytes that they decode to."""
+    return docs.select("doc_id", byte_bpe.round_trip(spark, ranks)("text").alias("found")).select("doc_id", "found.*")
 
 
 def with_tokens(spark: SparkSession, docs: DataFrame, ranks: bytes) -> DataFrame:

@@ -84,18 +84,20 @@ def solve_multipliers(spark: SparkSession, counts: DataFrame, sizes: dict, docum
     return done | now
 
 
-def mix(spark: SparkSession, docs: DataFrame, weights, share: float = 1.5, most: int = 2) -> DataFrame:
+def mix(spark: SparkSession, docs: DataFrame, weights, share: float = 1.5, most: int = 2, keep: tuple = ()) -> DataFrame:
     """Take about ``share`` times all words of ``docs`` (``doc_id``, ``text``, ``source``), by source weight.
 
     ``weights`` maps the sorted sources to a weight each; there is one weight
     per source, so sources are few. Returns ``doc_id``, ``source``, ``size``
     (words), ``source_size``, ``target`` (words wanted from its source),
     ``copies`` (0 to ``most``) and ``taken`` (words). A null text has no words.
-    Null is a source of its own, and the last one. Texts are read once; later
-    steps see only their sizes.
+    Null is a source of its own, and the last one. Every row counts by itself,
+    also without an id or with one that others have. Columns in ``keep`` are
+    returned too, and can tell such rows apart. An empty table gives an empty result.
+    Texts are read once; later steps see only their sizes.
     """
     sized = stored(spark, docs.select(
-        "doc_id", "source", F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("bigint").alias("size")),
+        "doc_id", "source", F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("bigint").alias("size"), *keep),
         "document-sizes")
     counts = stored(spark, sized.groupBy("source", "size").agg(F.count(F.lit(1)).alias("n")), "size-counts")
     totals = counts.groupBy("source").agg(F.sum(F.col("n") * F.col("size")).alias("words"), F.sum("n").alias("n")).collect()
@@ -111,7 +113,7 @@ def mix(spark: SparkSession, docs: DataFrame, weights, share: float = 1.5, most:
              .withColumn("rate", F.round(_UNIT * _rate(F.col("multiplier"), F.col("size") / F.col("mean"), most)).cast("bigint"))
              .withColumn("deal", F.xxhash64("doc_id")))
     passed = lambda total: F.floor((total + _UNIT // 2) / _UNIT)
-    return (with_total_before(spark, rated, ["source"], ["size", "deal", "doc_id"], "rate")
+    return (with_total_before(spark, rated, ["source"], ["size", "deal", "doc_id", *keep], "rate")
             .withColumn("copies", (passed(F.col("total_before") + F.col("rate")) - passed(F.col("total_before"))).cast("int"))
             .select("doc_id", "source", "size", "source_size", "target", "copies",
-                    (F.col("copies") * F.col("size")).alias("taken")))
+                    (F.col("copies") * F.col("size")).alias("taken"), *keep))

@@ -1,3 +1,5 @@
+from collections import Counter
+
 import corpus_pipeline
 from rows import documents, text
 
@@ -26,7 +28,21 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert set(mixed) <= set(near) and len(mixed) > len(near)
     ids = corpus_pipeline.encode(spark, docs, folder).collect()
     assert len(ids) == len(mixed)
-    assert all(r.n_tokens == len(r.ids) for r in ids)
+    assert all(r.n_tokens == len(r.ids) and r.intact for r in ids)
+
+
+def test_rows_without_an_id_and_with_a_repeated_one_are_mixed_and_encoded(spark, tmp_path):
+    rows = [(None, text(i, 40), "a") for i in range(30)] + [(5, text(100 + i, 40), "b") for i in range(30)] + [(6, None, None)]
+    docs = documents(spark, rows).withColumnRenamed("line", "copies")  # clashes with a column of the mix
+    mixed = corpus_pipeline.mix_to_weights(spark, docs, str(tmp_path))
+    assert mixed.columns == docs.columns
+    taken = Counter((r.doc_id, r.text) for r in mixed.collect())
+    assert set(taken) <= {(i, t) for i, t, _ in rows} and max(taken.values()) == 2
+    assert {i for i, _ in taken} >= {None, 5} and len(taken) > 30
+    encoded = corpus_pipeline.encode(spark, docs, str(tmp_path)).collect()
+    assert len(encoded) == len(rows) and all(r.intact for r in encoded)
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, str(tmp_path)).collect()
+    assert sum(r.doc_id is None for r in kept) == 30
 
 
 def test_all_stages_on_an_empty_table(spark, tmp_path):
