@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flatscope.llm import jobs, line_dedup, mixing, ngram_join, toxicity
+from flatscope.llm import byte_bpe, jobs, line_dedup, mixing, ngram_join, toxicity
 from flatscope.llm.common import WORD, read, stored
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that the toxicity model doesn't reject."""
+    """Documents that the toxicity model doesn't reject.
+
+    Null and empty texts count as texts without words. Rows without an id are scored like others.
+    """
     score = toxicity.scorer(spark, jobs.toxicity_model(docs, read(spark, tables_dir, "labels")))
     return docs.withColumn("_score", score(F.col("text"))).where("_score < 0.7").select(*docs.columns)
 
@@ -27,21 +30,35 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near duplicates: the one with the smallest id."""
+    """One document of each group of near duplicates: the one with the smallest id.
+
+    Rows without an id stay, and so do null texts and those without a word, which are like nothing else.
+    """
     copies = ngram_join.near_duplicates(spark, docs).where("doc_id <> class_id").select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Each document as often as the mix takes it."""
-    copies = mixing.mix(spark, docs, jobs.source_weights).where("copies > 0").select("doc_id", "copies")
-    return (docs.join(copies.dropDuplicates(["doc_id"]), "doc_id")
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*docs.columns))
+    """Each document as often as the mix takes it.
+
+    Every row is mixed by itself, also without an id or with one that others have. Texts without words
+    take no room in a mix; they get the copies of the smallest documents.
+    """
+    rows = stored(spark, docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    copies = (mixing.mix(spark, rows, jobs.source_weights, keep=("_row",)).where("copies > 0")
+              .select("_row", F.sequence(F.lit(1), F.col("copies")).alias("_copies")))
+    return rows.join(copies, "_row").select(*docs.columns, F.explode("_copies").alias("_copy")).drop("_copy")
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Token ids of every document."""
-    return jobs.with_tokens(spark, docs, jobs.rank_file()).withColumn("n_tokens", F.size("ids"))
+    """Token ids of every document, their number, and whether they decode to exactly its text.
+
+    A null text has no ids and counts as empty.
+    """
+    found = (docs.select("doc_id", "text", byte_bpe.round_trip(spark, jobs.rank_file())("text").alias("_found"))
+             .select("doc_id", "text", "_found.*"))
+    intact = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
+    return found.select("doc_id", "ids", F.size("ids").alias("n_tokens"), intact.alias("intact"))
 
 
 STAGES = [("toxicity", drop_toxic), ("line dedup", drop_repeated_lines), ("n-gram Jaccard join", drop_near_duplicates),
