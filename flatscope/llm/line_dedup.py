@@ -108,7 +108,7 @@ def _postings(prefixes: DataFrame) -> DataFrame:
 def _matches(spark: SparkSession, prefixes: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
     """Lines that are similar to an earlier one: first those of words that many lines share, then all others."""
     postings = _postings(prefixes)
-    settled, crowded, heads_per_word, spent = spark.createDataFrame([], "line bigint"), postings, 1, []
+    settled, crowded, heads_per_word, spent = prefixes.select("line").where("false"), postings, 1, []
     while True:
         left = crowded.join(sized_broadcast(settled), "line", "left_anti")
         counts = stored(spark, left.groupBy("word").agg(F.count(F.lit(1)).alias("open")).where(F.col("open") > _FEW_OPEN), "open-words")
