@@ -67,7 +67,7 @@ class Percentile:
         return value
 
 
-def _target(n: Column, p: Decimal) -> Column:
+def position_of(n: Column, p: Decimal) -> Column:
     """ceil(p * n) in exact decimal arithmetic."""
     return F.ceil(F.lit(p) * n.cast("decimal(20,0)"))
 
@@ -109,7 +109,7 @@ def _pick(ranked: DataFrame, keys: list[str], specs: list[Percentile], dtypes: d
     """From rows with running counts, one row per group with every spec's value."""
     hits = []
     for s in specs:
-        r = _target(F.col(_N), s.prob)
+        r = position_of(F.col(_N), s.prob)
         hits.append((s, (F.col(_M) == s.column) & (F.col(_CUM) >= r) & ((F.col(_CUM) - F.col(_C)) < r)))
     any_hit = reduce(lambda a, b: a | b, [h for _, h in hits])
     aggs = [F.max(F.when(h, F.col(_V))).cast(dtypes[s.column]).alias(s.name) for s, h in hits]
@@ -154,7 +154,7 @@ def _bracket_one(df: DataFrame, keys: list[str], spec: Percentile, dtypes: dict,
                .groupBy(*keys, _BAND, _V).agg(F.count(F.lit(1)).alias(_C)))
     group = Window.partitionBy(*keys)
     running = group.orderBy(_BAND, _V).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    r = _target(F.col(_N), p)
+    r = position_of(F.col(_N), p)
     ranked = (counted
               .withColumn(_CUM, F.sum(_C).over(running))
               .withColumn(_N, F.sum(_C).over(group)))

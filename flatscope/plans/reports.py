@@ -19,8 +19,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flatscope.functions import columns as C
+from flatscope.operators.cells import count_cells, mean_of, profile_cells
 from flatscope.operators.lookups import lookup_join, metro_id as metro_id_of
-from flatscope.operators.quantiles import Percentile, exact_percentiles
+from flatscope.operators.quantiles import Percentile
 from flatscope.operators.trimming import trim
 from flatscope.sources.tables import ListingTables
 
@@ -82,13 +83,12 @@ def segment_profile(rows: DataFrame, keys: list[str]) -> DataFrame:
     ``keys`` are the grouping keys; the share is taken within all keys but the
     activity category.
     """
-    metrics = rows.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("count_flats"),
-        C.mean2("_ratio").alias("avg_meter_price"),
-        C.mean2("_area").alias("avg_total_area"))
-    medians = exact_percentiles(rows, keys, list(MEDIANS))
+    cells = count_cells(rows, keys, [m.column for m in MEDIANS], ["_ratio", "_area"])
+    out = profile_cells(cells, keys, list(MEDIANS), {
+        "count_flats": F.sum("n"),
+        "avg_meter_price": C.round2(mean_of(cells, "_ratio")),
+        "avg_total_area": C.round2(mean_of(cells, "_area"))})
     parent = [k for k in keys if k != "activity_category"]
-    out = metrics.join(medians, keys, "left")
     share = C.percent2(F.col("count_flats"), F.sum("count_flats").over(Window.partitionBy(*parent)))
     return out.select(*keys, "count_flats", "avg_meter_price", "avg_total_area",
                       "rooms_median", "balcony_median", "floor_median",
@@ -228,22 +228,19 @@ def locality_rows(tables: ListingTables, kept: DataFrame | None = None,
 
 def place_profile(rows: DataFrame) -> DataFrame:
     """The locality metrics per exact place name, unordered."""
-    metrics = rows.groupBy("city").agg(
-        F.when(F.count("type") > 0,
-               F.array_join(F.array_sort(F.collect_set("type")), ", ")).alias("union_type"),
-        F.count(F.lit(1)).alias("total_flats"),
-        F.count("days_exposition").alias("_sold"),
-        C.mean2(F.round(C.unit_price(), 2)).alias("avg_sq_meter_price"),
-        C.mean2(C.as_measure("total_area")).alias("avg_total_area"),
-        C.mean2(C.as_measure("days_exposition")).alias("avg_days_exposition"),
-        C.mean2(C.as_measure("rooms")).alias("avg_rooms"),
-        C.mean2(C.as_measure("balcony")).alias("avg_balcony"))
-    medians = exact_percentiles(rows, ["city"], list(MEDIANS))
-    return (metrics.join(medians, "city", "left")
-            .select("city", "union_type", "total_flats",
-                    C.percent2("_sold", "total_flats").alias("sales_share"),
-                    "avg_sq_meter_price", "avg_total_area", "avg_days_exposition",
-                    "avg_rooms", "avg_balcony", "rooms_median", "balcony_median", "floor_median"))
+    measured = rows.select(
+        "city", "type", "rooms", "balcony", "floor", F.round(C.unit_price(), 2).alias("_price"), C.as_measure("total_area").alias("_area"),
+        C.as_measure("days_exposition").alias("_days"), C.as_measure("rooms").alias("_rooms"), C.as_measure("balcony").alias("_balcony"))
+    cells = count_cells(measured, ["city"], ["type", *[m.column for m in MEDIANS]], ["_price", "_area", "_days", "_rooms", "_balcony"])
+    mean = lambda column: C.round2(mean_of(cells, column))
+    profile = profile_cells(cells, ["city"], list(MEDIANS), {
+        "union_type": F.when(F.count("type") > 0, F.array_join(F.array_sort(F.collect_set("type")), ", ")),
+        "total_flats": F.sum("n"), "_sold": F.sum("_days_count"), "avg_sq_meter_price": mean("_price"), "avg_total_area": mean("_area"),
+        "avg_days_exposition": mean("_days"), "avg_rooms": mean("_rooms"), "avg_balcony": mean("_balcony")})
+    return profile.select("city", "union_type", "total_flats",
+                          C.percent2("_sold", "total_flats").alias("sales_share"),
+                          "avg_sq_meter_price", "avg_total_area", "avg_days_exposition",
+                          "avg_rooms", "avg_balcony", "rooms_median", "balcony_median", "floor_median")
 
 
 def locality_report(tables: ListingTables, kept: DataFrame | None = None,

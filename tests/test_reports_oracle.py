@@ -1,8 +1,13 @@
 """Reports against DuckDB SQL over the same tables."""
 
+import re
+
 import pytest
 
 from flatscope import jobs
+from flatscope.operators.trimming import trim
+from flatscope.plans import reports
+from flatscope.sources.tables import load_listing_tables
 from tests.conftest import tables_dir
 from tests.oracle import assert_same, sql_text
 
@@ -36,3 +41,12 @@ def test_matches_sql(spark, name, scale):
 def test_top_listings_are_cut_before_rows_move(spark):
     plan = jobs.top_listings_per_place(spark, tables_dir())._jdf.queryExecution().executedPlan().toString()
     assert plan.count("WindowGroupLimit") == 2  # once in each task, and once per place
+
+
+@pytest.mark.parametrize("report", [reports.segment_report, reports.locality_report, reports.locality_report_full])
+def test_reports_scan_flats_and_ads_once(spark, report):
+    tables = load_listing_tables(spark, tables_dir())
+    kept = trim(tables.flats)  # the bounds are computed here
+    plan = report(tables, kept)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("total_area#") and len(re.findall(r"Relation \[.*total_area#", plan)) == 1
+    assert len(re.findall(r"Relation \[.*days_exposition#", plan)) == 1
