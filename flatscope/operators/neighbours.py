@@ -1,84 +1,26 @@
-"""A sorted-order operator that stays spread out when one group is huge.
+"""Positions among the rows of one kind, in groups of any size.
 
-The operator needs an order within a group (for example all listings of one
-place and room count). A window partitioned by the group alone would sort a
-group holding a third of all rows in one task, so each group is cut into
-value bands: rows are sorted within (group, band), and a small per-band
-summary, one row per non-empty band, carries what one band must know about
-the bands below it. Bands are cut at approximate quantiles of the value,
-their number sized by the largest group, so equal values never straddle a
-band edge and a group that fits one task is not split at all.
-
-``sold_positions``
-    Positions in (value, id) order of the rows of one kind within a group,
-    and for every other row the number of rows of that kind before it.
+To find the nearest rows of another kind, each row needs to know how many of them come
+before it in the order of its group. :mod:`flatscope.operators.running_totals`
+counts them without sorting a large group in one task.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_V = "_nb_value"
-_B = "_nb_band"
-_S = "_nb_start"
-_L = "_nb_local"
-
+from flatscope.operators.running_totals import with_total_before
 
-def _quantile_bands(df: DataFrame, keys: list[str], value: str, rows_per_band: int,
-                    accuracy: int) -> DataFrame:
-    """``df`` with ``_nb_band``: bands of about ``rows_per_band`` rows per group.
-
-    The band of a value counts the group's split points below it, so equal
-    values share a band and bands follow the value order. With a largest
-    group of at most ``rows_per_band`` rows every row is in band 0.
-    """
-    largest = df.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
-    bands = max(1, math.ceil(largest / rows_per_band))
-    if bands == 1:
-        return df.withColumn(_B, F.lit(0))
-    probs = [i / bands for i in range(1, bands)]
-    splits = df.groupBy(*keys).agg(F.percentile_approx(value, probs, accuracy).alias("_nb_splits"))
-    return (df.join(splits, keys)
-            .withColumn(_B, F.size(F.filter("_nb_splits", lambda x: x < F.col(value))))
-            .drop("_nb_splits"))
 
-
-# Rows sorted in one task when positions are counted; larger groups are cut
-# into bands of about this many rows at approximate quantiles of the value.
-DEFAULT_ROWS_PER_BAND = 2_000_000
-
-
-def sold_positions(df: DataFrame, keys: list[str], value: str, id_col: str, is_target: Column,
-                   out: str, rows_per_band: int = DEFAULT_ROWS_PER_BAND,
-                   accuracy: int = 10000) -> DataFrame:
+def sold_positions(df: DataFrame, keys: list[str], value: str, id_col: str, is_target: Column, out: str) -> DataFrame:
     """``df`` with ``out``: the count of target rows at or before each row.
 
     Rows are ordered by (``value``, ``id_col``) within ``keys``; a target row
     (``is_target`` true) gets its own 1-based position among the target rows,
     any other row the number of target rows before it. Rows with a null key,
     value or id are dropped.
-
-    One small aggregate finds the largest group. When it exceeds
-    ``rows_per_band`` rows, every group is cut into bands at approximate
-    quantiles of the value, so a place holding a third of all listings is
-    sorted by many tasks. A value always falls in the band that counts the
-    split points below it, so equal values never straddle a band edge and the
-    positions stay exact.
     """
-    rows = df.where(F.col(value).isNotNull() & F.col(id_col).isNotNull())
-    for k in keys:
-        rows = rows.where(F.col(k).isNotNull())
-    rows = _quantile_bands(rows.withColumn(_S, F.when(is_target, 1).otherwise(0)), keys, value,
-                           rows_per_band, accuracy)
-    in_band = (Window.partitionBy(*keys, _B).orderBy(value, id_col)
-               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    local = rows.withColumn(_L, F.sum(_S).over(in_band))
-    totals = rows.groupBy(*keys, _B).agg(F.sum(_S).alias("_targets"))
-    before = Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
-    totals = totals.withColumn("_offset", F.coalesce(F.sum("_targets").over(before), F.lit(0)))
-    return (local.join(totals.select(*keys, _B, "_offset"), [*keys, _B])
-            .withColumn(out, (F.col("_offset") + F.col(_L)).cast("long"))
-            .drop(_B, _S, _L, "_offset"))
+    rows = df.dropna(subset=[*keys, value, id_col]).withColumn("_nb_target", F.when(is_target, 1).otherwise(0))
+    counted = with_total_before(df.sparkSession, rows, keys, [value, id_col], "_nb_target", "_nb_before")
+    return counted.withColumn(out, (F.col("_nb_before") + F.col("_nb_target")).cast("long")).drop("_nb_before", "_nb_target")

@@ -4,10 +4,9 @@ A plain ``rank().over(Window.partitionBy(key).orderBy(value))`` sorts each
 group in one task, so a place holding a third of all listings would be
 ranked by a single executor.
 
-:func:`rank_desc_within` cuts every group into value bands at approximate
-quantiles. A value always falls into the same band, so ties never straddle
-bands; each (group, band) is ranked on its own and then shifted by the row
-count of all higher bands of its group, which gives the exact rank.
+:func:`rank_desc_within` counts the rows of each value, and adds up the counts of all
+higher values of the group. :mod:`flatscope.operators.running_totals` deals that sum
+out over as many tasks as there are values to sort.
 
 :func:`top_n_within` numbers rows in a plain window. Spark keeps only the first
 ``n`` rows of each group in every task before it moves rows, so a large group
@@ -16,45 +15,23 @@ sends few rows to the task that ranks it.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flatscope.operators.quantiles import null_safe_join
-
-DEFAULT_ROWS_PER_BAND = 2_000_000
+from flatscope.operators.running_totals import with_total_before
 
 
-def rank_desc_within(df: DataFrame, keys: list[str], value: str, out: str = "rank",
-                     rows_per_band: int = DEFAULT_ROWS_PER_BAND, accuracy: int = 10000) -> DataFrame:
+def rank_desc_within(df: DataFrame, keys: list[str], value: str, out: str = "rank") -> DataFrame:
     """Add ``out``: 1 + the rows of the same group with a strictly higher ``value``.
 
-    ``value`` must be non-null. Ties share a rank and the next rank skips
-    (1, 1, 3). The number of bands comes from the largest group's row count,
-    one small aggregate; when every group fits in one band this is an
-    ordinary window rank.
+    ``value`` must be a non-null number. Ties share a rank and the next rank skips
+    (1, 1, 3). Null keys are groups of their own.
     """
-    largest = df.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
-    bands = max(1, math.ceil(largest / rows_per_band))
-    if bands == 1:
-        w = Window.partitionBy(*keys).orderBy(F.col(value).desc())
-        return df.withColumn(out, F.rank().over(w))
-    probs = [i / bands for i in range(1, bands)]
-    splits = df.groupBy(*keys).agg(F.percentile_approx(value, probs, accuracy).alias("_rk_splits"))
-    tagged = (null_safe_join(df, splits, keys)
-              .withColumn("_rk_band", F.size(F.filter("_rk_splits", lambda s: s < F.col(value))))
-              .drop("_rk_splits"))
-    sizes = tagged.groupBy(*keys, "_rk_band").agg(F.count(F.lit(1)).alias("_rk_size"))
-    above = Window.partitionBy(*keys).orderBy(F.col("_rk_band").desc()).rowsBetween(
-        Window.unboundedPreceding, -1)
-    offsets = sizes.select(*keys, "_rk_band",
-                           F.coalesce(F.sum("_rk_size").over(above), F.lit(0)).alias("_rk_offset"))
-    inner = Window.partitionBy(*keys, "_rk_band").orderBy(F.col(value).desc())
-    ranked = tagged.withColumn("_rk_local", F.rank().over(inner))
-    return (null_safe_join(ranked, offsets, keys + ["_rk_band"])
-            .withColumn(out, F.col("_rk_offset") + F.col("_rk_local"))
-            .drop("_rk_band", "_rk_local", "_rk_offset"))
+    counts = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_rk_rows"), (-F.col(value)).alias("_rk_order"))
+    higher = with_total_before(df.sparkSession, counts, keys, ["_rk_order"], "_rk_rows", "_rk_higher")
+    ranks = higher.select(*keys, value, (F.col("_rk_higher") + 1).alias(out))
+    return null_safe_join(df, ranks, [*keys, value])
 
 
 def top_n_within(df: DataFrame, keys: list[str], order: list[Column], n: int, out: str = "position") -> DataFrame:

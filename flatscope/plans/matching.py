@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from flatscope.functions import columns as C
 from flatscope.operators.lookups import lookup_join
-from flatscope.operators.neighbours import DEFAULT_ROWS_PER_BAND, sold_positions
+from flatscope.operators.neighbours import sold_positions
 from flatscope.plans.reports import kept_flats
 from flatscope.sources.tables import ListingTables
 
@@ -113,8 +113,7 @@ def relisting_gaps(tables: ListingTables) -> DataFrame:
                     change.alias("price_change_pct")))
 
 
-def similar_listings(tables: ListingTables, kept: DataFrame | None = None, k: int = COMPARABLES,
-                     rows_per_band: int = DEFAULT_ROWS_PER_BAND) -> DataFrame:
+def similar_listings(tables: ListingTables, kept: DataFrame | None = None, k: int = COMPARABLES) -> DataFrame:
     """For every open clean listing, its ``k`` nearest sold listings by total area.
 
     Both sides are trimmed listings with a place code and an area; sold
@@ -122,7 +121,6 @@ def similar_listings(tables: ListingTables, kept: DataFrame | None = None, k: in
     matches only unknown). ``neighbour`` numbers the comparables from 1,
     nearest first; an open listing with fewer than ``k`` sold listings in its
     place and room count gets them all, one with none is absent.
-    ``rows_per_band`` bounds how many listings one task sorts.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -134,7 +132,7 @@ def similar_listings(tables: ListingTables, kept: DataFrame | None = None, k: in
     sold_flag = F.col("days_exposition").isNotNull()
     rows = rows.where(~sold_flag | F.col("last_price").isNotNull())
     keys = ["city_id", "_rooms"]
-    placed = sold_positions(rows, keys, "total_area", "id", sold_flag, "_pos", rows_per_band)
+    placed = sold_positions(rows, keys, "total_area", "id", sold_flag, "_pos")
     sold = placed.where(sold_flag).select(
         *keys, F.col("_pos").alias("_rank"), F.col("id").alias("sold_id"),
         F.col("total_area").alias("sold_area"), F.col("last_price").alias("sold_price"),

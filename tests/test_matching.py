@@ -1,13 +1,15 @@
 """Near-duplicate ads and sold comparables against brute-force versions."""
 
 import math
+import random
 from collections import defaultdict
+from contextlib import contextmanager
 from datetime import date
 
 import pytest
 
-from flatscope.operators.neighbours import DEFAULT_ROWS_PER_BAND as DEFAULT
 from flatscope.operators.neighbours import sold_positions
+from flatscope.operators.ranking import rank_desc_within
 from flatscope.plans import matching
 from flatscope.sources import schemas
 from flatscope.sources.tables import ListingTables, load_listing_tables
@@ -15,6 +17,20 @@ from pyspark.sql import functions as F
 from tests.conftest import tables_dir
 
 
+@contextmanager
+def shuffle_partitions(spark, parts):
+    """So many parts in every shuffle, also of small tables."""
+    names = {"spark.sql.shuffle.partitions": str(parts), "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in names}
+    for name, value in names.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def test_sold_positions_counts_targets_before_each_row(spark):
     data = [(1, "x", 10.0, True), (2, "x", 10.0, False), (3, "x", 10.0, True), (4, "x", 12.5, False),
             (5, "x", 31.0, True), (6, "x", 8.0, False), (7, "y", 10.0, True), (8, "x", None, True)]
@@ -25,11 +41,23 @@ def test_sold_positions_counts_targets_before_each_row(spark):
             continue
         before = [o for o in data if o[1] == g and o[2] is not None and (o[2], o[0]) <= (v, i) and o[3]]
         expected[i] = len(before)
-    # Bands of one or two rows force splits inside group "x", ties at 10.0 included.
-    for per_band in (1, 2, 1000):
-        got = {r.id: r.pos for r in sold_positions(df, ["g"], "v", "id", F.col("t"), "pos",
-                                                   rows_per_band=per_band).collect()}
-        assert got == expected, per_band
+    # Many parts force splits inside group "x", ties at 10.0 included.
+    for parts in (1, 2, 20):
+        with shuffle_partitions(spark, parts):
+            got = {r.id: r.pos for r in sold_positions(df, ["g"], "v", "id", F.col("t"), "pos").collect()}
+        assert got == expected, parts
+
+
+def test_ranks_of_a_group_with_a_third_of_all_rows(spark):
+    rng = random.Random(4)
+    data = [(rng.choice(["hot", "hot", f"g{i % 9}", f"h{i % 9}", None, f"k{i}"]), float(rng.randint(0, 300)), i) for i in range(3000)]
+    groups = defaultdict(list)
+    for g, v, _ in data:
+        groups[g].append(v)
+    with shuffle_partitions(spark, 20):
+        got = rank_desc_within(spark.createDataFrame(data, "g string, v double, id long"), ["g"], "v").collect()
+    assert len(got) == len(data)
+    assert all(r["rank"] == 1 + sum(v > r.v for v in groups[r.g]) for r in got)
 
 
 def _tables(spark, flats, ads, cities=(("c1", "one"), ("c2", "two"))):
@@ -86,11 +114,11 @@ def test_similar_listings_on_the_tables(spark, scale):
     rows = [(r.id, r.city_id, r.rooms, r.total_area, r.days_exposition is not None)
             for r in joined.where("days_exposition is null or last_price is not null").collect()]
     expected = brute_comparables(rows, 3)
-    # Small bands split every busy place and room count over many sorts.
-    for per_band in (DEFAULT, 200):
-        got = {(r.id, r.neighbour): r.sold_id
-               for r in matching.similar_listings(tables, kept=kept, k=3, rows_per_band=per_band).collect()}
-        assert got == expected, per_band
+    # Many parts split every busy place and room count over several sorts.
+    for parts in (8, 100):
+        with shuffle_partitions(spark, parts):
+            got = {(r.id, r.neighbour): r.sold_id for r in matching.similar_listings(tables, kept=kept, k=3).collect()}
+        assert got == expected, parts
 
 
 def _known(flat):
