@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatscope.operators import trimming
-from flatscope.plans import feed, feed_effects, market, matching, models, names, quality, reports
+from flatscope.plans import feed, feed_effects, market, matching, models, names, quality, repair, reports
 from flatscope.plans import price_drivers as drivers
 from flatscope.session import fresh_dir, lasting_dir
 from flatscope.sources.sinks import publish, write_ordered_report, write_table
@@ -194,6 +194,16 @@ def relisting_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return matching.relisting_gaps(load_listing_tables(spark, tables_dir))
 
 
+def dwelling_register(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per flat across its repeated ads, written as a table."""
+    return _written(spark, matching.dwelling_register(load_listing_tables(spark, tables_dir)), "dwelling_register")
+
+
+def repair_flats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All flats with mistyped heights corrected and gaps filled, written as a table."""
+    return _written(spark, repair.repair_flats(load_listing_tables(spark, tables_dir).flats), "repaired_flats")
+
+
 def similar_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return matching.similar_listings(load_listing_tables(spark, tables_dir))
 

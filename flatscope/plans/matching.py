@@ -29,12 +29,15 @@ Sold comparables
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flatscope.functions import columns as C
 from flatscope.operators.lookups import lookup_join
 from flatscope.operators.neighbours import sold_positions
+from flatscope.plans.market import EXTRACTION_DATE
 from flatscope.plans.reports import kept_flats
 from flatscope.sources.tables import ListingTables
 
@@ -113,6 +116,29 @@ def relisting_gaps(tables: ListingTables) -> DataFrame:
                     change.alias("price_change_pct")))
 
 
+def dwelling_register(tables: ListingTables, as_of: date = EXTRACTION_DATE) -> DataFrame:
+    """One row per flat across its repeated ads, with the days that it was really on the market.
+
+    Ads offer the same flat by the rule of :func:`relisting_gaps`; a flat that
+    can't be told apart has one ad. ``days_on_market`` counts the days before
+    ``as_of`` on which at least one ad was active, each day once. The ads of a flat follow one another by date and id.
+    """
+    same = [c for c in tables.flats.columns if c != "id"]
+    ended = F.coalesce(C.removal_date("first_day_exposition", "days_exposition"), F.lit(as_of))
+    rows = (tables.flats.join(tables.advertisement, "id").where("first_day_exposition IS NOT NULL")
+            .withColumn("_alone", F.when(~_telling(), F.col("id"))).withColumn("_end", F.least(ended, F.lit(as_of))))
+    earlier = Window.partitionBy(*same, "_alone").orderBy("first_day_exposition", "id").rowsBetween(Window.unboundedPreceding, -1)
+    start = F.greatest("first_day_exposition", F.max("_end").over(earlier))  # days of earlier ads are counted with those
+    ad = F.struct("first_day_exposition", "id", "last_price")
+    flats = rows.withColumn("_days", F.greatest(F.datediff("_end", start), F.lit(0))).groupBy(*same, "_alone").agg(
+        F.min(ad).alias("first"), F.max(ad).alias("last"), F.count(F.lit(1)).alias("ads"),
+        F.bool_or(F.col("days_exposition").isNull()).alias("is_open"), F.sum("_days").cast("int").alias("days_on_market"))
+    return flats.select(
+        F.col("first.id").alias("first_id"), F.col("last.id").alias("last_id"), "ads",
+        F.col("first.first_day_exposition").alias("first_published"), "is_open", "days_on_market",
+        F.when(F.col("first.last_price") > 0, 100 * (F.col("last.last_price") / F.col("first.last_price") - 1)).alias("price_change_pct"))
+
+
 def similar_listings(tables: ListingTables, kept: DataFrame | None = None, k: int = COMPARABLES) -> DataFrame:
     """For every open clean listing, its ``k`` nearest sold listings by total area.
 
