@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatscope.operators import trimming
-from flatscope.plans import feed, feed_effects, market, matching, models, names, quality, repair, reports
+from flatscope.plans import feed, feed_effects, forecast, market, matching, models, names, quality, repair, reports
 from flatscope.plans import price_drivers as drivers
 from flatscope.session import fresh_dir, lasting_dir
 from flatscope.sources.sinks import publish, write_ordered_report, write_table
@@ -362,6 +362,11 @@ def iterative_trim(spark: SparkSession, tables_dir: str, rounds: int = 3) -> Dat
 
 # ---------------------------------------------------------------- models
 
+def forecast_publications(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected publications per place and coming month, written as a table."""
+    return _written(spark, forecast.forecast_publications(load_listing_tables(spark, tables_dir)), "publication_forecast")
+
+
 def price_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The effect of each flat attribute on the price per square metre, at equal place and year."""
     return drivers.price_drivers(load_listing_tables(spark, tables_dir))
