@@ -204,6 +204,11 @@ def repair_flats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _written(spark, repair.repair_flats(load_listing_tables(spark, tables_dir).flats), "repaired_flats")
 
 
+def rival_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many comparable, and how many cheaper, ads each listing met on its first day."""
+    return matching.rival_listings(load_listing_tables(spark, tables_dir))
+
+
 def similar_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return matching.similar_listings(load_listing_tables(spark, tables_dir))
 

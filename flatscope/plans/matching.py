@@ -35,9 +35,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flatscope.functions import columns as C
+from flatscope.operators.dominance import with_active_counts
 from flatscope.operators.lookups import lookup_join
 from flatscope.operators.neighbours import sold_positions
-from flatscope.plans.market import EXTRACTION_DATE
+from flatscope.plans.market import EXTRACTION_DATE, priced_place_rows
 from flatscope.plans.reports import kept_flats
 from flatscope.sources.tables import ListingTables
 
@@ -139,6 +140,19 @@ def dwelling_register(tables: ListingTables, as_of: date = EXTRACTION_DATE) -> D
         F.when(F.col("first.last_price") > 0, 100 * (F.col("last.last_price") / F.col("first.last_price") - 1)).alias("price_change_pct"))
 
 
+def rival_listings(tables: ListingTables, kept: DataFrame | None = None) -> DataFrame:
+    """How many comparable ads each clean priced listing met when it was published, and how many were cheaper.
+
+    Rivals are ads of the same place name and rooms that were active on that day, others of the same day included.
+    Prices per square metre are compared, by the last asking prices.
+    """
+    rows = priced_place_rows(tables, kept).where("rooms IS NOT NULL AND first_day_exposition IS NOT NULL").select(
+        "id", "city", "rooms", "unit_price", "first_day_exposition",
+        C.removal_date("first_day_exposition", "days_exposition").alias("removed_on"))
+    counted = with_active_counts(rows, ["city", "rooms"], "id", "unit_price", "first_day_exposition", "removed_on")
+    return counted.select("id", "city", "rooms", "unit_price", F.col("active").alias("rivals"), F.col("active_lower").alias("cheaper_rivals"))
+
+
 def similar_listings(tables: ListingTables, kept: DataFrame | None = None, k: int = COMPARABLES) -> DataFrame:
     """For every open clean listing, its ``k`` nearest sold listings by total area.
 

@@ -27,7 +27,7 @@ CASES = ["outlier_bounds", "trim_outliers", "segment_report", "publication_profi
          "area_band_unit_price", "yoy_unit_price", "segment_report_by_year", "rolling_unit_price",
          "unit_price_variants", "rooms_by_bucket_pivot", "segment_cube", "listing_view",
          "segment_report_as_of", "survival_by_region", "iterative_trim", "relisting_gaps",
-         "unify_lookup_names", "price_cut_effect", "segment_transitions_after_feed", "dwelling_register", "repair_flats"]
+         "unify_lookup_names", "price_cut_effect", "segment_transitions_after_feed", "dwelling_register", "repair_flats", "rival_listings"]
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
