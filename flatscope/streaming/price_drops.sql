@@ -28,6 +28,6 @@ compared AS (
     SELECT *, lag(last_price) OVER (PARTITION BY id ORDER BY src, snapshot_at, received_at, snapshot_id) AS old_price
     FROM versions
 )
-SELECT snapshot_id, id, timezone('UTC', snapshot_at) AS snapshot_at, old_price, last_price AS new_price
+SELECT snapshot_id, id, snapshot_at, old_price, last_price AS new_price
 FROM compared
 WHERE src = 1 AND days_exposition IS NULL AND last_price < old_price
