@@ -75,7 +75,7 @@ def _possible(similarity: float) -> Column:
             & (_differ() <= (n + m) * (1 - similarity) / (1 + similarity) + 1e-9))
 
 
-def _matched(spark: SparkSession, later: DataFrame, earlier: DataFrame, lines: DataFrame, similarity: float,
+def _matched(spark: SparkSession, later: DataFrame, earlier: DataFrame, texts: DataFrame, similarity: float,
              likeliest: bool = False, only_open: bool = False) -> DataFrame:
     """Lines of ``later`` postings that are similar to a line of ``earlier`` postings, checked on all their words.
 
@@ -90,7 +90,8 @@ def _matched(spark: SparkSession, later: DataFrame, earlier: DataFrame, lines: D
     pairs = stored(spark, found.groupBy("line").agg(F.min(F.struct("differ", "other")).alias("best")).select("line", "best.other")
                    if likeliest else found.select("line", "other").distinct(), "line-pairs")
     asked = stored(spark, pairs.select("line").union(pairs.select("other")).distinct(), "line-ids")
-    words = stored(spark, lines.select("line", "words").join(sized_broadcast(asked), "line", "left_semi"), "line-words")
+    words = stored(spark, texts.join(sized_broadcast(asked), "line", "left_semi").dropDuplicates(["line"])
+                   .select("line", _words(F.col("text")).alias("words")), "line-words")
     other = words.select(F.col("line").alias("other"), F.col("words").alias("other_words"))
     shared = F.size(F.array_intersect("words", "other_words"))
     similar = shared >= similarity * (F.size("words") + F.size("other_words") - shared) - 1e-9
@@ -105,8 +106,11 @@ def _postings(prefixes: DataFrame) -> DataFrame:
     return prefixes.select(*[c for c in prefixes.columns if c != "prefix"], F.posexplode("prefix").alias("place", "word"))
 
 
-def _matches(spark: SparkSession, prefixes: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
-    """Lines that are similar to an earlier one: first those of words that many lines share, then all others."""
+def _matches(spark: SparkSession, prefixes: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """Lines that are similar to an earlier one: first those of words that many lines share, then all others.
+
+    ``texts`` has the ``text`` of every ``line``. Few lines are ever candidates, so their words are found again when needed.
+    """
     postings = _postings(prefixes)
     settled, crowded, heads_per_word, spent = prefixes.select("line").where("false"), postings, 1, []
     while True:
@@ -119,14 +123,14 @@ def _matches(spark: SparkSession, prefixes: DataFrame, lines: DataFrame, similar
             discard(spark, table)
         place = F.row_number().over(Window.partitionBy("word").orderBy("doc_id", "line_no"))
         heads = stored(spark, left.withColumn("turn", place).where(F.col("turn") <= heads_per_word).drop("turn"), "open-heads")
-        found = _matched(spark, left, sized_broadcast(heads), lines, similarity, likeliest=True)
+        found = _matched(spark, left, sized_broadcast(heads), texts, similarity, likeliest=True)
         settled, spent = stored(spark, settled.union(found), "settled-lines"), [left, heads, counts]
         # Words whose open lines were all compared with each other are done.
         crowded, heads_per_word = left.where(F.col("open") > heads_per_word).drop("open"), 32 * heads_per_word
     known = sized_broadcast(settled.withColumn("closed", F.lit(1)))
     marked = _postings(prefixes.join(known, "line", "left")
                        .withColumn("is_open", F.when(F.col("closed").isNull(), 1).otherwise(0)).drop("closed"))
-    return settled.union(_matched(spark, marked, marked, lines, similarity, only_open=True))
+    return settled.union(_matched(spark, marked, marked, texts, similarity, only_open=True))
 
 
 def repeated_lines(spark: SparkSession, docs: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -152,9 +156,10 @@ def repeated_lines(spark: SparkSession, docs: DataFrame, similarity: float = 0.8
     prefix = F.slice("words", F.lit(1), (n - F.ceil(similarity * n - 1e-9) + 1).cast("int"))
     ranked = lines.select("line", "doc_id", "line_no", *[_parity(i).alias(c) for i, c in enumerate(_SKETCH)], _rare_first(lines).alias("words"))
     prefixes = stored(spark, ranked.select("line", "doc_id", "line_no", *_SKETCH, n.alias("n"), prefix.alias("prefix")), "line-prefixes")
-    matched = _matches(spark, prefixes, lines, similarity).withColumn("matched", F.lit(True))
+    discard(spark, found)
+    matched = _matches(spark, prefixes, rows.select("line", "text"), similarity).withColumn("matched", F.lit(True))
     repeated = stored(spark, copied.select("line", "first").join(matched, "line", "full"), "repeated-lines")
-    for spent in (found, copied, prefixes):
+    for spent in (copied, prefixes):
         discard(spark, spent)
     return (rows.drop("text").join(sized_broadcast(repeated), "line")
             .where(F.col("matched").isNotNull() | (here != F.col("first"))).select("doc_id", "text_id", "line_no"))
