@@ -4,8 +4,9 @@ A line is the set of its words. Words are ordered from rare to common, and two
 lines of Jaccard similarity ``t`` must then share a word among the first few of
 each (prefix filter). Shared words only lead to a candidate if the two sizes
 allow the similarity (length filter), if enough words follow the shared one in
-both lines (positional filter), and if a 128-bit parity sketch doesn't already
-show too many differing words. Candidates are verified on the full word sets.
+both lines (positional filter), and if a parity sketch doesn't already show too
+many differing words. Candidates are verified on the full word sets, the nearest
+one of each line first, and the others only where that one isn't similar.
 
 A line needs just one earlier match to go. Words that many lines share are treated
 first: their lines are compared with the earliest few, then with more and more of the
@@ -16,6 +17,9 @@ with everything else. All steps are native Spark expressions.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,13 +28,15 @@ from flatscope.operators.lookups import sized_broadcast
 
 _CLASSES = 65536
 _FEW_OPEN = 1024  # so many open lines of a word may be compared with all its lines
-_SKETCH = ("sketch_a", "sketch_b")
+_LONG = 64  # lines of more words need a wider sketch
 _HAS_WORD = r"[^\x20\x09-\x0D]"
 
 
 def _words(line: Column) -> Column:
     """The distinct words of a line, as 64-bit hashes."""
-    parts = F.array_remove(F.split(line, r"[\x20\x09-\x0D]+"), "")
+    others = "\t\n\x0b\x0c\r"  # rare within a line, and splitting by a single character is faster
+    spaced = F.when(reduce(or_, [line.contains(c) for c in others]), F.translate(line, others, " " * len(others))).otherwise(line)
+    parts = F.array_remove(F.split(spaced, " "), "")
     return F.array_distinct(F.transform(parts, lambda w: F.xxhash64(w)))
 
 
@@ -40,29 +46,35 @@ def _rare_first(words: DataFrame) -> Column:
     The order only has to be the same everywhere for the result to be exact. Here, 32 bits
     of a hash are enough: words that share them only lead to more candidates.
     """
-    word_class = lambda w: F.pmod(w, F.lit(_CLASSES)).cast("int")
+    word_class = lambda w: w.bitwiseAND(F.lit(_CLASSES - 1)).cast("int")
     counts = {r[0]: r[1] for r in words.select(F.explode("words").alias("w"))
               .groupBy(word_class(F.col("w"))).count().collect()}  # at most _CLASSES rows
     order = sorted(range(_CLASSES), key=lambda c: (counts.get(c, 0), c))
     rank = [0] * _CLASSES
     for i, c in enumerate(order):
-        rank[c] = i
+        rank[c] = i << 32
     ranks = F.split(F.lit(",".join(map(str, rank))), ",").cast("array<bigint>")
-    return F.sort_array(F.transform("words", lambda w: F.shiftleft(F.get(ranks, word_class(w)), 32)
-                                    + w.bitwiseAND(F.lit((1 << 32) - 1))))
+    return F.sort_array(F.transform("words", lambda w: F.get(ranks, word_class(w)).bitwiseOR(w.bitwiseAND(F.lit((1 << 32) - 1)))))
+
 
+def _sketch() -> list[Column]:
+    """Two sketches in which each word flips a bit, so that two lines differ in no fewer words than bits.
 
-def _parity(half: int) -> Column:
-    """64 of the sketch's bits: each word flips one, so two sketches differ in no more bits than their lines in words."""
-    def flip(bits: Column, word: Column) -> Column:
-        place = F.pmod(word, F.lit(128)).cast("int") - 64 * half
-        return F.when(place.between(0, 63), bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), place))).otherwise(bits)
-    return F.aggregate("words", F.lit(0).cast("bigint"), flip)
+    ``every`` has 64 bits for all words. In long lines too many words share a bit, so ``upper`` has the flips of half
+    of the words; with ``every`` it makes 128 bits.
+    """
+    def flips(bit) -> Column:
+        return F.aggregate("words", F.lit(0).cast("bigint"), lambda bits, w: bits.bitwiseXOR(
+            F.call_function("shiftleft", bit(w), w.bitwiseAND(F.lit(63)).cast("int"))))
+    upper = flips(lambda w: F.shiftright(w, 6).bitwiseAND(F.lit(1).cast("bigint")))
+    return [flips(lambda w: F.lit(1).cast("bigint")).alias("every"),
+            F.when(F.size("words") > _LONG, upper).otherwise(F.lit(0).cast("bigint")).alias("upper")]
 
 
 def _differ() -> Column:
     """In how many words the lines of two postings differ at least."""
-    return sum(F.bit_count(F.col(f"x.{c}").bitwiseXOR(F.col(f"y.{c}"))) for c in _SKETCH)
+    every, upper = (F.col(f"x.{c}").bitwiseXOR(F.col(f"y.{c}")) for c in ("every", "upper"))
+    return F.when(F.least("x.n", "y.n") > _LONG, F.bit_count(every.bitwiseXOR(upper)) + F.bit_count(upper)).otherwise(F.bit_count(every))
 
 
 def _possible(similarity: float) -> Column:
@@ -75,20 +87,19 @@ def _possible(similarity: float) -> Column:
             & (_differ() <= (n + m) * (1 - similarity) / (1 + similarity) + 1e-9))
 
 
-def _matched(spark: SparkSession, later: DataFrame, earlier: DataFrame, texts: DataFrame, similarity: float,
-             likeliest: bool = False, only_open: bool = False) -> DataFrame:
-    """Lines of ``later`` postings that are similar to a line of ``earlier`` postings, checked on all their words.
+def _nearest(candidates: DataFrame) -> DataFrame:
+    """For each ``line``, the ``other`` one whose sketch is nearest, and whether there are ``more``."""
+    return candidates.groupBy("line").agg(F.min_by("other", "differ").alias("other"), (F.min("other") < F.max("other")).alias("more"))
 
-    With ``likeliest``, each line is checked against one other only, the one whose sketch is nearest.
-    With ``only_open``, just the lines with ``is_open`` = 1 are looked for.
-    """
-    possible = _possible(similarity)
-    if only_open:  # says x.is_open = 1, but names both sides: so neither is filtered first, and one shuffle serves both
-        possible = possible & (2 * F.col("x.is_open") + F.col("y.is_open") >= 2)
-    found = (later.alias("x").join(earlier.alias("y"), possible)
-             .select(F.col("x.line").alias("line"), F.col("y.line").alias("other"), _differ().alias("differ")))
-    pairs = stored(spark, found.groupBy("line").agg(F.min(F.struct("differ", "other")).alias("best")).select("line", "best.other")
-                   if likeliest else found.select("line", "other").distinct(), "line-pairs")
+
+def _candidates(later: DataFrame, earlier: DataFrame, possible: Column) -> DataFrame:
+    """Each ``line`` of ``later`` postings with the ``other`` lines of ``earlier`` ones that may be similar."""
+    return (later.alias("x").join(earlier.alias("y"), possible)
+            .select(F.col("x.line").alias("line"), F.col("y.line").alias("other"), _differ().alias("differ")))
+
+
+def _verified(spark: SparkSession, pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """The lines of stored ``pairs`` whose ``other`` line is similar, checked on all their words."""
     asked = stored(spark, pairs.select("line").union(pairs.select("other")).distinct(), "line-ids")
     words = stored(spark, texts.join(sized_broadcast(asked), "line", "left_semi").dropDuplicates(["line"])
                    .select("line", _words(F.col("text")).alias("words")), "line-words")
@@ -96,7 +107,7 @@ def _matched(spark: SparkSession, later: DataFrame, earlier: DataFrame, texts: D
     shared = F.size(F.array_intersect("words", "other_words"))
     similar = shared >= similarity * (F.size("words") + F.size("other_words") - shared) - 1e-9
     matches = stored(spark, pairs.join(words, "line").join(other, "other").where(similar).select("line").distinct(), "line-matches")
-    for spent in (pairs, asked, words):
+    for spent in (asked, words):
         discard(spark, spent)
     return matches
 
@@ -123,14 +134,23 @@ def _matches(spark: SparkSession, prefixes: DataFrame, texts: DataFrame, similar
             discard(spark, table)
         place = F.row_number().over(Window.partitionBy("word").orderBy("doc_id", "line_no"))
         heads = stored(spark, left.withColumn("turn", place).where(F.col("turn") <= heads_per_word).drop("turn"), "open-heads")
-        found = _matched(spark, left, sized_broadcast(heads), texts, similarity, likeliest=True)
-        settled, spent = stored(spark, settled.union(found), "settled-lines"), [left, heads, counts]
+        pairs = stored(spark, _nearest(_candidates(left, sized_broadcast(heads), _possible(similarity))), "line-pairs")
+        found = _verified(spark, pairs, texts, similarity)
+        settled, spent = stored(spark, settled.union(found), "settled-lines"), [left, heads, counts, pairs]
         # Words whose open lines were all compared with each other are done.
         crowded, heads_per_word = left.where(F.col("open") > heads_per_word).drop("open"), 32 * heads_per_word
     known = sized_broadcast(settled.withColumn("closed", F.lit(1)))
     marked = _postings(prefixes.join(known, "line", "left")
                        .withColumn("is_open", F.when(F.col("closed").isNull(), 1).otherwise(0)).drop("closed"))
-    return settled.union(_matched(spark, marked, marked, texts, similarity, only_open=True))
+    # Says x.is_open = 1, but names both sides: so neither is filtered first, and one shuffle serves both.
+    still_open = 2 * F.col("x.is_open") + F.col("y.is_open") >= 2
+    pairs = stored(spark, _nearest(_candidates(marked, marked, _possible(similarity) & still_open)), "line-pairs")
+    found = _verified(spark, pairs, texts, similarity)
+    missed = stored(spark, pairs.where("more").join(sized_broadcast(found), "line", "left_anti").select("line"), "missed-lines")
+    again = stored(spark, _postings(prefixes.join(sized_broadcast(missed), "line", "left_semi")), "missed-postings")
+    others = stored(spark, _candidates(sized_broadcast(again), _postings(prefixes), _possible(similarity))
+                    .select("line", "other").distinct(), "line-pairs")
+    return settled.union(found).union(_verified(spark, others, texts, similarity))
 
 
 def repeated_lines(spark: SparkSession, docs: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -154,8 +174,8 @@ def repeated_lines(spark: SparkSession, docs: DataFrame, similarity: float = 0.8
     lines = found.where("NOT copied").union(found.where("copied").dropDuplicates(["line"])).drop("copied")
     n = F.size("words")
     prefix = F.slice("words", F.lit(1), (n - F.ceil(similarity * n - 1e-9) + 1).cast("int"))
-    ranked = lines.select("line", "doc_id", "line_no", *[_parity(i).alias(c) for i, c in enumerate(_SKETCH)], _rare_first(lines).alias("words"))
-    prefixes = stored(spark, ranked.select("line", "doc_id", "line_no", *_SKETCH, n.alias("n"), prefix.alias("prefix")), "line-prefixes")
+    ranked = lines.select("line", "doc_id", "line_no", *_sketch(), _rare_first(lines).alias("words"))
+    prefixes = stored(spark, ranked.select("line", "doc_id", "line_no", "every", "upper", n.alias("n"), prefix.alias("prefix")), "line-prefixes")
     discard(spark, found)
     matched = _matches(spark, prefixes, rows.select("line", "text"), similarity).withColumn("matched", F.lit(True))
     repeated = stored(spark, copied.select("line", "first").join(matched, "line", "full"), "repeated-lines")
