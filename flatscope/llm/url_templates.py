@@ -14,6 +14,10 @@ no path can hold as a name. Nothing is known of them but the section they are
 in, so they take its share. A host's first segments are in no section, and are
 allowed.
 
+Every path is followed for a few segments. From there on, the tree only grows
+where a branch holds allowed, blocked and unlabelled pages, since deeper segments
+can only tell something new about those.
+
 Every step is a partially aggregated group or a join that Spark can split, so a
 host with most of the pages needs no special care.
 """
@@ -27,7 +31,7 @@ from pyspark.sql import functions as F
 
 from flatscope.llm.common import stored
 
-DEPTH = 4  # deeper segments share one branch, "**"
+DEPTH = 4  # segments to follow in every path
 
 
 @dataclass(frozen=True)
@@ -74,10 +78,15 @@ def judge(spark: SparkSession, pages: DataFrame, rules: list[Rule], least: int =
     sums = [F.count(F.lit(1)).alias("n"), F.count("blocked").alias("labelled"),
             F.coalesce(F.sum("blocked"), F.lit(0)).alias("bad")]
     smooth = lambda bad, labelled: (F.col(bad) + smoothing * F.col("share")) / (F.col(labelled) + smoothing)
-    for depth in range(min(deepest or 0, DEPTH + 1)):
-        segment = (F.get("segments", F.lit(depth)) if depth < DEPTH
-                   else F.when(F.size("segments") > DEPTH, F.lit("**")))
-        rows = stored(spark, rows.withColumn("segment", F.coalesce(segment, F.lit(""))), "url-tree")
+    settled = []
+    for depth in range(deepest or 0):
+        if depth >= DEPTH:
+            rows = stored(spark, rows, "url-tree")
+            settled.append(rows.where("NOT unclear"))
+            rows = rows.where("unclear")
+            if rows.isEmpty():
+                break
+        rows = stored(spark, rows.withColumn("segment", F.coalesce(F.get("segments", F.lit(depth)), F.lit(""))), "url-tree")
         children = rows.groupBy("host", "template", "share", "segment").agg(*sums)
         nodes = children.groupBy("host", "template").agg(
             *[F.sum(c).alias(f"all_{c}") for c in ("labelled", "bad")])
@@ -92,12 +101,15 @@ def judge(spark: SparkSession, pages: DataFrame, rules: list[Rule], least: int =
         if depth == 0:
             share = F.when(F.col("labelled") > 0, share).otherwise(0.0)
         shares = (named.groupBy("host", "template", "branch")
-                  .agg(F.sum("bad").alias("bad"), F.sum("labelled").alias("labelled"), F.first("share").alias("share"))
-                  .select("host", "template", "branch", share.alias("branch_share")))
+                  .agg(*[F.sum(c).alias(c) for c in ("n", "bad", "labelled")], F.first("share").alias("share"))
+                  .select("host", "template", "branch", share.alias("branch_share"),
+                          ((F.col("bad") > 0) & (F.col("bad") < F.col("labelled")) & (F.col("labelled") < F.col("n"))).alias("unclear")))
         branches = named.select("host", "template", "segment", "branch").join(shares, ["host", "template", "branch"])
-        rows = (rows.join(branches, ["host", "template", "segment"])
+        rows = (rows.drop("unclear").join(branches, ["host", "template", "segment"])
                 .select("page_id", "host", "path", "rule", "blocked", "segments",
-                        F.col("branch").alias("template"), F.col("branch_share").alias("share")))
+                        F.col("branch").alias("template"), F.col("branch_share").alias("share"), "unclear"))
+    for part in settled:
+        rows = rows.unionByName(part)
     bad = F.coalesce(F.col("blocked") == 1, F.col("share") >= purity)
     return rows.select("page_id", "host", "path", "rule", F.regexp_replace("template", "/+$", "").alias("template"),
                        F.when(bad, "block").otherwise("allow").alias("verdict"))

@@ -103,3 +103,31 @@ def test_sections_without_labels_do_not_follow_blocked_ones(spark):
         got = url_templates.judge(spark, pages, rules).collect()
         assert len(got) == len(some)
         assert all((r.verdict == "block") == r.path.startswith("/de/") for r in got)
+
+
+def test_deep_sections_are_told_apart(spark):
+    # Below the fourth segment, one host mixes blocked and allowed sections; pages outside the rules follow their likes.
+    deep = "/a/b/c/d/e"
+    rules = [Rule("x.com", f"{deep}/bad/1", True), Rule("x.com", f"{deep}/good/1", False)]
+    paths = [f"{deep}/{kind}/{lead}{i:03}" for kind in ("bad", "good") for lead, n in (("1", 90), ("2", 20)) for i in range(n)]
+    pages = spark.createDataFrame([(i, f"http://x.com{p}") for i, p in enumerate(paths)], "page_id bigint, url string")
+    got = url_templates.judge(spark, pages, rules).collect()
+    assert len(got) == len(paths)
+    assert sum(r.rule is None for r in got) == 40
+    assert all((r.verdict == "block") == ("/bad/" in r.path) for r in got)
+
+
+def test_quality_distances_match_numpy(spark):
+    rows = [(i, text(i, 60 + i % 50) + " #" * (i % 7), "a" if i % 4 else "b") for i in range(120)]
+    docs = documents(spark, rows)
+    got = {r.doc_id: r for r in quality.judge(spark, docs, core_share=1.0, steps=1).collect()}
+    groups = defaultdict(list)
+    for i, t, source in rows:
+        n, chars, symbols, lines, repeated = quality.text_statistics(t)
+        groups[source].append((i, [np.log(chars / n), np.sqrt(symbols / n), min(10 * lines / n, 1), repeated / n]))
+    for members in groups.values():  # with the whole group as its core, the estimate is the plain covariance
+        x = np.array([v for _, v in members])
+        inverse = np.linalg.inv(np.cov(x.T, bias=True) + np.diag(np.square(quality.SPREAD)))
+        off = x - x.mean(axis=0)
+        for (i, _), d in zip(members, np.einsum("ij,jk,ik->i", off, inverse, off)):
+            assert abs(got[i].distance - d) < 1e-6 * max(1, d)
