@@ -9,7 +9,8 @@ Mahalanobis distance is rejected.
 The estimate takes concentration steps over all texts. Each step measures all
 distances, keeps the nearest share of each group, and takes the mean and the
 covariance of those. Everything per group is a partially aggregated sum or
-quantile sketch, so a group with most of the texts is as easy as a small one.
+quantile sketch, and the few values that describe a group are broadcast to its
+texts, so a group with most of the texts is as easy as a small one.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatscope.llm.common import WORD, stored
+from flatscope.operators.lookups import sized_broadcast
 
 SYMBOLS = "#*$%&|<>"
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -132,15 +134,15 @@ def judge(spark: SparkSession, docs: DataFrame, core_share: float = 0.75, steps:
     # The core of a normal group varies less than the whole group, by this factor.
     inflate = core_share / (1 - chi_square_tail(chi_square_bound(1 - core_share, _DIM), _DIM + 2))
     for _ in range(steps):
-        near = judged.join(cores, "group").select("group", "vector", _distance().alias("distance"))
-        bounds = near.groupBy("group").agg(F.percentile_approx("distance", core_share, 1000).alias("bound"))
-        moments = near.join(bounds, "group").where("distance <= bound").groupBy("group").agg(
+        near = judged.join(sized_broadcast(cores), "group").select("group", "vector", _distance().alias("distance"))
+        bounds = stored(spark, near.groupBy("group").agg(F.percentile_approx("distance", core_share, 1000).alias("bound")), "core-bounds")
+        moments = near.join(sized_broadcast(bounds), "group").where("distance <= bound").groupBy("group").agg(
             F.count(F.lit(1)).alias("n"),
             F.array(*[F.sum(F.col("vector")[i]) for i in range(_DIM)]).alias("first"),
             F.array(*[F.sum(F.col("vector")[i] * F.col("vector")[j]) for i, j in _PAIRS]).alias("second"))
         cores = stored(spark, _cores(moments, inflate), "text-cores")
     far = F.col("distance") > chi_square_bound(tail, _DIM)
-    return (measured.join(cores, "group", "left")
+    return (measured.join(sized_broadcast(cores), "group", "left")
             .withColumn("distance", F.when(~F.col("base_failed"), _distance()))
             .select("doc_id", *STATISTICS, "base_failed", "distance",
                     (~F.col("base_failed") & ~F.coalesce(far, F.lit(False))).alias("kept")))
