@@ -149,7 +149,7 @@ def rival_listings(tables: ListingTables, kept: DataFrame | None = None) -> Data
     rows = priced_place_rows(tables, kept).where("rooms IS NOT NULL AND first_day_exposition IS NOT NULL").select(
         "id", "city", "rooms", "unit_price", "first_day_exposition",
         C.removal_date("first_day_exposition", "days_exposition").alias("removed_on"))
-    counted = with_active_counts(rows, ["city", "rooms"], "id", "unit_price", "first_day_exposition", "removed_on")
+    counted = with_active_counts(rows, ["city", "rooms"], "unit_price", "first_day_exposition", "removed_on")
     return counted.select("id", "city", "rooms", "unit_price", F.col("active").alias("rivals"), F.col("active_lower").alias("cheaper_rivals"))
 
 

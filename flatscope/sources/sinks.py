@@ -21,12 +21,21 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from flatscope.session import fresh_dir
+
 
 def write_table(df: DataFrame, path: str) -> None:
     """Write ``df`` to ``path`` as Parquet, replacing what was there."""
     df.write.mode("overwrite").parquet(path)
 
 
+def written_once(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written to a new folder and read back, so that later steps don't repeat its work."""
+    path = fresh_dir(df.sparkSession, purpose)
+    write_table(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_ordered_report(df: DataFrame, path: str, order_cols: list) -> None:
     """Write a small, ordered report as one file that keeps its row order.
 
