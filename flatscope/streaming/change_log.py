@@ -45,7 +45,7 @@ def newest_rows(spark: SparkSession, path: str, key: str, schema: StructType,
         return spark.createDataFrame([], schema)
     with_batch = StructType([*schema.fields, StructField(_BATCH, LongType())])
     rows = spark.read.schema(with_batch).parquet(*folders)
-    if later:
+    if later and len(folders) > 1:  # a single folder has each key once
         rows = rows.groupBy(F.col(key).alias("_key")).agg(F.max_by(F.struct(*with_batch.names), _BATCH).alias("row")).select("row.*")
     if len(later) >= batches_per_snapshot:
         write_table(rows, f"{path}/snapshots/{later[-1]}")

@@ -101,21 +101,22 @@ def run_ingest(spark: SparkSession, tables_dir: str, work_dir: str, source: str
     quarantine_path = f"{work_dir}/quarantine"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.dropDuplicates(["snapshot_id"]).withColumn("received_on", C.utc_date("received_at"))
-        days = [r[0] for r in batch.select("received_on").distinct().collect()]
+        batch = batch.withColumn("received_on", C.utc_date("received_at"))
+        days = [r[0] for r in batch.select("received_on").distinct().collect()]  # before anything is shuffled
         for path in (messages_path, quarantine_path):
             if exists(spark, path):
                 seen = (spark.read.parquet(path)
                         .where((F.col("batch_id") != batch_id) & F.col("received_on").isin(days)).select("snapshot_id"))
                 batch = batch.join(seen, "snapshot_id", "left_anti")
-        checked = (batch.join(known, "id", "left")
+        # A day goes to one task, a large day to several neighbouring ones, so few files are written. Copies of
+        # a message meet there too, and need no shuffle of their own.
+        place = ["received_on", "snapshot_id"]
+        checked = (batch.join(known, "id", "left").repartitionByRange(*place).dropDuplicates(place)
                    .select(*FEED_COLUMNS, "received_on", rejection_reason(F.col("_known")).alias("reason"))).persist()
         try:
             for path, rows in ((messages_path, checked.where("reason IS NULL").drop("reason")),
                                (quarantine_path, checked.where("reason IS NOT NULL").select("snapshot_id", "reason", "received_on"))):
-                # A day goes to one task, a large day to several neighbouring ones, so few files are written.
-                (rows.repartitionByRange("received_on", "snapshot_id").write.mode("overwrite")
-                 .partitionBy("received_on").parquet(f"{path}/batch_id={batch_id}"))
+                rows.write.mode("overwrite").partitionBy("received_on").parquet(f"{path}/batch_id={batch_id}")
         finally:
             checked.unpersist()
 
