@@ -1,0 +1,144 @@
+"""The words of lines as arrays, and keys that similar lines share.
+
+Words are hashed to 64 bits and ordered from rare to common. Lines whose word sets
+are similar then hold some pair of neighbouring words in common, with nothing between them in either line: each word that only
+one of them has breaks few such pairs, so one is left among the first pairs of both. Two words together are far
+more selective than one, and stay so in large collections, where most single words are frequent.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator
+from functools import cache
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+CLASSES = 1 << 16
+_LINES = 1 << 16  # at a time, so that the number of a line and a word fit 64 bits
+_WORDS = 1 << 16  # hashed at a time
+_LONG = 64  # lines of more words need a wider sketch
+_U = np.uint64
+
+
+def _mixed(x: np.ndarray) -> np.ndarray:
+    """Whole numbers spread over all 64 bits, one to one."""
+    x = x + _U(0x9E3779B97F4A7C15)
+    x = (x ^ (x >> _U(30))) * _U(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> _U(27))) * _U(0x94D049BB133111EB)
+    return x ^ (x >> _U(31))
+
+
+_STEP = 0xD1342543DE82EF95
+_BYTE = _mixed(np.arange(256, dtype=_U))
+_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+
+
+def _powers(n: int) -> list[np.ndarray]:
+    """``_STEP`` to the power of 0, 1, ... and the inverse of each."""
+    return [np.cumprod(np.insert(np.full(n - 1, base, _U), 0, 1), dtype=_U) for base in (_STEP, pow(_STEP, -1, 1 << 64))]
+
+
+@cache
+def _usual_powers() -> list[np.ndarray]:
+    return _powers(1 << 20)
+
+
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of each word in ``texts``, and the position of its text."""
+    ended = pc.binary_join_element_wise(texts, "", "\n")  # so every word has white space behind it
+    ends_of_texts = np.cumsum(pc.binary_length(ended).to_numpy(zero_copy_only=False).astype(np.int64))
+    if not len(texts):
+        return np.empty(0, _U), np.empty(0, np.int64)
+    data = np.frombuffer(ended.buffers()[2], np.uint8)[:ends_of_texts[-1]]
+    space = _SPACE[data]
+    edges = np.flatnonzero(np.diff(space, prepend=True))
+    starts, ends = edges[::2], edges[1::2]
+    owner = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(starts, ends_of_texts), prepend=0))
+    hashes = np.empty(len(starts), _U)
+    for lo in range(0, len(starts), _WORDS):
+        first, last = starts[lo:lo + _WORDS], ends[lo:lo + _WORDS]
+        span = last[-1] - first[0]
+        on, back = _usual_powers() if span <= 1 << 20 else _powers(span)
+        sums = np.zeros(span + 1, _U)
+        np.cumsum(_BYTE[data[first[0]:last[-1]]] * on[:span], out=sums[1:])
+        hashes[lo:lo + _WORDS] = (sums[last - first[0]] - sums[first - first[0]]) * back[first - first[0]]
+    return _mixed(hashes), owner
+
+
+def rare_first(texts: pa.Array) -> np.ndarray:
+    """The place of each class of words when ordered by frequency in ``texts``.
+
+    A class holds the words with the same low bits. Any order finds all similar lines; a good one finds few others.
+    """
+    counts = np.bincount((word_hashes(texts)[0] % _U(CLASSES)).astype(np.int64), minlength=CLASSES)
+    places = np.empty(CLASSES, _U)
+    places[np.argsort(counts, kind="stable")] = np.arange(CLASSES, dtype=_U)
+    return places
+
+
+def _described(texts: pa.Array, places: np.ndarray, similarity: float) -> list[pa.Array]:
+    """Two sketches, the number of distinct words, and the keys of each text; each has a word.
+
+    In a sketch each word flips a bit, so that two lines differ in no fewer words than bits. The first has
+    64 bits for all words. In long lines too many words share a bit, so the second has the flips of half of
+    the words; together they make 128 bits.
+    """
+    hashes, owner = word_hashes(texts)
+    words = places[hashes % _U(CLASSES)] << _U(32) | hashes >> _U(32)
+    words = np.sort(owner.astype(_U) << _U(48) | words)
+    words = words[np.diff(words, prepend=~words[:1]) != 0]
+    owner = (words >> _U(48)).astype(np.int64)
+    n = np.bincount(owner, minlength=len(texts))
+    first = np.cumsum(n) - n
+    words &= _U((1 << 48) - 1)
+    flips = _U(1) << (words & _U(63))
+    every = np.bitwise_xor.reduceat(flips, first)
+    upper = np.bitwise_xor.reduceat(np.where(words & _U(64), flips, _U(0)), first)
+    before = np.roll(words, 1)
+    before[first] = _U((1 << 64) - 1)  # the start of a line
+    # Of x's pairs, each word that y lacks breaks two and each that only y has breaks one. Up to a similarity of 0.5, that may be all.
+    in_key = 2 if similarity > 0.5 else 1
+    keys = _mixed(words ^ _mixed(before)) if in_key == 2 else _mixed(words)
+    n_keys = np.minimum(n, np.floor(in_key * (1 - similarity) * n + 1e-9).astype(np.int64) + 1)
+    kept = np.arange(len(words)) - np.repeat(first, n) < np.repeat(n_keys, n)
+    offsets = np.concatenate([[0], np.cumsum(n_keys)]).astype(np.int32)
+    return [pa.array(every.view(np.int64)), pa.array(np.where(n > _LONG, upper, _U(0)).view(np.int64)), pa.array(n.astype(np.int32)),
+            pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys[kept].view(np.int64)))]
+
+
+def describer(places: np.ndarray, similarity: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """For batches whose last column is ``text``: ``every``, ``upper``, ``n`` and ``keys`` in its place."""
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for lo in range(0, whole.num_rows, _LINES):
+                batch = whole.slice(lo, _LINES)
+                yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *_described(batch.column("text"), places, similarity)],
+                                                 [*batch.schema.names[:-1], "every", "upper", "n", "keys"])
+    return describe
+
+
+def dealer(buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """For batches of ``line`` and ``keys``: one row per bucket with its keys and the line of each."""
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = batch.column("keys").flatten().to_numpy()
+            lines = np.repeat(batch.column("line").to_numpy(), pc.list_value_length(batch.column("keys")).to_numpy())
+            bucket = (keys.view(_U) % _U(buckets)).astype(np.int32)
+            order = np.argsort(bucket, kind="stable")
+            found, starts = np.unique(bucket[order], return_index=True)
+            offsets = pa.array(np.append(starts, len(keys)).astype(np.int32))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(found)] + [pa.ListArray.from_arrays(offsets, pa.array(x[order])) for x in (keys, lines)], ["bucket", "keys", "lines"])
+    return deal
+
+
+def shared_keys(bucket: pa.Table) -> pa.Table:
+    """The keys of a bucket that several lines have, with each of those lines."""
+    keys, lines = (pa.chunked_array([c.flatten() for c in bucket.column(name).chunks], pa.int64()).to_numpy() for name in ("keys", "lines"))
+    order = np.argsort(keys)
+    keys = keys[order]
+    again = keys[1:] == keys[:-1]
+    shared = np.append(again, False) | np.insert(again, 0, False)
+    return pa.table({"line": lines[order][shared], "word": keys[shared]})

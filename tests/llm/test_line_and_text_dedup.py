@@ -45,6 +45,20 @@ def test_near_copies_after_unlike_lines_form_few_pairs(spark, monkeypatch):
     assert sum(pairs) < 5 * len(rows)
 
 
+def test_groups_of_near_copies_form_few_candidates(spark, monkeypatch):
+    words = [f"word{i}" for i in range(30)]
+    rows = [(i, " ".join([*words, f"name{i}"]), "s") for i in range(400)]
+    formed, candidates = [], line_dedup._candidates
+
+    def counted(*args):
+        out = candidates(*args)
+        formed.append(out.count())
+        return out
+    monkeypatch.setattr(line_dedup, "_candidates", counted)
+    assert line_dedup.repeated_lines(spark, documents(spark, rows)).count() == 399
+    assert sum(formed) < len(words) * len(rows)
+
+
 def test_words_with_equal_short_hashes_differ(spark):
     docs = documents(spark, [(0, "word50830", "s"), (1, "word123705", "s")])  # equal in Spark's 32-bit hash
     assert line_dedup.repeated_lines(spark, docs).count() == 0
