@@ -59,6 +59,26 @@ def test_groups_of_near_copies_form_few_candidates(spark, monkeypatch):
     assert sum(formed) < len(words) * len(rows)
 
 
+def test_lines_that_share_many_words_meet_once_and_without_python_workers(spark, monkeypatch):
+    words = [f"word{i}" for i in range(30)]
+    rows = [(i, " ".join([*words, f"name{i}"]), "s") for i in range(20)]
+    formed, plans, candidates, stored = [], [], line_dedup._candidates, line_dedup.stored
+
+    def counted(*args):
+        out = candidates(*args)
+        formed.append((out.count(), out.select("line", "other").distinct().count()))
+        return out
+
+    def planned(spark, df, purpose, **options):
+        plans.append(df._jdf.queryExecution().toString())
+        return stored(spark, df, purpose, **options)
+    monkeypatch.setattr(line_dedup, "_candidates", counted)
+    monkeypatch.setattr(line_dedup, "stored", planned)
+    assert line_dedup.repeated_lines(spark, documents(spark, rows)).count() == 19
+    assert sum(n for n, _ in formed) == sum(n for _, n in formed) > 0
+    assert not [p for p in plans if "InArrow" in p or "EvalPython" in p]
+
+
 def test_words_with_equal_short_hashes_differ(spark):
     docs = documents(spark, [(0, "word50830", "s"), (1, "word123705", "s")])  # equal in Spark's 32-bit hash
     assert line_dedup.repeated_lines(spark, docs).count() == 0
